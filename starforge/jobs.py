@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.operators import quality
-from starforge.plans import audits, estimates, portal, prior, reports, silver, star
+from starforge.plans import audits, estimates, history, portal, prior, reports, silver, star
 from starforge.plans import dimensions as dimplans
 from starforge.plans.facts import FACT_COLUMNS, fact_rows
 from starforge.plans.silver import enrich, silver_checks
@@ -300,3 +300,102 @@ def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = portal.bronze_rows(read_landing(spark, source_dir), read_portal(spark, source_dir))
     append_parquet(rows, path)
     return spark.read.parquet(path)
+
+
+# --- Incremental loads ------------------------------------------------------------
+
+def _incremental_dimension(spark: SparkSession, source_dir: str,
+                           spec: dimplans.DimensionSpec) -> DataFrame:
+    store = _store(spark)
+    star.incremental_load(read_landing(spark, source_dir), store, (spec,), with_fact=False)
+    return star.read_dimensions(store, (spec,))[spec.table].select(*spec.columns)
+
+
+def incremental_dim_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Model dimension kept current load by load; stored keys never change."""
+    return _incremental_dimension(spark, source_dir, dimplans.DIM_MODEL)
+
+
+def incremental_dim_branch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Branch dimension kept current load by load (type 1 names)."""
+    return _incremental_dimension(spark, source_dir, dimplans.DIM_BRANCH)
+
+
+def incremental_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Date dimension kept current load by load."""
+    return _incremental_dimension(spark, source_dir, dimplans.DIM_DATE)
+
+
+def incremental_dim_dealer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every load merged in order into the previously stored dealer dimension."""
+    store = _store(spark)
+    star.seed_dimension(store, dimplans.DIM_DEALER, read_dealer_prior(spark, source_dir))
+    star.incremental_load(read_landing(spark, source_dir), store, (dimplans.DIM_DEALER,),
+                          with_fact=False)
+    return star.read_dimensions(store, (dimplans.DIM_DEALER,))[
+        dimplans.DIM_DEALER.table].select(*dimplans.DIM_DEALER.columns)
+
+
+def dim_dealer_overwrite_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dealer dimension replaced by each load's dealers, reusing keys still present."""
+    return star.overwrite_loads(read_landing(spark, source_dir), _store(spark),
+                                dimplans.DIM_DEALER).select(*dimplans.DIM_DEALER.columns)
+
+
+def incremental_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All monthly loads applied in order to the stored star; the final grain fact."""
+    store = _store(spark)
+    star.incremental_load(read_landing(spark, source_dir), store)
+    return star.final_fact(store)
+
+
+def star_load_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each load interrupted after the dimensions and rerun; equals an uninterrupted run."""
+    store = _store(spark)
+    star.incremental_load(read_landing(spark, source_dir), store, replay=True)
+    return star.final_fact(store)
+
+
+def gold_category_from_incremental_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue by model category read from the star that the monthly loads build.
+
+    The star is caught up over all loads in one pass (the same tables the load-by-load
+    run stores), stored, and read back the way a reporting tool reads it: the fact
+    joined to the model dimension.
+    """
+    store = _store(spark)
+    dims, fact = star.backfill(read_landing(spark, source_dir), (dimplans.DIM_MODEL,
+                                                                 dimplans.DIM_BRANCH,
+                                                                 dimplans.DIM_DEALER,
+                                                                 dimplans.DIM_DATE))
+    store.write(dims[dimplans.DIM_MODEL.table], "backfill_dim_model")
+    store.write(fact, "backfill_fact_sales")
+    return reports.category_from_star(store.read("backfill_fact_sales"),
+                                      store.read("backfill_dim_model"))
+
+
+# --- Dealer history -----------------------------------------------------------------
+
+def dealer_scd2_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dated history of dealer names (type 2), stored after each load."""
+    store = _store(spark)
+    landing = read_landing(spark, source_dir)
+    calendar = {r.load_id: r.landed_at for r in
+                read_load_batches(spark, source_dir).select("load_id", "landed_at").collect()}
+    for lid in star.load_ids(landing):
+        history.apply_history_load(store, star.load_batch(landing, lid), calendar[lid])
+    return store.read_or_empty("dealer_history", history.HISTORY_SCHEMA)
+
+
+def dealer_name_as_of(spark: SparkSession, source_dir: str,
+                      as_of: str = "2022-07-01 00:00:00") -> DataFrame:
+    """Each dealer's name as it stood at ``as_of``, from the type 2 history."""
+    full = history.history_in_one_pass(read_landing(spark, source_dir),
+                                       read_load_batches(spark, source_dir))
+    return history.name_as_of(full, as_of)
+
+
+def dealer_changes_per_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dealers new, renamed, unchanged and absent in each load."""
+    return history.changes_per_load(read_landing(spark, source_dir),
+                                    read_load_batches(spark, source_dir))

@@ -7,15 +7,17 @@ the input happens to be partitioned.
 A window ``row_number() OVER (ORDER BY code)`` would give those numbers, but without a
 PARTITION BY it moves every row into a single task. ``number_rows`` instead sorts the
 rows across the cluster (range partitioning), tags each row with its partition and
-position, stores that table once, and derives each partition's starting offset from
-per-partition counts. Only the counts (one row per partition and group) meet in one
-place; the rows themselves never leave their partition. Storing the sorted rows first
-matters: range boundaries are sampled, so two evaluations of the sort could split the
-rows differently.
+position, and stores that table once. It then counts the rows of each partition (one
+small number per partition and group, the same bookkeeping ``RDD.zipWithIndex`` does)
+and turns the counts into per-partition offsets. The rows themselves never leave their
+partition. Storing the sorted rows first matters: range boundaries are sampled, so two
+evaluations of the sort could split the rows differently.
 """
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,62 +32,103 @@ _LOW_BITS = (1 << 33) - 1
 def next_key(dim: DataFrame, key: str, by: list[str] | None = None) -> DataFrame:
     """First free key: the largest stored key plus 1, or 1 for an empty table.
 
-    Returned as a small DataFrame (one row, or one row per ``by`` group) so it can be
-    joined instead of collected to the driver. Gaps below the maximum are never reused.
+    Returned as a small DataFrame (one row, or one row per ``by`` group). Gaps below
+    the maximum are never reused.
     """
     by = by or []
     return dim.groupBy(*by).agg(
         (F.coalesce(F.max(F.col(key)), F.lit(0)) + 1).cast("long").alias("next_key"))
 
 
+def next_keys(tables: dict[str, DataFrame], key_of: dict[str, str]) -> dict[str, int]:
+    """First free key of several tables, fetched together in one small job."""
+    parts = [df.agg((F.coalesce(F.max(F.col(key_of[name])), F.lit(0)) + 1).cast("long")
+                    .alias("next_key")).select(F.lit(name).alias("name"), "next_key")
+             for name, df in tables.items()]
+    if not parts:
+        return {}
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return {r["name"]: int(r["next_key"]) for r in union.collect()}
+
+
+#: Largest number of rows numbered inside one task. Below it a window sorts each group
+#: in a single task (no extra pass); above it the distributed sort is used. The count
+#: is always measured before choosing, never assumed.
+SINGLE_TASK_LIMIT = 1_000_000
+
+
+def number_small(df: DataFrame, order_by: list[str], key: str,
+                 start: int | dict[str, int] = 1, by: list[str] | None = None) -> DataFrame:
+    """Numbering for inputs whose size per group was measured below
+    :data:`SINGLE_TASK_LIMIT`: a window per group, evaluated in the consuming job."""
+    by = by or []
+    w = Window.partitionBy(*by).orderBy(*order_by) if by else Window.orderBy(*order_by)
+    if isinstance(start, dict):
+        first = F.create_map(*chain.from_iterable((F.lit(k), F.lit(int(v)))
+                                                  for k, v in start.items()))
+        start_col = F.coalesce(F.element_at(first, F.col(by[0]).cast("string")), F.lit(1)) \
+            if start else F.lit(1)
+    else:
+        start_col = F.lit(int(start))
+    return df.withColumn(key, (start_col + F.row_number().over(w) - 1).cast("long"))
+
+
+def _group_label(values: tuple) -> str:
+    return "\u0001".join("" if v is None else str(v) for v in values)
+
+
 def number_rows(df: DataFrame, order_by: list[str], key: str,
-                start: int | DataFrame = 1, by: list[str] | None = None,
+                start: int | dict[str, int] | DataFrame = 1, by: list[str] | None = None,
                 label: str = "numbered") -> DataFrame:
     """Add ``key`` numbering the rows densely in ``order_by`` order (within each ``by``
     group), starting at ``start``.
 
-    ``start`` is an integer or a DataFrame with the ``by`` columns and ``next_key``
-    (as :func:`next_key` returns); a group missing from it starts at 1. The order
-    columns must identify a row within its group, so the numbering is unique.
+    ``start`` is an integer for every group, a dict from group value (single ``by``
+    column) to its first key, or a one-row DataFrame with ``next_key`` (as
+    :func:`next_key` returns, without groups). The order columns must identify a row
+    within its group, so the numbering is unique.
     """
     spark: SparkSession = df.sparkSession
     by = by or []
+    if isinstance(start, DataFrame):
+        start = int(start.collect()[0]["next_key"])
     ordered = (df.orderBy(*[F.col(c).asc_nulls_first() for c in by + order_by])
                .withColumn(_POS, F.monotonically_increasing_id()))
     path = scratch_path(spark, label)
     ordered.write.parquet(path)
     stored = spark.read.parquet(path)
-
     located = (stored
                .withColumn(_PART, F.shiftright(F.col(_POS), 33))
                .withColumn(_LOCAL, F.col(_POS).bitwiseAND(F.lit(_LOW_BITS))))
-    # One row per (group, partition): at most #partitions + #groups rows.
-    spans = located.groupBy(*by, _PART).agg(
-        F.count(F.lit(1)).alias("_sf_rows"), F.min(_LOCAL).alias("_sf_first"))
-    before = Window.partitionBy(*by).orderBy(_PART).rowsBetween(
-        Window.unboundedPreceding, -1)
-    spans = spans.withColumn(
-        "_sf_offset", F.coalesce(F.sum("_sf_rows").over(before), F.lit(0)))
-
-    if isinstance(start, DataFrame):
-        # ``start`` holds one row per group; with no groups a constant column keys the
-        # join so that it stays an equi-join against a one-row table.
-        join_on = by or ["_sf_all"]
-        starts = start.select(*by, F.col("next_key").alias("_sf_start"))
-        if not by:
-            starts = starts.withColumn("_sf_all", F.lit(0))
-            spans = spans.withColumn("_sf_all", F.lit(0))
-        spans = spans.join(F.broadcast(starts), join_on, "left")
-        start_col: Column = F.coalesce(F.col("_sf_start"), F.lit(1))
-    else:
-        start_col = F.lit(int(start))
-    spans = spans.withColumn("_sf_base", start_col + F.col("_sf_offset") - F.col("_sf_first"))
-    spans = spans.select(*by, _PART, "_sf_base")
 
-    numbered = located.join(F.broadcast(spans), by + [_PART], "inner")
-    return (numbered
-            .withColumn(key, (F.col("_sf_base") + F.col(_LOCAL)).cast("long"))
-            .drop(_POS, _PART, _LOCAL, "_sf_base"))
+    # One row per (group, partition): bounded by #partitions + #groups, never by rows.
+    spans = (located.groupBy(*by, _PART)
+             .agg(F.count(F.lit(1)).alias("n"), F.min(_LOCAL).alias("first"))
+             .collect())
+    spans.sort(key=lambda r: (tuple((r[c] is not None, r[c]) for c in by), r[_PART]))
+    base: dict[str, int] = {}
+    running: dict[str, int] = {}
+    for r in spans:
+        group = _group_label(tuple(r[c] for c in by))
+        if isinstance(start, dict):
+            first_key = start.get(tuple(r[c] for c in by)[0] if by else None, 1)
+        else:
+            first_key = int(start)
+        offset = running.get(group, 0)
+        base[f"{group}\u0002{r[_PART]}"] = first_key + offset - r["first"]
+        running[group] = offset + r["n"]
+
+    if not base:
+        return located.withColumn(key, F.lit(None).cast("long")).drop(_POS, _PART, _LOCAL)
+    group_col: Column = F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit(""))
+                                                for c in by]) if by else F.lit("")
+    lookup = F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in base.items()))
+    slot = F.concat(group_col, F.lit("\u0002"), F.col(_PART).cast("string"))
+    return (located
+            .withColumn(key, (F.element_at(lookup, slot) + F.col(_LOCAL)).cast("long"))
+            .drop(_POS, _PART, _LOCAL))
 
 
 def assign_keys(members: DataFrame, code: str, key: str,

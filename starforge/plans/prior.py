@@ -26,7 +26,7 @@ def new_dealers(landing: DataFrame, prior: DataFrame) -> DataFrame:
     """Landed dealers the stored dimension lacks, with the keys they would receive."""
     new = landed_dealers(landing).join(prior.select("dealer_id"), "dealer_id", "left_anti")
     return number_rows(new, ["dealer_id"], "dealer_key", next_key(prior, "dealer_key"),
-                       label="new_dealers").select("dealer_id", "dealer_name", "dealer_key")
+                       label="new-dealers").select("dealer_id", "dealer_name", "dealer_key")
 
 
 NEW_DEALERS_VS_PRIOR_SQL = """

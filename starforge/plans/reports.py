@@ -381,3 +381,13 @@ LEFT JOIN {_dense_key_sql('date_id')} tk ON s.date_id = tk.date_id
 LEFT JOIN {_latest_name_sql('dealer_id', 'dealer_name')} dn ON s.dealer_id = dn.dealer_id
 LEFT JOIN {_latest_name_sql('branch_id', 'branch_name')} bn ON s.branch_id = bn.branch_id
 """
+
+
+def category_from_star(fact: DataFrame, dim_model: DataFrame) -> DataFrame:
+    """Revenue by model category over the grain fact, as a reporting tool reads the star:
+    the fact joined to the model dimension on its key (NULL key: NULL category)."""
+    joined = fact.join(dim_model.select("model_key", "model_category"), "model_key", "left")
+    return (joined.groupBy("model_category")
+            .agg(F.sum("revenue").alias("revenue"), F.sum("units_sold").alias("units_sold"),
+                 F.count(F.lit(1)).alias("groups"))
+            .withColumn("rev_per_unit", rev_per_unit()))

@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starforge.functions.columns import model_category, rev_per_unit
+from starforge.operators.keys import number_rows
 from starforge.operators.merge import upsert_composite
-from starforge.plans.dimensions import (DIMENSIONS, DimensionSpec, candidates,
-                                        merge_dimension, overwrite_dimension)
-from starforge.plans.facts import FACT_COLUMNS, GRAIN_FACT_COLUMNS, fact_rows, grain_fact
+from starforge.plans.dimensions import DIMENSIONS, DimensionSpec, candidates, merge_dimensions
+from starforge.plans.facts import (FACT_COLUMNS, GRAIN_FACT_COLUMNS, fact_rows, grain_fact,
+                                   resolve_keys)
 from starforge.plans.silver import enrich
-from starforge.sources.schemas import FACT_KEYS
+from starforge.sources.schemas import FACT_KEYS, SALE_CODES
 from starforge.sources.tables import TableStore
 
 SILVER = "silver"
@@ -33,30 +35,85 @@ GRAIN_FACT_SCHEMA = T.StructType(
        T.StructField("rev_per_unit", T.DoubleType())])
 
 
+DIMENSIONS_TABLE = "dimensions"
+
+#: Storage shape of the dimensions table: one partition per dimension.
+MEMBER_SCHEMA = T.StructType([
+    T.StructField("code", T.StringType()),
+    T.StructField("attribute", T.StringType()),
+    T.StructField("key", T.LongType()),
+    T.StructField("dimension", T.StringType()),
+])
+
+
+def _to_members(df: DataFrame, spec: DimensionSpec) -> DataFrame:
+    attr = F.col(spec.attribute) if spec.attribute else F.lit(None).cast("string")
+    return df.select(F.col(spec.code).alias("code"), attr.alias("attribute"),
+                     F.col(spec.key).alias("key"), F.lit(spec.table).alias("dimension"))
+
+
+def _from_members(members: DataFrame, spec: DimensionSpec) -> DataFrame:
+    rows = members.where(F.col("dimension") == F.lit(spec.table))
+    cols = [F.col("code").alias(spec.code)]
+    if spec.attribute:
+        cols.append(F.col("attribute").alias(spec.attribute))
+    cols.append(F.col("key").alias(spec.key))
+    return rows.select(*cols)
+
+
+def read_dimension(store: TableStore, spec: DimensionSpec) -> DataFrame | None:
+    """A stored dimension with its own column names, or None when never stored."""
+    members = store.read(DIMENSIONS_TABLE)
+    if members is None:
+        return None
+    return _from_members(members, spec)
+
+
 def store_dimensions(store: TableStore, rows: DataFrame,
                      specs: tuple[DimensionSpec, ...] = DIMENSIONS,
                      mode: str = "merge",
-                     recency: str | list[str] = "ingested_at") -> dict[str, DataFrame]:
+                     recency: str | list[str] = "ingested_at",
+                     row_count: int | None = None) -> dict[str, DataFrame]:
     """Merge (or, in ``overwrite`` mode, replace) each dimension with the members of
-    ``rows`` and store it; returns the stored dimensions read back."""
-    out = {}
+    ``rows`` and store them; returns the stored dimensions read back.
+
+    The dimensions live in one table partitioned by dimension, so all of a load's
+    dimension changes are computed and committed by a single job; a reader of one
+    dimension only scans its partition. Dimensions not in ``specs`` are carried over.
+    """
+    members = store.read(DIMENSIONS_TABLE)
+    stored = {spec.table: None if members is None else _from_members(members, spec)
+              for spec in specs}
+    cands = {spec.table: candidates(rows, spec, recency) for spec in specs}
+    if row_count is None:
+        row_count = rows.count()
+    tables = merge_dimensions(stored, cands, specs, mode, row_bound=row_count)
+    combined = None
     for spec in specs:
-        stored = store.read(spec.table)
-        cands = candidates(rows, spec, recency)
-        if mode == "overwrite":
-            table = overwrite_dimension(stored, cands, spec)
-        else:
-            table = merge_dimension(stored, cands, spec)
-        store.write(table, spec.table)
-        out[spec.table] = store.read(spec.table)
-    return out
+        part = _to_members(tables[spec.table], spec)
+        combined = part if combined is None else combined.unionByName(part)
+    if members is not None:
+        untouched = members.where(~F.col("dimension").isin([spec.table for spec in specs]))
+        combined = combined.unionByName(untouched.select(*MEMBER_SCHEMA.fieldNames()))
+    store.write(combined, DIMENSIONS_TABLE, partition_by=["dimension"])
+    stored_now = store.read(DIMENSIONS_TABLE)
+    return {spec.table: _from_members(stored_now, spec) for spec in specs}
+
+
+def seed_dimension(store: TableStore, spec: DimensionSpec, table: DataFrame) -> None:
+    """Store an existing dimension (for instance one an earlier system kept) as the
+    starting state of later loads."""
+    members = _to_members(table.select(*spec.columns), spec)
+    store.write(members, DIMENSIONS_TABLE, partition_by=["dimension"])
 
 
 def read_dimensions(store: TableStore,
                     specs: tuple[DimensionSpec, ...] = DIMENSIONS) -> dict[str, DataFrame]:
     dims = {}
     for spec in specs:
-        dims[spec.table] = store.read_or_empty(spec.table, spec.schema)
+        found = read_dimension(store, spec)
+        dims[spec.table] = found if found is not None else store.spark.createDataFrame(
+            [], spec.schema)
     return dims
 
 
@@ -74,8 +131,12 @@ def first_load(landing: DataFrame, store: TableStore) -> DataFrame:
 
 def stored_row_counts(store: TableStore, names: list[str]) -> DataFrame:
     """Rows held by each stored table, one row per table."""
-    parts = [store.read(n).agg(F.count(F.lit(1)).cast("long").alias("row_count"))
-             .select(F.lit(n).alias("table_name"), "row_count") for n in names]
+    dims = {spec.table: spec for spec in DIMENSIONS}
+    parts = []
+    for n in names:
+        table = read_dimension(store, dims[n]) if n in dims else store.read(n)
+        parts.append(table.agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+                     .select(F.lit(n).alias("table_name"), "row_count"))
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
@@ -83,14 +144,15 @@ def stored_row_counts(store: TableStore, names: list[str]) -> DataFrame:
 
 
 def apply_load(store: TableStore, batch: DataFrame, store_fact: bool = True,
-               specs: tuple[DimensionSpec, ...] = DIMENSIONS) -> None:
+               specs: tuple[DimensionSpec, ...] = DIMENSIONS,
+               row_count: int | None = None) -> None:
     """Apply one batch: merge and store the dimensions, then upsert the grain fact.
 
     Reapplying a batch already applied leaves every table's content unchanged. With
     ``store_fact`` false the run stops after the dimensions, as an interrupted load
     would.
     """
-    dims = store_dimensions(store, batch, specs)
+    dims = store_dimensions(store, batch, specs, row_count=row_count)
     if not store_fact:
         return
     incoming = grain_fact(batch, dims)
@@ -98,13 +160,19 @@ def apply_load(store: TableStore, batch: DataFrame, store_fact: bool = True,
     store.write(upsert_composite(stored, incoming, FACT_KEYS), FACT)
 
 
-def load_ids(landing: DataFrame) -> list[int]:
-    """Load numbers present in the landing, ascending.
+def load_sizes(landing: DataFrame) -> dict[int, int]:
+    """Rows per load number, from one small aggregation.
 
-    The list drives the load loop on the driver; it holds one number per load, not rows.
+    The result drives the load loop on the driver: one number per load, not rows.
     """
-    return [r[0] for r in landing.select("load_id").where(F.col("load_id").isNotNull())
-            .distinct().orderBy("load_id").collect()]
+    return {r["load_id"]: r["n"] for r in
+            landing.where(F.col("load_id").isNotNull()).groupBy("load_id")
+            .agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
+def load_ids(landing: DataFrame) -> list[int]:
+    """Load numbers present in the landing, ascending."""
+    return sorted(load_sizes(landing))
 
 
 def load_batch(landing: DataFrame, load_id: int) -> DataFrame:
@@ -119,21 +187,24 @@ def incremental_load(landing: DataFrame, store: TableStore,
     With ``replay`` each load runs twice: first stopping after the dimensions (as a
     run interrupted before the fact), then again in full, as a restart would.
     """
-    for lid in load_ids(landing):
+    sizes = load_sizes(landing)
+    for lid in sorted(sizes):
         batch = load_batch(landing, lid)
         if replay:
-            apply_load(store, batch, store_fact=False, specs=specs)
+            apply_load(store, batch, store_fact=False, specs=specs, row_count=sizes[lid])
         if with_fact:
-            apply_load(store, batch, specs=specs)
+            apply_load(store, batch, specs=specs, row_count=sizes[lid])
         else:
-            store_dimensions(store, batch, specs)
+            store_dimensions(store, batch, specs, row_count=sizes[lid])
 
 
 def overwrite_loads(landing: DataFrame, store: TableStore, spec: DimensionSpec) -> DataFrame:
     """Run one dimension in overwrite mode over every load; return the final table."""
-    for lid in load_ids(landing):
-        store_dimensions(store, load_batch(landing, lid), (spec,), mode="overwrite")
-    return store.read_or_empty(spec.table, spec.schema)
+    sizes = load_sizes(landing)
+    for lid in sorted(sizes):
+        store_dimensions(store, load_batch(landing, lid), (spec,), mode="overwrite",
+                         row_count=sizes[lid])
+    return read_dimensions(store, (spec,))[spec.table]
 
 
 def final_fact(store: TableStore) -> DataFrame:
@@ -153,3 +224,112 @@ UNION ALL SELECT 'dim_dealer', count(DISTINCT dealer_id) FROM sales_landing
 UNION ALL SELECT 'dim_date', count(DISTINCT date_id) FROM sales_landing
 UNION ALL SELECT 'fact_sales', count(*) FROM sales_landing
 """
+
+
+# Incremental loads in closed form (DuckDB): a code's key is its position in
+# (first load, code) order; a dimension attribute comes from the latest load holding
+# the code; a fact group's measures are its totals in the latest load holding it.
+def _first_seen_keys_sql(code: str) -> str:
+    return (f"(SELECT {code}, row_number() OVER (ORDER BY first_load, {code}) AS k FROM "
+            f"(SELECT {code}, min(load_id) AS first_load FROM sales_landing "
+            f"WHERE {code} IS NOT NULL GROUP BY 1))")
+
+
+def _latest_load_name_sql(code: str, name: str) -> str:
+    return (f"(SELECT {code}, {name} FROM (SELECT {code}, {name}, row_number() OVER ("
+            f"PARTITION BY {code} ORDER BY load_id DESC, ingested_at DESC, {name} DESC NULLS LAST) AS rn "
+            f"FROM sales_landing WHERE {code} IS NOT NULL) WHERE rn = 1)")
+
+
+INCREMENTAL_DIM_MODEL_SQL = f"""
+SELECT model_id, split_part(model_id, '-', 1) AS model_category, k AS model_key
+FROM {_first_seen_keys_sql('model_id')}
+"""
+
+INCREMENTAL_DIM_BRANCH_SQL = f"""
+SELECT k.branch_id, n.branch_name, k.k AS branch_key
+FROM {_first_seen_keys_sql('branch_id')} k JOIN {_latest_load_name_sql('branch_id', 'branch_name')} n
+  ON k.branch_id = n.branch_id
+"""
+
+INCREMENTAL_DIM_DATE_SQL = f"""
+SELECT date_id, k AS date_key FROM {_first_seen_keys_sql('date_id')}
+"""
+
+INCREMENTAL_DIM_DEALER_SQL = f"""
+WITH latest AS {_latest_load_name_sql('dealer_id', 'dealer_name')},
+firsts AS (SELECT dealer_id, min(load_id) AS first_load FROM sales_landing
+           WHERE dealer_id IS NOT NULL GROUP BY 1)
+SELECT p.dealer_id, CASE WHEN l.dealer_id IS NOT NULL THEN l.dealer_name ELSE p.dealer_name END AS dealer_name,
+       p.dealer_key
+FROM dealer_dim_prior p LEFT JOIN latest l ON p.dealer_id = l.dealer_id
+UNION ALL
+SELECT f.dealer_id, l.dealer_name,
+       (SELECT coalesce(max(dealer_key), 0) FROM dealer_dim_prior)
+         + row_number() OVER (ORDER BY f.first_load, f.dealer_id) AS dealer_key
+FROM firsts f JOIN latest l ON f.dealer_id = l.dealer_id
+WHERE f.dealer_id NOT IN (SELECT dealer_id FROM dealer_dim_prior)
+"""
+
+_LATEST_GROUPS_SQL = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY model_id, dealer_id, branch_id, date_id
+                               ORDER BY load_id DESC) AS rn
+  FROM (SELECT model_id, dealer_id, branch_id, date_id, load_id,
+               sum(revenue)::BIGINT AS revenue, sum(units_sold)::BIGINT AS units_sold
+        FROM sales_landing GROUP BY ALL)) WHERE rn = 1
+"""
+
+INCREMENTAL_STAR_LOAD_SQL = f"""
+SELECT mk.k AS model_key, dk.k AS dealer_key, bk.k AS branch_key, tk.k AS date_key,
+       g.revenue, g.units_sold,
+       CASE WHEN g.units_sold <> 0 THEN g.revenue::DOUBLE / g.units_sold END AS rev_per_unit
+FROM ({_LATEST_GROUPS_SQL}) g
+LEFT JOIN {_first_seen_keys_sql('model_id')} mk ON g.model_id = mk.model_id
+LEFT JOIN {_first_seen_keys_sql('dealer_id')} dk ON g.dealer_id = dk.dealer_id
+LEFT JOIN {_first_seen_keys_sql('branch_id')} bk ON g.branch_id = bk.branch_id
+LEFT JOIN {_first_seen_keys_sql('date_id')} tk ON g.date_id = tk.date_id
+"""
+
+GOLD_CATEGORY_FROM_INCREMENTAL_STAR_SQL = f"""
+SELECT split_part(model_id, '-', 1) AS model_category, sum(revenue)::BIGINT AS revenue,
+       sum(units_sold)::BIGINT AS units_sold, count(*) AS groups,
+       CASE WHEN sum(units_sold) <> 0 THEN sum(revenue)::DOUBLE / sum(units_sold) END AS rev_per_unit
+FROM ({_LATEST_GROUPS_SQL}) GROUP BY 1
+"""
+
+
+def backfill(landing: DataFrame, specs: tuple[DimensionSpec, ...] = DIMENSIONS
+             ) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The star after applying every load in order, computed in one pass.
+
+    Applying loads one by one fixes a code's key at the first load that holds it (new
+    codes numbered in code order after all earlier keys), takes a member's attribute
+    from the latest load that holds it, and leaves each fact group with its totals
+    from the latest load that holds it. Those three facts can be computed directly:
+    keys number the codes by (first load, code), attributes come from the most recent
+    (load, landing time) row, and group totals are picked by the largest load. This is
+    how a backlog of many loads is caught up without a job per load.
+    """
+    dims = {}
+    for spec in specs:
+        rows = landing.where(F.col(spec.code).isNotNull())
+        aggs = [F.min("load_id").alias("_sf_first")]
+        if spec.rule == "latest":
+            aggs.append(F.max(F.struct("load_id", "ingested_at", spec.attribute))
+                        [spec.attribute].alias(spec.attribute))
+        members = rows.groupBy(spec.code).agg(*aggs)
+        if spec.rule == "category":
+            members = members.withColumn(spec.attribute, model_category(spec.code))
+        dims[spec.table] = number_rows(members, ["_sf_first", spec.code], spec.key, 1,
+                                       label=f"backfill-{spec.table}").select(*spec.columns)
+    per_load = (landing.groupBy(*SALE_CODES, "load_id")
+                .agg(F.sum("revenue").alias("revenue"),
+                     F.sum("units_sold").alias("units_sold")))
+    latest = per_load.groupBy(*SALE_CODES).agg(
+        F.max(F.struct("load_id", "revenue", "units_sold")).alias("_sf_v"))
+    totals = latest.select(*SALE_CODES, F.col("_sf_v.revenue").alias("revenue"),
+                           F.col("_sf_v.units_sold").alias("units_sold"))
+    fact = resolve_keys(totals, dims).select(
+        *FACT_KEYS, "revenue", "units_sold", rev_per_unit().alias("rev_per_unit"))
+    return dims, fact
