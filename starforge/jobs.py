@@ -15,6 +15,8 @@ from starforge.plans import dimensions as dimplans
 from starforge.plans.facts import FACT_COLUMNS, fact_rows
 from starforge.plans.silver import enrich, silver_checks
 from starforge.session import warehouse_dir
+from starforge.streaming import landing as streaming
+from starforge.streaming import portal as portal_streaming
 from starforge.sources import schemas
 from starforge.sources.tables import (TableStore, append_parquet, read_dealer_prior,
                                       read_landing, read_load_batches, read_portal)
@@ -399,3 +401,71 @@ def dealer_changes_per_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dealers new, renamed, unchanged and absent in each load."""
     return history.changes_per_load(read_landing(spark, source_dir),
                                     read_load_batches(spark, source_dir))
+
+
+# --- Streaming ------------------------------------------------------------------------
+
+def _landing_files(source_dir: str) -> str:
+    return f"{source_dir.rstrip('/')}/sales_landing*.parquet"
+
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str, TableStore]:
+    root = f"{warehouse_dir(spark)}/streams/{name}"
+    return f"{root}/out", f"{root}/checkpoint", TableStore(spark, f"{root}/tables")
+
+
+def stream_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver kept current from the landing stream, appended file by file."""
+    out, ck, _ = _stream_paths(spark, "silver")
+    return streaming.stream_silver(spark, _landing_files(source_dir), out, ck).select(
+        *schemas.SILVER_COLUMNS)
+
+
+def stream_dedup_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed rows with exact repeats dropped before they reach silver."""
+    out, ck, _ = _stream_paths(spark, "dedup")
+    return streaming.stream_dedup_landing(spark, _landing_files(source_dir), out, ck).select(
+        *schemas.LANDING_COLUMNS)
+
+
+def stream_dealer_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dealer dimension upserted from each micro-batch; the latest landed name wins."""
+    _, ck, store = _stream_paths(spark, "dealer_latest")
+    return streaming.stream_dealer_latest(spark, _landing_files(source_dir), store, ck)
+
+
+def stream_fact_grain_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running totals per four-code group, stored after each micro-batch."""
+    _, ck, store = _stream_paths(spark, "grain_totals")
+    return streaming.stream_fact_grain_totals(spark, _landing_files(source_dir), store, ck)
+
+
+def stream_rows_per_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landing progress per load: rows, revenue, latest landing time."""
+    _, ck, store = _stream_paths(spark, "rows_per_load")
+    return streaming.stream_rows_per_load(spark, _landing_files(source_dir), store, ck)
+
+
+def stream_dealer_daily_revenue_watermarked(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily revenue per dealer in landing-time windows closed by a watermark."""
+    out, ck, _ = _stream_paths(spark, "dealer_daily")
+    return streaming.stream_dealer_daily_revenue(spark, _landing_files(source_dir), out, ck)
+
+
+def stream_portal_conform(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Portal feed conformed continuously; newer record versions replace older ones."""
+    _, ck, store = _stream_paths(spark, "portal_conform")
+    return portal_streaming.stream_portal_conform(
+        spark, f"{source_dir.rstrip('/')}/portal_sales*.parquet", store, ck)
+
+
+def two_source_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One star from both sources: the portal conformed, sales reported by both kept
+    once, every monthly load applied in order; returns the final grain fact."""
+    store = _store(spark)
+    batches = read_load_batches(spark, source_dir)
+    conformed = portal.conform(portal.latest_versions(read_portal(spark, source_dir)))
+    combined = portal.combine_sources(read_landing(spark, source_dir), conformed, batches)
+    store.write(combined, "combined_landing")
+    star.incremental_load(store.read("combined_landing"), store)
+    return star.final_fact(store)

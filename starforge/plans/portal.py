@@ -10,7 +10,7 @@ quarantine; an older version is never used in its place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.columns import (amount_parses, amount_to_units, date_code,
@@ -162,3 +162,45 @@ q AS (SELECT model_id, dealer_id, branch_id, date_id, count(*) AS portal_rows,
 SELECT l.model_id, l.dealer_id, l.branch_id, l.date_id, landing_rows, landing_revenue, portal_rows, portal_revenue
 FROM l JOIN q USING (model_id, dealer_id, branch_id, date_id)
 """
+
+
+def assign_to_loads(conformed: DataFrame, batches: DataFrame) -> DataFrame:
+    """Give each conformed portal record the load that carries it: the first load
+    landing at or after the record's receipt. Records received after the last load
+    get no load yet (they wait for the next one).
+
+    The load calendar has one row per month and does not grow with the sales; each
+    record finds its load by a range lookup against it, broadcast to the records.
+    """
+    cal = batches.select("load_id", "landed_at")
+    prev = Window.orderBy("landed_at")
+    bounds = cal.select("load_id", F.lag("landed_at").over(prev).alias("_after"),
+                        F.col("landed_at").alias("_until"))
+    cond = ((F.col("received_at") <= F.col("_until"))
+            & (F.col("_after").isNull() | (F.col("received_at") > F.col("_after"))))
+    return conformed.join(F.broadcast(bounds), cond, "inner").drop("_after", "_until")
+
+
+#: Columns on which a portal sale duplicates a landed one.
+SAME_SALE = ["model_id", "dealer_id", "branch_id", "date_id", "units_sold", "revenue"]
+
+
+def combine_sources(landing: DataFrame, conformed: DataFrame,
+                    batches: DataFrame) -> DataFrame:
+    """Landing rows plus the portal sales the landing does not already hold, in the
+    landing's shape, each in the load that carries it.
+
+    A portal sale equal to a landed one on codes, day, units and revenue (NULL
+    matching NULL) is the same sale reported twice; the landing's row is kept.
+    """
+    loaded = assign_to_loads(conformed, batches)
+    cond = None
+    for c in SAME_SALE:
+        term = F.col(f"p.{c}").eqNullSafe(F.col(f"l.{c}"))
+        cond = term if cond is None else cond & term
+    fresh = loaded.alias("p").join(landing.select(*SAME_SALE).alias("l"), cond, "left_anti")
+    portal_rows = fresh.select(
+        *[c for c in schemas.LANDING_COLUMNS if c not in ("source_file", "ingested_at")],
+        F.concat(F.lit("portal/"), F.col("record_id").cast("string")).alias("source_file"),
+        F.col("received_at").alias("ingested_at")).select(*schemas.LANDING_COLUMNS)
+    return landing.select(*schemas.LANDING_COLUMNS).unionByName(portal_rows)
