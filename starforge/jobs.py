@@ -469,3 +469,26 @@ def two_source_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
     store.write(combined, "combined_landing")
     star.incremental_load(store.read("combined_landing"), store)
     return star.final_fact(store)
+
+
+# --- Backfills ------------------------------------------------------------------------
+
+def star_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The star after every load, caught up in one pass and stored (dimensions first);
+    equal to applying the loads one by one. Returns the grain fact."""
+    store = _store(spark)
+    dims, fact = star.backfill(read_landing(spark, source_dir))
+    for spec in dimplans.DIMENSIONS:
+        store.write(dims[spec.table], f"backfill_{spec.table}")
+    store.write(fact, "backfill_fact_sales")
+    return store.read("backfill_fact_sales").select(*star.GRAIN_FACT_COLUMNS)
+
+
+def dealer_history_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The type 2 dealer history after every load, derived in one pass and stored;
+    equal to merging the loads one by one."""
+    store = _store(spark)
+    store.write(history.history_in_one_pass(read_landing(spark, source_dir),
+                                            read_load_batches(spark, source_dir)),
+                "dealer_history_backfill")
+    return store.read("dealer_history_backfill").select(*history.HISTORY_COLUMNS)

@@ -2,21 +2,14 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from starforge.session import build_session
 from starforge.sources.tables import TableStore
 
-TABLES = ("sales_landing", "portal_sales", "dealer_dim_prior", "load_batches")
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=4, extra_conf={
@@ -33,39 +26,3 @@ def data_dir() -> str:
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "warehouse"))
-
-
-def duck_rows(sql: str, source_dir: str) -> tuple[list[str], list[tuple]]:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
-    rel = con.sql(sql)
-    return rel.columns, rel.fetchall()
-
-
-def norm(v):
-    if isinstance(v, float):
-        return "nan" if math.isnan(v) else float(f"{v:.10g}")
-    if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.10g}")
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), x if not isinstance(x, tuple) else str(x)) for x in row)
-
-
-def sorted_rows(rows) -> list[tuple]:
-    return sorted((tuple(norm(x) for x in r) for r in rows), key=_key)
-
-
-def assert_matches_sql(df, sql: str, source_dir: str) -> None:
-    cols, expected = duck_rows(sql, source_dir)
-    got = sorted_rows(df.select(*cols).collect())
-    exp = sorted_rows(expected)
-    assert len(got) == len(exp)
-    assert got == exp

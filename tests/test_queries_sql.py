@@ -10,7 +10,7 @@ from starforge.plans import (audits, dimensions, facts, history, portal, prior,
                              silver, star)
 from starforge.streaming import landing as streaming
 
-from conftest import assert_matches_sql
+from sqlcheck import assert_matches_sql
 
 CASES = {
     "silver_sales": (jobs.silver_sales, silver.SILVER_SQL),
@@ -73,6 +73,8 @@ CASES = {
                                  streaming.STREAM_FACT_GRAIN_TOTALS_SQL),
     "stream_rows_per_load": (jobs.stream_rows_per_load, streaming.STREAM_ROWS_PER_LOAD_SQL),
     "stream_portal_conform": (jobs.stream_portal_conform, portal.CONFORM_PORTAL_SALES_SQL),
+    "star_backfill": (jobs.star_backfill, star.INCREMENTAL_STAR_LOAD_SQL),
+    "dealer_history_backfill": (jobs.dealer_history_backfill, history.DEALER_SCD2_HISTORY_SQL),
 }
 
 
