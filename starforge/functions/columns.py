@@ -6,7 +6,7 @@ and never leave the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -108,3 +108,18 @@ def parse_sold_on(sold_on: str | Column) -> Column:
 def date_code(day: str | Column) -> Column:
     """Date code 'DTyyyymmdd' of a day."""
     return F.concat(F.lit("DT"), F.date_format(_col(day), "yyyyMMdd"))
+
+
+def conform_entity(df: DataFrame, mapping: dict[str, str | Column], schema) -> DataFrame:
+    """Map raw columns onto a common entity model.
+
+    ``mapping`` gives, per target column, the source column name or an expression;
+    ``schema`` (a StructType) gives the target columns' order and types. Values are
+    cast without failing: a value that does not fit becomes NULL.
+    """
+    cols = []
+    for field in schema.fields:
+        source = mapping.get(field.name)
+        expr = F.lit(None) if source is None else _col(source)
+        cols.append(expr.try_cast(field.dataType).alias(field.name))
+    return df.select(*cols)

@@ -8,18 +8,25 @@ fresh folder on shared storage per run unless ``starforge.warehouse.dir`` names
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starforge.operators import quality
+from starforge.functions.columns import conform_entity as conform_entity_op
+from starforge.functions.columns import split_prefix, unit_ratio
+from starforge.operators import keys, members, merge, quality
 from starforge.plans import audits, estimates, history, portal, prior, reports, silver, star
 from starforge.plans import dimensions as dimplans
-from starforge.plans.facts import FACT_COLUMNS, fact_rows
+from starforge.plans.facts import FACT_COLUMNS, fact_rows, grain_fact
 from starforge.plans.silver import enrich, silver_checks
 from starforge.session import warehouse_dir
 from starforge.streaming import landing as streaming
 from starforge.streaming import portal as portal_streaming
 from starforge.sources import schemas
 from starforge.sources.tables import (TableStore, append_parquet, read_dealer_prior,
-                                      read_landing, read_load_batches, read_portal)
+                                      read_landing, read_load_batches, read_portal,
+                                      source_table)
+from starforge.sources.tables import scan_path_sql as scan_path_sql_op
+from starforge.sources.tables import scan_table as scan_table_op
+from starforge.sources.tables import sink_parquet as sink_parquet_op
 
 
 def _store(spark: SparkSession) -> TableStore:
@@ -492,3 +499,162 @@ def dealer_history_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
                                             read_load_batches(spark, source_dir)),
                 "dealer_history_backfill")
     return store.read("dealer_history_backfill").select(*history.HISTORY_COLUMNS)
+
+
+# --- Building blocks, each run over the source tables -------------------------------
+# One job per building block of the pipeline, so each can be run and checked alone.
+
+def scan_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole landing folder with its declared schema."""
+    return read_landing(spark, source_dir)
+
+
+def scan_path_sql(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dealer codes and names queried by path in SQL, with no table registered."""
+    return scan_path_sql_op(spark, source_table(source_dir, "sales_landing"),
+                            ["dealer_id", "dealer_name"])
+
+
+def scan_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Some columns of the landing read through the session catalog."""
+    read_landing(spark, source_dir).createOrReplaceTempView("sales_landing")
+    return scan_table_op(spark, "sales_landing", ["model_id", "revenue", "units_sold"])
+
+
+def scan_or_empty(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored dealer dimension, or zero rows of its shape when none is stored."""
+    store = _store(spark)
+    missing = store.read_or_empty("dim_dealer", dimplans.DIM_DEALER.schema)
+    store.write(read_dealer_prior(spark, source_dir), "dim_dealer")
+    return store.read_or_empty("dim_dealer", dimplans.DIM_DEALER.schema).unionByName(missing)
+
+
+def sink_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver written over a Parquet folder and read back."""
+    path = f"{warehouse_dir(spark)}/silver_folder"
+    sink_parquet_op(enrich(read_landing(spark, source_dir)), path)
+    return spark.read.schema(schemas.SILVER).parquet(path)
+
+
+def sink_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver stored as a table version, exposed under a catalog name, read back."""
+    store = _store(spark)
+    store.write(enrich(read_landing(spark, source_dir)), star.SILVER)
+    store.register(star.SILVER, "silver_sales_table")
+    return spark.table("silver_sales_table").select(*schemas.SILVER_COLUMNS)
+
+
+def project_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver's derived columns added in place, then the fact's measure projection."""
+    silver_rows = read_landing(spark, source_dir).withColumns({
+        "model_category": split_prefix("model_id"),
+        "rev_per_unit": unit_ratio("revenue", "units_sold")})
+    return silver_rows.select("revenue", "units_sold", "rev_per_unit", "model_category",
+                              F.lit("dms").alias("source"))
+
+
+def _dealer_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prior.landed_dealers(read_landing(spark, source_dir))
+
+
+def lookup_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each landed dealer with its key in the stored dimension, or NULL."""
+    return members.lookup_keys(_dealer_candidates(spark, source_dir),
+                               read_dealer_prior(spark, source_dir), "dealer_id", "dealer_key")
+
+
+def existing_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed dealers that found a stored key, with the landing's names."""
+    return members.existing_members(lookup_keys(spark, source_dir), "dealer_key")
+
+
+def new_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed dealers the stored dimension lacks."""
+    return members.new_members(_dealer_candidates(spark, source_dir),
+                               read_dealer_prior(spark, source_dir), "dealer_id")
+
+
+def union_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New dealers (numbered after the stored maximum) together with the existing ones."""
+    prior_dim = read_dealer_prior(spark, source_dir)
+    new = keys.assign_keys(new_members(spark, source_dir), "dealer_id", "dealer_key",
+                           prior_dim, label="union-members")
+    return members.union_members(new.select("dealer_id", "dealer_name", "dealer_key"),
+                                 existing_members(spark, source_dir))
+
+
+def distinct_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct (dealer code, dealer name) tuples of the landing."""
+    return members.distinct_members(read_landing(spark, source_dir), ["dealer_id", "dealer_name"])
+
+
+def star_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sale with the keys of the four first-load dimensions (nothing stored)."""
+    landing = read_landing(spark, source_dir)
+    dims = {spec.table: dimplans.first_load_dimension(landing, spec)
+            for spec in dimplans.DIMENSIONS}
+    return fact_rows(landing, dims)
+
+
+def split_prefix_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each landed model code with the text before its first '-'."""
+    return read_landing(spark, source_dir).select(
+        "model_id", split_prefix("model_id").alias("model_category"))
+
+
+def unit_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, units and their ratio for every landed sale."""
+    return read_landing(spark, source_dir).select(
+        "revenue", "units_sold", unit_ratio("revenue", "units_sold").alias("rev_per_unit"))
+
+
+def upsert_scd1(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type 1 merge on the dealer code: the repaired stored dimension takes every
+    landed dealer's latest name; new dealers are inserted with new keys."""
+    target = prior.repair_duplicates(read_dealer_prior(spark, source_dir)).select(
+        *dimplans.DIM_DEALER.columns)
+    latest = _dealer_candidates(spark, source_dir)
+    looked_up = members.lookup_keys(latest, target, "dealer_id", "dealer_key")
+    found = members.existing_members(looked_up, "dealer_key")
+    new = keys.assign_keys(looked_up.where(F.col("dealer_key").isNull()).drop("dealer_key"),
+                           "dealer_id", "dealer_key", target, label="scd1")
+    source = found.unionByName(new.select(*dimplans.DIM_DEALER.columns))
+    return merge.upsert_scd1(target, source.select(*dimplans.DIM_DEALER.columns), "dealer_id")
+
+
+def upsert_composite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Grain fact of the first 18 loads upserted with the grain fact of the later loads,
+    matched on all four keys NULL-safely: later totals replace earlier ones."""
+    landing = read_landing(spark, source_dir)
+    dims = {spec.table: dimplans.first_load_dimension(landing, spec)
+            for spec in dimplans.DIMENSIONS}
+    early = grain_fact(landing.where(F.col("load_id") <= 18), dims)
+    late = grain_fact(landing.where(F.col("load_id") > 18), dims)
+    return merge.upsert_composite(early, late, schemas.FACT_KEYS, check_unique=True)
+
+
+def create_or_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dimensions created on the first run and merged on the second; returns the
+    dealer dimension, unchanged by the second run."""
+    store = _store(spark)
+    landing = read_landing(spark, source_dir)
+    star.store_dimensions(store, landing)
+    return star.store_dimensions(store, landing)[dimplans.DIM_DEALER.table]
+
+
+def conform_entity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current portal records mapped onto the sales entity by a column mapping."""
+    current = portal.latest_versions(read_portal(spark, source_dir))
+    mapping = {"model_id": F.upper(F.trim("model_code")), "dealer_id": F.upper(F.trim("dealer_code")),
+               "dealer_name": "dealer_label", "branch_id": F.upper(F.trim("branch_code")),
+               "branch_name": "branch_label", "units_sold": "qty", "ingested_at": "received_at"}
+    return conform_entity_op(current, mapping, schemas.SALES_LANDING)
+
+
+def gold_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First-load fact summarised by model category and dealer name."""
+    landing = read_landing(spark, source_dir)
+    dims = {spec.table: dimplans.first_load_dimension(landing, spec)
+            for spec in dimplans.DIMENSIONS}
+    return reports.gold_summary(fact_rows(landing, dims), dims,
+                                ["model_category", "dealer_name"])

@@ -391,3 +391,29 @@ def category_from_star(fact: DataFrame, dim_model: DataFrame) -> DataFrame:
             .agg(F.sum("revenue").alias("revenue"), F.sum("units_sold").alias("units_sold"),
                  F.count(F.lit(1)).alias("groups"))
             .withColumn("rev_per_unit", rev_per_unit()))
+
+
+def gold_summary(fact: DataFrame, dims: dict[str, DataFrame], by: list[str]) -> DataFrame:
+    """Revenue and units of a row-level fact by dimension attributes.
+
+    Each dimension holding one of ``by`` is joined on its key; the ratio is recomputed
+    from the sums.
+    """
+    out = fact
+    for spec in DIMENSIONS:
+        wanted = [c for c in by if c in (spec.code, spec.attribute)]
+        if wanted:
+            out = out.join(dims[spec.table].select(spec.key, *wanted), spec.key, "left")
+    return (out.groupBy(*by)
+            .agg(F.sum("revenue").alias("revenue"), F.sum("units_sold").alias("units_sold"),
+                 F.count(F.lit(1)).alias("sale_rows"))
+            .withColumn("rev_per_unit", rev_per_unit()))
+
+MODEL_PREFIX_SQL = f"SELECT model_id, {CATEGORY_SQL} AS model_category FROM sales_landing"
+
+UNIT_RATIO_SQL = """
+SELECT revenue, units_sold, CASE WHEN units_sold <> 0 THEN revenue::DOUBLE / units_sold END AS rev_per_unit
+FROM sales_landing
+"""
+
+DISTINCT_DEALER_PAIRS_SQL = "SELECT DISTINCT dealer_id, dealer_name FROM sales_landing"

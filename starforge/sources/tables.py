@@ -198,3 +198,9 @@ def union_sources(frames: dict[str, DataFrame], label: str = "source") -> DataFr
     if result is None:
         raise ValueError("no sources given")
     return result
+
+
+# Source reads in SQL (DuckDB), for checking the readers.
+LANDING_SQL = "SELECT * FROM sales_landing"
+DEALER_PAIRS_SQL = "SELECT dealer_id, dealer_name FROM sales_landing"
+LANDING_MEASURES_SQL = "SELECT model_id, revenue, units_sold FROM sales_landing"
