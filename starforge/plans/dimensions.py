@@ -67,6 +67,69 @@ def candidates(rows: DataFrame, spec: DimensionSpec,
     return members
 
 
+def member_candidates(rows: DataFrame, specs: tuple[DimensionSpec, ...],
+                      recency: str | list[str] = "ingested_at") -> DataFrame:
+    """Candidates of several dimensions in one generic frame (dimension, code,
+    attribute).
+
+    Each row is stacked once per dimension and grouped by (dimension, code), combined
+    map-side. Dimensions named by their latest row pick that name with ``max`` over
+    (recency, name); the others only need their distinct codes, a cheaper hash
+    aggregation, and derive any attribute from the code.
+    """
+    rec = F.col(recency) if isinstance(recency, str) else F.struct(*recency)
+    named = [spec for spec in specs if spec.rule == "latest"]
+    plain = [spec for spec in specs if spec.rule != "latest"]
+    frames = []
+    if named:
+        parts = [F.struct(F.lit(spec.table).alias("dimension"), F.col(spec.code).alias("code"),
+                          rec.alias("r"), F.col(spec.attribute).alias("a")) for spec in named]
+        stacked = rows.select(F.explode(F.array(*parts)).alias("m")).select("m.*")
+        frames.append(stacked.where(F.col("code").isNotNull()).groupBy("dimension", "code")
+                      .agg(F.max(F.struct("r", "a"))["a"].alias("attribute")))
+    if plain:
+        parts = [F.struct(F.lit(spec.table).alias("dimension"), F.col(spec.code).alias("code"))
+                 for spec in plain]
+        stacked = rows.select(F.explode(F.array(*parts)).alias("m")).select("m.*")
+        codes = stacked.where(F.col("code").isNotNull()).distinct()
+        derived = [spec.table for spec in plain if spec.rule == "category"]
+        frames.append(codes.withColumn("attribute", F.when(
+            F.col("dimension").isin(derived), model_category("code"))
+            .otherwise(F.lit(None).cast("string"))))
+    result = frames[0]
+    for f in frames[1:]:
+        result = result.unionByName(f)
+    return result
+
+
+def merge_members(stored: DataFrame, cands: DataFrame, specs: tuple[DimensionSpec, ...],
+                  mode: str = "merge", row_bound: int | None = None) -> DataFrame:
+    """The generic form of :func:`merge_dimensions` over (dimension, code, attribute,
+    key) frames: all dimensions are merged by one join, one anti join and one
+    numbering, so a load's dimensions cost one job."""
+    names = [spec.table for spec in specs]
+    mine = stored.where(F.col("dimension").isin(names))
+    hits = cands.select("dimension", "code", F.col("attribute").alias("_sf_new"),
+                        F.lit(True).alias("_sf_hit"))
+    if mode == "overwrite":
+        kept = cands.join(mine.select("dimension", "code", "key"), ["dimension", "code"], "inner")
+    else:
+        kept = (mine.join(hits, ["dimension", "code"], "left")
+                .withColumn("attribute", F.when(F.col("_sf_hit"), F.col("_sf_new"))
+                            .otherwise(F.col("attribute"))))
+    kept = kept.select("code", "attribute", "key", "dimension")
+    new = cands.join(mine.select("dimension", "code"), ["dimension", "code"], "left_anti")
+    maxima = {r["dimension"]: int(r["m"]) for r in
+              mine.groupBy("dimension").agg(F.max("key").alias("m")).collect()}
+    starts = {name: maxima.get(name, 0) + 1 for name in names}
+    if row_bound is not None and row_bound <= SINGLE_TASK_LIMIT:
+        numbered = number_small(new, ["code"], "key", starts, by=["dimension"])
+    else:
+        numbered = number_rows(new, ["code"], "key", starts, by=["dimension"],
+                               label="dimension-members")
+    return kept.unionByName(numbered.select("code", "attribute", "key", "dimension"))
+
+
 def empty_dimension(spark: SparkSession, spec: DimensionSpec) -> DataFrame:
     return spark.createDataFrame([], spec.schema)
 

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from starforge.functions.columns import model_category, rev_per_unit
 from starforge.operators.keys import number_rows
 from starforge.operators.merge import upsert_composite
-from starforge.plans.dimensions import DIMENSIONS, DimensionSpec, candidates, merge_dimensions
+from starforge.plans.dimensions import DIMENSIONS, DimensionSpec, member_candidates, merge_members
 from starforge.plans.facts import (FACT_COLUMNS, GRAIN_FACT_COLUMNS, fact_rows, grain_fact,
                                    resolve_keys)
 from starforge.plans.silver import enrich
@@ -81,21 +81,17 @@ def store_dimensions(store: TableStore, rows: DataFrame,
     dimension changes are computed and committed by a single job; a reader of one
     dimension only scans its partition. Dimensions not in ``specs`` are carried over.
     """
+    spark = rows.sparkSession
     members = store.read(DIMENSIONS_TABLE)
-    stored = {spec.table: None if members is None else _from_members(members, spec)
-              for spec in specs}
-    cands = {spec.table: candidates(rows, spec, recency) for spec in specs}
+    if members is None:
+        members = spark.createDataFrame([], MEMBER_SCHEMA)
+    cands = member_candidates(rows, specs, recency)
     if row_count is None:
         row_count = rows.count()
-    tables = merge_dimensions(stored, cands, specs, mode, row_bound=row_count)
-    combined = None
-    for spec in specs:
-        part = _to_members(tables[spec.table], spec)
-        combined = part if combined is None else combined.unionByName(part)
-    if members is not None:
-        untouched = members.where(~F.col("dimension").isin([spec.table for spec in specs]))
-        combined = combined.unionByName(untouched.select(*MEMBER_SCHEMA.fieldNames()))
-    store.write(combined, DIMENSIONS_TABLE, partition_by=["dimension"])
+    merged = merge_members(members, cands, specs, mode, row_bound=row_count)
+    untouched = members.where(~F.col("dimension").isin([spec.table for spec in specs]))
+    store.write(merged.unionByName(untouched.select(*MEMBER_SCHEMA.fieldNames())),
+                DIMENSIONS_TABLE, partition_by=["dimension"])
     stored_now = store.read(DIMENSIONS_TABLE)
     return {spec.table: _from_members(stored_now, spec) for spec in specs}
 
