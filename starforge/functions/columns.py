@@ -52,11 +52,6 @@ def sale_month(date_id: str | Column = "date_id") -> Column:
     return F.date_format(sale_day(date_id), "yyyy-MM")
 
 
-def sum_or_null(c: str | Column) -> Column:
-    """Sum ignoring NULLs, NULL when every value is NULL (Spark's sum already does this)."""
-    return F.sum(_col(c))
-
-
 def latest_value(value: str | Column, recency: str | Column) -> Column:
     """Aggregate: the value on the row with the greatest recency; among rows tied on it,
     the greatest value in binary string order, NULL only when all tied values are NULL.
@@ -68,11 +63,6 @@ def latest_value(value: str | Column, recency: str | Column) -> Column:
     return F.max(F.struct(_col(recency).alias("r"), _col(value).alias("v")))["v"]
 
 
-def null_safe_differs(a: str | Column, b: str | Column) -> Column:
-    """True when two values differ, NULL equal to NULL."""
-    return ~_col(a).eqNullSafe(_col(b))
-
-
 def normalize_code(c: str | Column) -> Column:
     """A code with surrounding spaces removed and letters upper-cased."""
     return F.upper(F.trim(_col(c)))

@@ -26,7 +26,6 @@ from starforge.sources.tables import (TableStore, append_parquet, read_dealer_pr
                                       source_table)
 from starforge.sources.tables import scan_path_sql as scan_path_sql_op
 from starforge.sources.tables import scan_table as scan_table_op
-from starforge.sources.tables import sink_parquet as sink_parquet_op
 
 
 def _store(spark: SparkSession) -> TableStore:
@@ -531,9 +530,8 @@ def scan_or_empty(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sink_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver written over a Parquet folder and read back."""
-    path = f"{warehouse_dir(spark)}/silver_folder"
-    sink_parquet_op(enrich(read_landing(spark, source_dir)), path)
-    return spark.read.schema(schemas.SILVER).parquet(path)
+    return silver.write_silver(read_landing(spark, source_dir),
+                               f"{warehouse_dir(spark)}/silver_folder")
 
 
 def sink_table(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.columns import rev_per_unit
 from starforge.plans.dimensions import DIM_BRANCH, DIM_DATE, DIM_DEALER, DIM_MODEL, DimensionSpec
-from starforge.sources.schemas import FACT_KEYS, SALE_CODES
+from starforge.sources.schemas import SALE_CODES
 
 #: Fact columns in stored order.
 FACT_COLUMNS = ["revenue", "units_sold", "rev_per_unit",
@@ -59,15 +59,6 @@ def grain_fact(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     return resolve_keys(totals, dims).select(*GRAIN_FACT_COLUMNS)
 
 
-def keys_match(left: str, right: str, keys: list[str] = FACT_KEYS):
-    """NULL-safe equality on all keys, for joins that must match NULL with NULL."""
-    cond = None
-    for k in keys:
-        term = F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def _dense_key_sql(code: str) -> str:
     return (f"(SELECT {code}, row_number() OVER (ORDER BY {code}) AS k "
             f"FROM (SELECT DISTINCT {code} FROM sales_landing WHERE {code} IS NOT NULL))")

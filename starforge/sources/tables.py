@@ -96,11 +96,6 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return fs, hpath, jvm
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath, _ = _hadoop_fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
 @dataclass(frozen=True)
 class TableStore:
     """Versioned Parquet tables under one root folder on shared storage."""

@@ -10,7 +10,6 @@ one; the conformed view shows only the versions that parse.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starforge.plans.portal import CONFORMED_COLUMNS, conform, latest_versions
 from starforge.sources import schemas
