@@ -36,10 +36,11 @@ def reject_duplicate_keys(source: DataFrame, keys: list[str]) -> DataFrame:
     """
     counted = source.withColumn(
         "_sf_dups", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    return counted.withColumn(
-        "_sf_dups",
+    # A filter predicate is always evaluated; a dropped column would be pruned away.
+    checked = counted.where(
         F.when(F.col("_sf_dups") > 1,
-               F.raise_error(F.lit("upsert source holds duplicate keys")))).drop("_sf_dups")
+               F.raise_error(F.lit("upsert source holds duplicate keys"))).otherwise(F.lit(True)))
+    return checked.drop("_sf_dups")
 
 
 def upsert_composite(target: DataFrame, source: DataFrame, keys: list[str],
