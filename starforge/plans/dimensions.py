@@ -119,12 +119,16 @@ def merge_members(stored: DataFrame, cands: DataFrame, specs: tuple[DimensionSpe
                             .otherwise(F.col("attribute"))))
     kept = kept.select("code", "attribute", "key", "dimension")
     new = cands.join(mine.select("dimension", "code"), ["dimension", "code"], "left_anti")
-    maxima = {r["dimension"]: int(r["m"]) for r in
-              mine.groupBy("dimension").agg(F.max("key").alias("m")).collect()}
-    starts = {name: maxima.get(name, 0) + 1 for name in names}
+    # One row per dimension: the largest stored key.
+    maxima = mine.groupBy("dimension").agg(F.max("key").alias("_sf_max"))
     if row_bound is not None and row_bound <= SINGLE_TASK_LIMIT:
-        numbered = number_small(new, ["code"], "key", starts, by=["dimension"])
+        ranked = number_small(new, ["code"], "_sf_rank", 1, by=["dimension"])
+        numbered = (ranked.join(F.broadcast(maxima), "dimension", "left")
+                    .withColumn("key", F.coalesce(F.col("_sf_max"), F.lit(0))
+                                + F.col("_sf_rank")))
     else:
+        starts = {name: 1 for name in names}
+        starts.update({r["dimension"]: int(r["_sf_max"]) + 1 for r in maxima.collect()})
         numbered = number_rows(new, ["code"], "key", starts, by=["dimension"],
                                label="dimension-members")
     return kept.unionByName(numbered.select("code", "attribute", "key", "dimension"))
