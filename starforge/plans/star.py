@@ -153,7 +153,8 @@ def apply_load(store: TableStore, batch: DataFrame, store_fact: bool = True,
         return
     incoming = grain_fact(batch, dims)
     stored = store.read_or_empty(FACT, GRAIN_FACT_SCHEMA).select(*GRAIN_FACT_COLUMNS)
-    store.write(upsert_composite(stored, incoming, FACT_KEYS), FACT)
+    # A load's groups are at most its rows, so the row count bounds the keys shipped.
+    store.write(upsert_composite(stored, incoming, FACT_KEYS, source_rows=row_count), FACT)
 
 
 def load_sizes(landing: DataFrame) -> dict[int, int]:
