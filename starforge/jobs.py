@@ -589,8 +589,7 @@ def distinct_members(spark: SparkSession, source_dir: str) -> DataFrame:
 def star_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every sale with the keys of the four first-load dimensions (nothing stored)."""
     landing = read_landing(spark, source_dir)
-    dims = {spec.table: dimplans.first_load_dimension(landing, spec)
-            for spec in dimplans.DIMENSIONS}
+    dims = dimplans.first_load_dimensions(landing)
     return fact_rows(landing, dims)
 
 
@@ -624,8 +623,7 @@ def upsert_composite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Grain fact of the first 18 loads upserted with the grain fact of the later loads,
     matched on all four keys NULL-safely: later totals replace earlier ones."""
     landing = read_landing(spark, source_dir)
-    dims = {spec.table: dimplans.first_load_dimension(landing, spec)
-            for spec in dimplans.DIMENSIONS}
+    dims = dimplans.first_load_dimensions(landing)
     early = grain_fact(landing.where(F.col("load_id") <= 18), dims)
     late = grain_fact(landing.where(F.col("load_id") > 18), dims)
     return merge.upsert_composite(early, late, schemas.FACT_KEYS, check_unique=True)
@@ -652,7 +650,6 @@ def conform_entity(spark: SparkSession, source_dir: str) -> DataFrame:
 def gold_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """First-load fact summarised by model category and dealer name."""
     landing = read_landing(spark, source_dir)
-    dims = {spec.table: dimplans.first_load_dimension(landing, spec)
-            for spec in dimplans.DIMENSIONS}
+    dims = dimplans.first_load_dimensions(landing)
     return reports.gold_summary(fact_rows(landing, dims), dims,
                                 ["model_category", "dealer_name"])

@@ -293,3 +293,48 @@ DIM_DATE_SQL = """
 SELECT date_id, row_number() OVER (ORDER BY date_id) AS date_key
 FROM (SELECT DISTINCT date_id FROM sales_landing WHERE date_id IS NOT NULL)
 """
+
+
+#: Generic storage shape of dimension members: one partition per dimension.
+MEMBER_SCHEMA = T.StructType([
+    T.StructField("code", T.StringType()),
+    T.StructField("attribute", T.StringType()),
+    T.StructField("key", T.LongType()),
+    T.StructField("dimension", T.StringType()),
+])
+
+
+def to_members(df: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """A dimension in the generic member shape."""
+    attr = F.col(spec.attribute) if spec.attribute else F.lit(None).cast("string")
+    return df.select(F.col(spec.code).alias("code"), attr.alias("attribute"),
+                     F.col(spec.key).alias("key"), F.lit(spec.table).alias("dimension"))
+
+
+def from_members(members: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """One dimension, with its own column names, out of the generic member shape."""
+    rows = members.where(F.col("dimension") == F.lit(spec.table))
+    cols = [F.col("code").alias(spec.code)]
+    if spec.attribute:
+        cols.append(F.col("attribute").alias(spec.attribute))
+    cols.append(F.col("key").alias(spec.key))
+    return rows.select(*cols)
+
+
+def first_load_dimensions(rows: DataFrame, specs: tuple[DimensionSpec, ...] = DIMENSIONS,
+                          recency: str | list[str] = "ingested_at",
+                          row_count: int | None = None) -> dict[str, DataFrame]:
+    """All dimensions built from ``rows`` with nothing stored (keys 1..n in code
+    order), through the one-pass generic merge. ``row_count`` (counted when not
+    given) bounds every dimension's members and picks the numbering path."""
+    if row_count is None:
+        row_count = rows.count()
+    empty = rows.sparkSession.createDataFrame([], MEMBER_SCHEMA)
+    # Each dimension gets its own pipeline: these dimensions are consumed one at a
+    # time, and a filter on the dimension cannot reach below a shared stacking.
+    out = {}
+    for spec in specs:
+        merged = merge_members(empty, member_candidates(rows, (spec,), recency), (spec,),
+                               row_bound=row_count)
+        out[spec.table] = from_members(merged, spec)
+    return out

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starforge.functions.columns import (latest_value, model_category, rev_per_unit,
                                          sale_day, sale_month, unit_ratio)
 from starforge.operators.ranking import top_k, top_k_per_group
-from starforge.plans.dimensions import DIMENSIONS, candidates, merge_dimension
+from starforge.plans.dimensions import DIMENSIONS, first_load_dimensions
 from starforge.plans.facts import grain_totals, resolve_keys
 
 # SQL building blocks (DuckDB dialect) shared by the statements below.
@@ -340,16 +340,14 @@ def denormalized_sales(landing: DataFrame) -> DataFrame:
     """The first-load fact joined back to its dimensions: one wide row per sale.
 
     Names come from the dimensions (the latest landed name of each code), not from
-    the sale row itself.
+    the sale row itself. Each dimension is joined once, bringing its key and name.
     """
-    dims = {spec.table: merge_dimension(None, candidates(landing, spec), spec)
-            for spec in DIMENSIONS}
-    wide = resolve_keys(landing.select("model_id", "dealer_id", "branch_id", "date_id",
-                                       "revenue", "units_sold"), dims)
+    dims = first_load_dimensions(landing)
+    wide = landing.select("model_id", "dealer_id", "branch_id", "date_id", "revenue",
+                          "units_sold")
     for spec in DIMENSIONS:
-        if spec.rule == "latest":
-            names = dims[spec.table].select(spec.key, spec.attribute)
-            wide = wide.join(names, spec.key, "left")
+        cols = [spec.code, spec.key] + ([spec.attribute] if spec.rule == "latest" else [])
+        wide = wide.join(dims[spec.table].select(*cols), spec.code, "left")
     return wide.select(
         "model_id", model_category().alias("model_category"), "dealer_id", "dealer_name",
         "branch_id", "branch_name", "date_id", "revenue", "units_sold",

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.functions.columns import model_category, rev_per_unit
-from starforge.operators.keys import number_rows
+from starforge.operators.keys import SINGLE_TASK_LIMIT, number_rows, number_small
 from starforge.operators.merge import upsert_composite
-from starforge.plans.dimensions import DIMENSIONS, DimensionSpec, member_candidates, merge_members
+from starforge.plans.dimensions import (DIMENSIONS, MEMBER_SCHEMA, DimensionSpec, from_members,
+                                        member_candidates, merge_members, to_members)
 from starforge.plans.facts import (FACT_COLUMNS, GRAIN_FACT_COLUMNS, fact_rows, grain_fact,
                                    resolve_keys)
 from starforge.plans.silver import enrich
@@ -37,36 +38,13 @@ GRAIN_FACT_SCHEMA = T.StructType(
 
 DIMENSIONS_TABLE = "dimensions"
 
-#: Storage shape of the dimensions table: one partition per dimension.
-MEMBER_SCHEMA = T.StructType([
-    T.StructField("code", T.StringType()),
-    T.StructField("attribute", T.StringType()),
-    T.StructField("key", T.LongType()),
-    T.StructField("dimension", T.StringType()),
-])
-
-
-def _to_members(df: DataFrame, spec: DimensionSpec) -> DataFrame:
-    attr = F.col(spec.attribute) if spec.attribute else F.lit(None).cast("string")
-    return df.select(F.col(spec.code).alias("code"), attr.alias("attribute"),
-                     F.col(spec.key).alias("key"), F.lit(spec.table).alias("dimension"))
-
-
-def _from_members(members: DataFrame, spec: DimensionSpec) -> DataFrame:
-    rows = members.where(F.col("dimension") == F.lit(spec.table))
-    cols = [F.col("code").alias(spec.code)]
-    if spec.attribute:
-        cols.append(F.col("attribute").alias(spec.attribute))
-    cols.append(F.col("key").alias(spec.key))
-    return rows.select(*cols)
-
 
 def read_dimension(store: TableStore, spec: DimensionSpec) -> DataFrame | None:
     """A stored dimension with its own column names, or None when never stored."""
     members = store.read(DIMENSIONS_TABLE)
     if members is None:
         return None
-    return _from_members(members, spec)
+    return from_members(members, spec)
 
 
 def store_dimensions(store: TableStore, rows: DataFrame,
@@ -93,13 +71,13 @@ def store_dimensions(store: TableStore, rows: DataFrame,
     store.write(merged.unionByName(untouched.select(*MEMBER_SCHEMA.fieldNames())),
                 DIMENSIONS_TABLE, partition_by=["dimension"])
     stored_now = store.read(DIMENSIONS_TABLE)
-    return {spec.table: _from_members(stored_now, spec) for spec in specs}
+    return {spec.table: from_members(stored_now, spec) for spec in specs}
 
 
 def seed_dimension(store: TableStore, spec: DimensionSpec, table: DataFrame) -> None:
     """Store an existing dimension (for instance one an earlier system kept) as the
     starting state of later loads."""
-    members = _to_members(table.select(*spec.columns), spec)
+    members = to_members(table.select(*spec.columns), spec)
     store.write(members, DIMENSIONS_TABLE, partition_by=["dimension"])
 
 
@@ -304,6 +282,8 @@ def backfill(landing: DataFrame, specs: tuple[DimensionSpec, ...] = DIMENSIONS
     (load, landing time) row, and group totals are picked by the largest load. This is
     how a backlog of many loads is caught up without a job per load.
     """
+    # The landing's row count bounds every dimension's members.
+    row_count = landing.count()
     dims = {}
     for spec in specs:
         rows = landing.where(F.col(spec.code).isNotNull())
@@ -314,8 +294,12 @@ def backfill(landing: DataFrame, specs: tuple[DimensionSpec, ...] = DIMENSIONS
         members = rows.groupBy(spec.code).agg(*aggs)
         if spec.rule == "category":
             members = members.withColumn(spec.attribute, model_category(spec.code))
-        dims[spec.table] = number_rows(members, ["_sf_first", spec.code], spec.key, 1,
-                                       label=f"backfill-{spec.table}").select(*spec.columns)
+        if row_count <= SINGLE_TASK_LIMIT:
+            numbered = number_small(members, ["_sf_first", spec.code], spec.key, 1)
+        else:
+            numbered = number_rows(members, ["_sf_first", spec.code], spec.key, 1,
+                                   label=f"backfill-{spec.table}")
+        dims[spec.table] = numbered.select(*spec.columns)
     per_load = (landing.groupBy(*SALE_CODES, "load_id")
                 .agg(F.sum("revenue").alias("revenue"),
                      F.sum("units_sold").alias("units_sold")))
