@@ -38,3 +38,20 @@ def test_top_k_limits_each_group_before_the_shuffle(spark, data_dir):
 def test_latest_name_is_aggregated_map_side(spark, data_dir):
     plan = _plan(jobs.gold_revenue_by_dealer(spark, f"{data_dir}/sf0.001"))
     assert plan.count("HashAggregate") >= 2 or plan.count("SortAggregate") >= 2
+
+
+def test_large_member_sets_are_numbered_without_a_single_partition(spark, data_dir, monkeypatch):
+    from starforge.operators import keys
+    from starforge.plans import dimensions
+
+    monkeypatch.setattr(dimensions, "SINGLE_TASK_LIMIT", 0)
+    monkeypatch.setattr(keys, "SINGLE_TASK_LIMIT", 0)
+    landing = read_landing(spark, f"{data_dir}/sf0.001")
+    empty = spark.createDataFrame([], dimensions.MEMBER_SCHEMA)
+    merged = dimensions.merge_members(empty, dimensions.member_candidates(
+        landing, dimensions.DIMENSIONS), dimensions.DIMENSIONS, row_bound=landing.count())
+    plan = _plan(merged)
+    assert "SinglePartition" not in plan
+    assert merged.count() == sum(
+        landing.select(spec.code).where(f"{spec.code} IS NOT NULL").distinct().count()
+        for spec in dimensions.DIMENSIONS)
