@@ -128,155 +128,195 @@ def silver_validated(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- Reports ----------------------------------------------------------------------
 
 def gold_revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, units, rows and revenue per unit (from the sums) per model category."""
     return reports.revenue_by_category(read_landing(spark, source_dir))
 
 
 def gold_revenue_by_dealer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Totals per dealer code, labelled with the dealer's most recently landed name."""
     return reports.revenue_by_dealer(read_landing(spark, source_dir))
 
 
 def gold_revenue_by_branch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Totals per branch code, labelled with the branch's most recently landed name."""
     return reports.revenue_by_branch(read_landing(spark, source_dir))
 
 
 def gold_monthly_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Totals per sale month and model category; NULL month or category are groups."""
     return reports.monthly_category_revenue(read_landing(spark, source_dir))
 
 
 def top_dealers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The k dealers with the highest revenue per sale month (ties by dealer code)."""
     return reports.top_dealers_by_month(read_landing(spark, source_dir))
 
 
 def dealer_month_over_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each dealer's monthly revenue against the calendar month before."""
     return reports.dealer_month_over_month(read_landing(spark, source_dir))
 
 
 def dealer_running_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each dealer's revenue per valid sale day and the running total to that day."""
     return reports.dealer_running_revenue(read_landing(spark, source_dir))
 
 
 def revenue_rollup_category_dealer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per (category, dealer), per category, and in total, in one aggregation."""
     return reports.revenue_rollup_category_dealer(read_landing(spark, source_dir))
 
 
 def category_share_by_branch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each model category's share of a branch's revenue."""
     return reports.category_share_by_branch(read_landing(spark, source_dir))
 
 
 def top_models_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The k models with the most units per category (ties by model code)."""
     return reports.top_models_by_category(read_landing(spark, source_dir))
 
 
 def model_category_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Model categories with their number of distinct models and of sale rows."""
     return reports.model_category_catalog(read_landing(spark, source_dir))
 
 
 def dealer_activity_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each dealer's first and last valid sale day, active days and rows."""
     return reports.dealer_activity_span(read_landing(spark, source_dir))
 
 
 def dealer_skew_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The k dealers with the most rows and their share of all rows."""
     return reports.dealer_skew_report(read_landing(spark, source_dir))
 
 
 def fact_sales_grain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales summed to the four-code grain (NULL matching NULL), ratio from the sums."""
     return reports.fact_sales_grain(read_landing(spark, source_dir))
 
 
 def dim_date_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each observed date code described as a calendar day (NULLs when not a valid day)."""
     return reports.date_calendar(read_landing(spark, source_dir))
 
 
 def denormalized_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first-load fact joined back to its dimensions: one wide row per sale."""
     return reports.denormalized_sales(read_landing(spark, source_dir))
 
 
 # --- Audits -----------------------------------------------------------------------
 
 def dealer_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct (dealer code, dealer name) pairs, NULL a value on either side, with the
+    number of rows carrying each."""
     return audits.dealer_members(read_landing(spark, source_dir))
 
 
 def landing_exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full landing rows that arrived more than once, with their number of copies."""
     return audits.landing_exact_duplicates(read_landing(spark, source_dir))
 
 
 def dealer_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dealers sent under more than one name (NULL counting) within one load."""
     return audits.dealer_name_conflicts(read_landing(spark, source_dir))
 
 
 def fact_grain_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Four-code groups (NULL matching NULL) holding more than one row."""
     return audits.fact_grain_collisions(read_landing(spark, source_dir))
 
 
 def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per monthly load: rows, revenue, late, future and undated rows, rows missing a
+    code, and distinct dealers. Loads without rows report zeros."""
     return audits.load_reconciliation(read_landing(spark, source_dir),
                                       read_load_batches(spark, source_dir))
 
 
 def dealer_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spellings of one dealer name that differ only in case or surrounding spaces."""
     return audits.dealer_name_variants(read_landing(spark, source_dir))
 
 
 def resent_sales_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales (all descriptive fields equal, NULL matching NULL) sent in several loads
+    with different revenue; revenue of the first and of the last load."""
     return audits.resent_sales_corrections(read_landing(spark, source_dir))
 
 
 def month_revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sale month: revenue landed on time (in its load's period) and late, the late
+    rows, and the last load that touched the month."""
     return audits.month_revenue_restatements(read_landing(spark, source_dir),
                                              read_load_batches(spark, source_dir))
 
 
 def fact_orphan_key_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows whose code is NULL (so whose fact key is NULL), per key column; one pass."""
     return audits.fact_orphan_key_counts(read_landing(spark, source_dir))
 
 
 # --- Estimates --------------------------------------------------------------------
 
 def approx_distinct_models_per_dealer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct model codes per dealer."""
     return estimates.distinct_models_per_dealer(read_landing(spark, source_dir))
 
 
 def approx_distinct_dealers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct active dealers per valid sale month."""
     return estimates.distinct_dealers_by_month(read_landing(spark, source_dir))
 
 
 def approx_rev_per_unit_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of revenue per unit within each category."""
     return estimates.rev_per_unit_quantiles(read_landing(spark, source_dir))
 
 
 def approx_heavy_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Models holding at least ``share`` of the rows that carry a model code."""
     return estimates.heavy_models(read_landing(spark, source_dir))
 
 
 # --- Stored dealer dimension --------------------------------------------------------
 
 def new_dealers_vs_prior(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed dealers the stored dimension lacks, with the keys they would receive."""
     return prior.new_dealers(read_landing(spark, source_dir),
                              read_dealer_prior(spark, source_dir))
 
 
 def existing_dealers_vs_prior(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored rows whose dealer landed again, with the stored and latest names."""
     return prior.existing_dealers(read_landing(spark, source_dir),
                                   read_dealer_prior(spark, source_dir))
 
 
 def next_dealer_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First free key of the stored dealer dimension."""
     return prior.next_dealer_key(read_dealer_prior(spark, source_dir))
 
 
 def dealer_dim_upsert_once(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type 1 upsert of the whole landing into the stored dealer dimension."""
     return prior.upsert_once(read_landing(spark, source_dir),
                              read_dealer_prior(spark, source_dir), _store(spark))
 
 
 def prior_dim_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per stored dealer code: the row with the smallest key, and the other keys
+    of that code (ascending) that a repair would drop."""
     return prior.repair_duplicates(read_dealer_prior(spark, source_dir))
 
 
 # --- Portal -----------------------------------------------------------------------
 
 def portal_latest_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per record number: its version with the latest receipt time."""
     return portal.latest_versions(read_portal(spark, source_dir))
 
 
@@ -290,14 +330,19 @@ def conform_portal_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def portal_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current versions whose amount or sale day does not parse, with the reasons."""
     return portal.quarantine(portal.latest_versions(read_portal(spark, source_dir)))
 
 
 def portal_record_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records received in several versions and whether the amount text changed between
+    the first and the last version."""
     return portal.record_revisions(read_portal(spark, source_dir))
 
 
 def portal_landing_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Four-code groups (no NULL part) reported by both sources, with each side's rows
+    and revenue, to catch double counting before the sources are combined."""
     conformed = portal.conform(portal.latest_versions(read_portal(spark, source_dir)))
     return portal.landing_overlap(read_landing(spark, source_dir), conformed)
 
