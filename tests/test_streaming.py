@@ -101,3 +101,26 @@ def test_portal_stream_keeps_newest_version(spark, tmp_path):
         max_files_per_trigger=1).collect()
     assert [(r.record_id, r.model_id, r.dealer_id, r.date_id, r.revenue) for r in got] == [
         (1, "M-1", "D1", "DT20230430", 1001)]
+
+
+def test_watermark_closes_windows_and_drops_late_rows(spark, tmp_path):
+    land = str(tmp_path / "landing")
+    day = dt.datetime(2024, 3, 1, 10, 0)
+
+    def row(d, hours, revenue):
+        # Made-up sale landed `hours` after 2024-03-01 10:00.
+        return ("CAT-M1", d, "Name", "BR1", "Branch", "DT20240301", revenue, 1, 1, "f",
+                day + dt.timedelta(hours=hours))
+
+    out, ck = str(tmp_path / "o"), str(tmp_path / "ck")
+    _write_file(spark, land, "a", [row("D1", 0, 10), row("D1", 1, 5), row("D2", 2, 7)])
+    _write_file(spark, land, "b", [row("D1", 24 * 5, 1)])
+    streaming.stream_dealer_daily_revenue(spark, f"{land}/*", out, ck, watermark="1 day")
+    # A file landing after the restart holds a row far behind the stored watermark.
+    _write_file(spark, land, "c", [row("D1", 3, 1000)])
+    result = streaming.stream_dealer_daily_revenue(spark, f"{land}/*", out, ck,
+                                                  watermark="1 day")
+    got = {(r.window_start, r.dealer_id): (r.revenue, r.sale_rows) for r in result.collect()}
+    # March 1st closed once the watermark passed it; the late row was dropped; March 6th
+    # is still open when the input ends, so it is not emitted yet.
+    assert got == {(dt.datetime(2024, 3, 1), "D1"): (15, 2), (dt.datetime(2024, 3, 1), "D2"): (7, 1)}
