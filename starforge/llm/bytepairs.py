@@ -145,7 +145,7 @@ class BytePairs:
 
 
 @lru_cache(maxsize=1)
-def _table(rank_file: bytes) -> WordTable[tuple[bytes, bytes]]:
+def _table(rank_file: bytes) -> WordTable:
     return WordTable(BytePairs(rank_file).encode)
 
 
@@ -167,13 +167,11 @@ def encode_and_decode(docs: DataFrame, id_column: str = "doc_id", text_column: s
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _table(ranks.value)
         for piece in pieces(batches, "text"):
-            found = table.look_up(piece.column("text").to_pylist())
-            ids = [b"".join([word[0] for word in words]) for words in found]
-            ends = np.cumsum([0] + [len(x) // 4 for x in ids], dtype=np.int32)
+            ids, id_ends, text, text_ends = table.look_up(piece.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
-                [piece.column("id"),
-                 pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), "<i4")),
-                 pa.array([b"".join([word[1] for word in words]) for words in found], pa.binary())],
+                [piece.column("id"), pa.ListArray.from_arrays(id_ends.astype(np.int32), ids),
+                 pa.Array.from_buffers(pa.binary(), len(piece), [
+                     None, pa.py_buffer(text_ends.astype(np.int32)), pa.py_buffer(text)])],
                 ["id", "ids", "decoded"])
 
     kind = texts.schema["id"].dataType.simpleString()

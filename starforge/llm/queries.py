@@ -6,11 +6,15 @@ Each function takes a session and the folder that holds ``documents.parquet``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import bytepairs, decontamination, language, lines, simhash
+from starforge.llm import (archive, bytepairs, decontamination, language, lines, simhash,
+                           personal_data, toxicity)
 from starforge.llm.texts import id_share
+from starforge.session import shared_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +59,44 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.simhash_groups(_table(spark, folder, "documents"))
+
+
+def token_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' token ids to an archive on shared storage and read them back."""
+    path = f"{shared_dir(spark)}/tokens-{uuid.uuid4().hex}"
+    archive.write_archive(_table(spark, folder, "documents"), path)
+    return archive.read_archive(spark, path).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels outside the held-out quarter."""
+    docs = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").where(id_share("doc_id", 4) != 2)
+    chances = toxicity.character_model(docs)
+    model = toxicity.learn_toxicity(docs, labels, chances)
+    return toxicity.score_toxicity(docs, model, chances).select(
+        "doc_id", (id_share("doc_id", 4) == 2).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: pattern matches per kind, their digest, and all spans.
+
+    A span is written ``kind:start:end``.
+    """
+    docs = _table(spark, folder, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.learn_field(docs))
+    by_pattern = F.filter("spans", lambda s: s["pattern"])
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(
+            spans, lambda s: F.concat_ws(":", s["kind"], s["first"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_pattern, lambda s: s["kind"] == kind))
+
+    return found.select(
+        "doc_id",
+        *[count(kind).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS],
+        F.sha2(written(by_pattern), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))

@@ -30,12 +30,14 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return powers[0], powers[1]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray,
+                stem: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and the n + 1 word offsets of the texts.
 
     A word is a run of ASCII letters and digits or non-ASCII characters; ASCII case and
     everything between words are ignored. ``data`` and ``offsets`` are as given by
-    ``texts.flat_bytes``. The hash is a polynomial over the bytes, read off running sums.
+    ``texts.flat_bytes``. With ``stem``, only the first so many bytes of a word count, and shorter
+    words hash to zero. The hash is a polynomial over the bytes, read off running sums.
     """
     size = len(data)
     if not size:
@@ -46,9 +48,13 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     edge[offsets] = True
     starts = np.flatnonzero(inside & (edge[:-1] | ~np.concatenate(([False], inside[:-1]))))
     ends = np.flatnonzero(inside & (edge[1:] | ~np.concatenate((inside[1:], [False])))) + 1
+    words = np.searchsorted(starts, offsets)
+    whole = ends - starts >= stem
+    if stem:
+        ends = np.minimum(ends, starts + stem)
     powers, inverse = _powers(1 << (size - 1).bit_length())
     with np.errstate(over="ignore"):
         total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * powers[:size])))
         hashes = (total[ends] - total[starts]) * inverse[starts]
         hashes = (hashes ^ (hashes >> np.uint64(31))) * _BASE
-    return hashes ^ (hashes >> np.uint64(29)), np.searchsorted(starts, offsets)
+    return np.where(whole, hashes ^ (hashes >> np.uint64(29)), np.uint64(0)), words
