@@ -11,8 +11,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import (archive, bytepairs, decontamination, language, lines, simhash,
-                           personal_data, toxicity)
+from starforge.llm import (archive, bytepairs, decontamination, embeddings, language, lines,
+                           personal_data, simhash, toxicity)
 from starforge.llm.texts import id_share
 from starforge.session import shared_dir
 
@@ -100,3 +100,8 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id",
         *[count(kind).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS],
         F.sha2(written(by_pattern), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate vectors with equal labels: links, group, and whether each is kept."""
+    return embeddings.cosine_groups(_table(spark, folder, "embeddings"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.components import connected_components, local_components
-from starforge.llm.texts import bound_batches, flat_bytes, pieces
+from starforge.llm.texts import bound_batches, flat_bytes, pieces, whole_runs
 from starforge.session import ensure_checkpoint_dir
 
 #: Largest number of differing bits that the two counter planes can tell apart.
@@ -139,25 +139,10 @@ def near_pairs(keys: np.ndarray, prints: np.ndarray,
             yield left, left + shift
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Runs of about ``BLOCK_ROWS`` rows that hold all rows of their keys."""
-    keys, prints = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for batch in batches:
-        keys = np.concatenate((keys, batch.column("key").to_numpy(zero_copy_only=False)))
-        prints = np.concatenate((prints, batch.column("print").to_numpy(zero_copy_only=False)))
-        heads = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-        start = 0
-        while (cut := np.searchsorted(heads, start + BLOCK_ROWS)) < len(heads):
-            yield keys[start:heads[cut]], prints[start:heads[cut]]
-            start = heads[cut]
-        keys, prints = keys[start:], prints[start:]
-    if len(keys):
-        yield keys, prints
-
-
 def _links(radius: int):
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, prints in _blocks(batches):
+        for rows in whole_runs(batches, "key", BLOCK_ROWS):
+            keys, prints = np.asarray(rows["key"]), np.asarray(rows["print"])
             roots = np.arange(len(keys))
             for left, right in near_pairs(keys, prints.view(np.uint64), radius):
                 apart = roots[left] != roots[right]

@@ -49,6 +49,25 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[ends[0]:ends[-1]], ends - ends[0]
 
 
+def whole_runs(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
+    """Tables of about ``rows`` rows that hold all rows of their keys, for rows in key order."""
+    waiting: list[pa.RecordBatch] = []
+    count = 0
+    for batch in batches:
+        waiting.append(batch)
+        count += len(batch)
+        if count < rows:
+            continue
+        table = pa.Table.from_batches(waiting)
+        keys = np.asarray(table[key])
+        cut = int(np.flatnonzero(keys != keys[-1])[-1]) + 1 if keys[0] != keys[-1] else 0
+        if cut:
+            yield table.slice(0, cut)
+        waiting, count = table.slice(cut).to_batches(), len(table) - cut
+    if count:
+        yield pa.Table.from_batches(waiting)
+
+
 def id_share(id_column: str, parts: int) -> Column:
     """crc32 of the id as text, modulo ``parts``: a fixed split of rows into folds."""
     return F.pmod(F.crc32(F.col(id_column).cast("string").cast("binary")), F.lit(parts))
