@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm import (archive, bytepairs, decontamination, embeddings, language, lines,
-                           personal_data, simhash, toxicity)
+                           passages, personal_data, simhash, toxicity)
 from starforge.llm.texts import id_share
 from starforge.session import shared_dir
 
@@ -105,3 +105,11 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate vectors with equal labels: links, group, and whether each is kept."""
     return embeddings.cosine_groups(_table(spark, folder, "embeddings"))
+
+
+def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that earlier ones hold."""
+    cut = passages.remove_repeated_passages(_table(spark, folder, "documents"))
+    return cut.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
