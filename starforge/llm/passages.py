@@ -21,16 +21,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.llm.hashing import MIX, range_hashes
 from starforge.llm.texts import bound_batches, flat_bytes, pieces
 from starforge.session import scratch_path
 
 PASSAGE = 50
 _ANCHOR = 16
 #: Bytes of text per bucket of anchors, and bytes whose suffixes are sorted together.
-BUCKET_BYTES = 32_000_000
+BUCKET_BYTES = 8_000_000
 SHARD_BYTES = 1_000_000
 
-_MIX, _MIX2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+_MIX2 = np.uint64(0xD6E8FEB86659FD93)
 
 
 def _words(data: np.ndarray) -> np.ndarray:
@@ -48,7 +49,7 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]
     if len(data) < PASSAGE:
         return none.astype(np.uint64), none, none, none
     words = _words(data)
-    least = words[:-8] * _MIX
+    least = words[:-8] * MIX
     least ^= least >> np.uint64(29)
     least = (least ^ words[8:]) * _MIX2
     least ^= least >> np.uint64(32)
@@ -83,14 +84,7 @@ def _spread(start: np.ndarray, size: np.ndarray) -> np.ndarray:
 def _digests(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
     """64-bit hashes of byte ranges, each of at least eight bytes."""
     words = _words(data) * _MIX2
-    words ^= words >> np.uint64(31)
-    size = size - 7
-    place = _spread(start, size)
-    order = np.arange(len(place)) - np.repeat(np.cumsum(size) - size, size)
-    value = (words[place] + order.astype(np.uint64) * _MIX) * _MIX2
-    value ^= value >> np.uint64(28)
-    heads = np.cumsum(size) - size
-    return np.add.reduceat(value * _MIX, heads) if len(heads) else value
+    return range_hashes(words ^ (words >> np.uint64(31)), start, start + size - 7)
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+from starforge.llm.hashing import range_hashes
 
 
 def _byte_values() -> np.ndarray:
@@ -23,13 +20,6 @@ def _byte_values() -> np.ndarray:
 _VALUES = _byte_values()
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    with np.errstate(over="ignore"):
-        powers = [np.cumprod(np.full(size, base, np.uint64)) for base in (_BASE, _INVERSE)]
-    return powers[0], powers[1]
-
-
 def word_hashes(data: np.ndarray, offsets: np.ndarray,
                 stem: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and the n + 1 word offsets of the texts.
@@ -37,7 +27,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray,
     A word is a run of ASCII letters and digits or non-ASCII characters; ASCII case and
     everything between words are ignored. ``data`` and ``offsets`` are as given by
     ``texts.flat_bytes``. With ``stem``, only the first so many bytes of a word count, and shorter
-    words hash to zero. The hash is a polynomial over the bytes, read off running sums.
+    words hash to zero.
     """
     size = len(data)
     if not size:
@@ -52,9 +42,4 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray,
     whole = ends - starts >= stem
     if stem:
         ends = np.minimum(ends, starts + stem)
-    powers, inverse = _powers(1 << (size - 1).bit_length())
-    with np.errstate(over="ignore"):
-        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * powers[:size])))
-        hashes = (total[ends] - total[starts]) * inverse[starts]
-        hashes = (hashes ^ (hashes >> np.uint64(31))) * _BASE
-    return np.where(whole, hashes ^ (hashes >> np.uint64(29)), np.uint64(0)), words
+    return np.where(whole, range_hashes(values, starts, ends), np.uint64(0)), words

@@ -12,14 +12,14 @@ from functools import cache
 import numpy as np
 import regex
 
+from starforge.llm.hashing import range_hashes
+
 #: Split pattern of the byte-level vocabularies. White space is the Unicode property, without
 #: the ASCII separators 1C to 1F. ``word_starts`` finds the same words.
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                 r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
-_STEP = np.uint64(0x9E3779B97F4A7C15)
-_BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
 @cache
@@ -34,13 +34,6 @@ def _classes() -> np.ndarray:
     return classes
 
 
-@cache
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    with np.errstate(over="ignore"):
-        return (np.cumprod(np.full(size, _STEP, np.uint64)),
-                np.cumprod(np.full(size, _BACK, np.uint64)))
-
-
 def word_starts(points: np.ndarray, edge: np.ndarray) -> np.ndarray:
     """Where words start in the characters of joined texts; ``edge`` marks each text's start.
 
@@ -147,13 +140,8 @@ class WordTable:
         edge[offsets[:-1][np.diff(offsets) > 0]] = True
         starts = np.flatnonzero(word_starts(points, edge))
         ends = np.concatenate((starts[1:], [len(points)]))
-        powers, back = _powers(1 << (len(points) - 1).bit_length())
-        with np.errstate(over="ignore"):
-            value = (points + np.uint64(0x51ED27)) * np.uint64(0xD6E8FEB86659FD93)
-            value ^= value >> np.uint64(32)
-            total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(value * powers[:len(points)])))
-            hashes = (total[ends] - total[starts]) * back[starts]
-            hashes = (hashes ^ (hashes >> np.uint64(31))) * _STEP
+        value = (points + np.uint64(0x51ED27)) * np.uint64(0xD6E8FEB86659FD93)
+        hashes = range_hashes(value ^ (value >> np.uint64(32)), starts, ends)
         entries = self._entries(hashes, lambda k: joined[starts[k]:ends[k]])
         words = np.searchsorted(starts, offsets)
         ids, id_ends = self._join(entries, 0, np.dtype("<i4"))
