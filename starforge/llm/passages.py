@@ -95,7 +95,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     """
     count = len(text)
     keys = _words(text)
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys = keys[order]
     new = np.concatenate(([True], keys[1:] != keys[:-1]))
     # Ranks count from 1; beyond the end of the text the rank is zero.
@@ -112,7 +112,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         place = _spread(head[:-1][open_groups], size[open_groups])
         suffix = order[place]
         key = rank[suffix] << 32 | rank[np.minimum(suffix + known, count)]
-        sort = np.argsort(key, kind="stable")
+        sort = np.argsort(key)
         order[place] = suffix[sort]
         key = key[sort]
         fresh = np.concatenate(([True], key[1:] != key[:-1]))
