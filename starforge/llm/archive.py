@@ -42,6 +42,10 @@ _FRAME = np.dtype([("offset", "<u8"), ("size", "<u4"), ("crc", "<u4")])
 FRAME_TOKENS = 65_536
 FILE_BYTES = 32_000_000
 
+#: Archives of up to so many files send each file's first position to all executors, a few
+#: megabytes; for larger ones Spark shuffles the documents to join it.
+BROADCAST_FILES = 50_000
+
 
 @lru_cache(maxsize=1)
 def _table(tokenizer: str) -> WordTable:
@@ -186,11 +190,13 @@ def read_archive(spark: SparkSession, path: str, wanted: set[int] | None = None)
                 if rows:
                     yield _rows(name, rows)
 
-    # One row per file, so that running sums over all of them stay small.
+    # One short row per file, so that running sums over all of them stay small.
     totals = files.mapInArrow(sizes, "file string, first_id long, total long")
     ahead = F.sum("total").over(Window.orderBy("first_id", "file").rowsBetween(
         Window.unboundedPreceding, -1))
     starts = totals.select("file", F.coalesce(ahead, F.lit(0)).alias("ahead"))
+    if files.select("file").count() <= BROADCAST_FILES:
+        starts = F.broadcast(starts)
     return (files.mapInArrow(read, "file string, id long, before long, ids binary")
             .join(starts, "file")
             .select("id", (F.col("ahead") + F.col("before")).alias("start"),

@@ -86,7 +86,9 @@ class Restorer:
             after: dict[tuple[int, int], tuple[float, str]] = {}
             for (a, b), (score, text) in best.items():
                 ways = [((b, c), score + self.chances[a][b][c], text + letter) for letter in options
-                        for c in [ord(letter) - 96 if "a" <= letter <= "z" else 27]]
+                        for c in [ord(letter) - 96 if "a" <= letter <= "z" else 27]
+                        # No word has a letter three times in a row.
+                        if not a == b == c]
                 if not options:
                     ways.append(((a, b), score + BREAK_COST, text))
                 elif sign == before:
