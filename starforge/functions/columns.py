@@ -43,7 +43,7 @@ def sale_day(date_id: str | Column = "date_id") -> Column:
     followed by eight digits forming a real Gregorian date (year 1 or later)."""
     c = _col(date_id)
     digits = F.substring(c, 3, 8)
-    well_formed = c.rlike(r"^DT[0-9]{8}$") & (F.substring(c, 3, 4) != "0000")
+    well_formed = c.rlike(r"^DT[0-9]{8}\z") & (F.substring(c, 3, 4) != "0000")
     return F.when(well_formed, F.try_to_date(digits, "yyyyMMdd"))
 
 
@@ -70,7 +70,7 @@ def normalize_code(c: str | Column) -> Column:
 
 # Amount text: optional minus, digits (plain or grouped in threes by ','), a dot and
 # exactly two digits.
-AMOUNT_PATTERN = r"^-?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)\.[0-9]{2}$"
+AMOUNT_PATTERN = r"^-?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)\.[0-9]{2}\z"
 
 
 def amount_parses(amount: str | Column) -> Column:
@@ -88,9 +88,9 @@ def amount_to_units(amount: str | Column) -> Column:
 def parse_sold_on(sold_on: str | Column) -> Column:
     """Sale day written 'yyyy-mm-dd' or 'dd/mm/yyyy'; NULL when it is not a valid day."""
     c = _col(sold_on)
-    iso = F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & ~c.startswith("0000"),
+    iso = F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & ~c.startswith("0000"),
                  F.try_to_date(c, "yyyy-MM-dd"))
-    dmy = F.when(c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$") & ~c.endswith("/0000"),
+    dmy = F.when(c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z") & ~c.endswith("/0000"),
                  F.try_to_date(c, "dd/MM/yyyy"))
     return F.coalesce(iso, dmy)
 

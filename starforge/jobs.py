@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.columns import conform_entity as conform_entity_op
-from starforge.functions.columns import split_prefix, unit_ratio
+from starforge.functions.columns import (amount_to_units, date_code, parse_sold_on, split_prefix,
+                                         unit_ratio)
 from starforge.operators import keys, members, merge, quality
 from starforge.plans import audits, estimates, history, portal, prior, reports, silver, star
 from starforge.plans import dimensions as dimplans
@@ -652,14 +653,15 @@ def unit_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def upsert_scd1(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type 1 merge on the dealer code: the repaired stored dimension takes every
-    landed dealer's latest name; new dealers are inserted with new keys."""
-    target = prior.repair_duplicates(read_dealer_prior(spark, source_dir)).select(
-        *dimplans.DIM_DEALER.columns)
+    landed dealer's latest name; new dealers get keys after the largest ever stored, which
+    the repair may have dropped."""
+    stored = read_dealer_prior(spark, source_dir)
+    target = prior.repair_duplicates(stored).select(*dimplans.DIM_DEALER.columns)
     latest = _dealer_candidates(spark, source_dir)
     looked_up = members.lookup_keys(latest, target, "dealer_id", "dealer_key")
     found = members.existing_members(looked_up, "dealer_key")
     new = keys.assign_keys(looked_up.where(F.col("dealer_key").isNull()).drop("dealer_key"),
-                           "dealer_id", "dealer_key", target, label="scd1")
+                           "dealer_id", "dealer_key", stored, label="scd1")
     source = found.unionByName(new.select(*dimplans.DIM_DEALER.columns))
     return merge.upsert_scd1(target, source.select(*dimplans.DIM_DEALER.columns), "dealer_id")
 
@@ -688,7 +690,8 @@ def conform_entity(spark: SparkSession, source_dir: str) -> DataFrame:
     current = portal.latest_versions(read_portal(spark, source_dir))
     mapping = {"model_id": F.upper(F.trim("model_code")), "dealer_id": F.upper(F.trim("dealer_code")),
                "dealer_name": "dealer_label", "branch_id": F.upper(F.trim("branch_code")),
-               "branch_name": "branch_label", "units_sold": "qty", "ingested_at": "received_at"}
+               "branch_name": "branch_label", "units_sold": "qty", "ingested_at": "received_at",
+               "revenue": amount_to_units("amount"), "date_id": date_code(parse_sold_on("sold_on"))}
     return conform_entity_op(current, mapping, schemas.SALES_LANDING)
 
 

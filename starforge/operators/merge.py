@@ -43,26 +43,12 @@ def reject_duplicate_keys(source: DataFrame, keys: list[str]) -> DataFrame:
     return checked.drop("_sf_dups")
 
 
-#: Largest number of source rows whose keys an upsert ships to every executor. Four
-#: long keys per row keep that under about 32 MB.
-BROADCAST_KEY_ROWS = 1_000_000
-
-
 def upsert_composite(target: DataFrame, source: DataFrame, keys: list[str],
-                     check_unique: bool = False, source_rows: int | None = None
-                     ) -> DataFrame:
-    """Merge on several keys matched NULL-safely; measures are replaced, not added.
-
-    ``source_rows`` is a known upper bound of the source's rows. Within
-    :data:`BROADCAST_KEY_ROWS` the source's keys are broadcast, so the stored table is
-    filtered where it lies instead of being shuffled and sorted for the anti join.
-    """
+                     check_unique: bool = False) -> DataFrame:
+    """Merge on several keys matched NULL-safely; measures are replaced, not added."""
     if check_unique:
         source = reject_duplicate_keys(source, keys)
-    probe = source.select(*keys)
-    if source_rows is not None and source_rows <= BROADCAST_KEY_ROWS:
-        probe = F.broadcast(probe)
-    kept = target.alias("t").join(probe.alias("s"), _null_safe_on("t", "s", keys),
+    kept = target.alias("t").join(source.select(*keys).alias("s"), _null_safe_on("t", "s", keys),
                                   "left_anti")
     return kept.unionByName(source.select(*target.columns))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.functions.columns import model_category
-from starforge.operators.keys import SINGLE_TASK_LIMIT, next_keys, number_rows, number_small
+from starforge.operators.keys import number_rows
 from starforge.operators.members import latest_members
 
 
@@ -103,10 +103,16 @@ def member_candidates(rows: DataFrame, specs: tuple[DimensionSpec, ...],
 
 
 def merge_members(stored: DataFrame, cands: DataFrame, specs: tuple[DimensionSpec, ...],
-                  mode: str = "merge", row_bound: int | None = None) -> DataFrame:
-    """The generic form of :func:`merge_dimensions` over (dimension, code, attribute,
-    key) frames: all dimensions are merged by one join, one anti join and one
-    numbering, so a load's dimensions cost one job."""
+                  mode: str = "merge") -> DataFrame:
+    """Merge candidates into stored members, both as (dimension, code, attribute, key).
+
+    ``merge`` (type 1): every stored row of a candidate's code takes the candidate's
+    attribute (so a code stored twice keeps both rows and keys), stored members
+    missing from the batch stay. ``overwrite``: the table holds only the candidates,
+    stored members keep their keys. In both modes new members get keys after the
+    largest stored key, in code order. All dimensions share one join, one anti join
+    and one numbering.
+    """
     names = [spec.table for spec in specs]
     mine = stored.where(F.col("dimension").isin(names))
     hits = cands.select("dimension", "code", F.col("attribute").alias("_sf_new"),
@@ -120,138 +126,26 @@ def merge_members(stored: DataFrame, cands: DataFrame, specs: tuple[DimensionSpe
     kept = kept.select("code", "attribute", "key", "dimension")
     new = cands.join(mine.select("dimension", "code"), ["dimension", "code"], "left_anti")
     # One row per dimension: the largest stored key.
-    maxima = mine.groupBy("dimension").agg(F.max("key").alias("_sf_max"))
-    if row_bound is not None and row_bound <= SINGLE_TASK_LIMIT:
-        ranked = number_small(new, ["code"], "_sf_rank", 1, by=["dimension"])
-        numbered = (ranked.join(F.broadcast(maxima), "dimension", "left")
-                    .withColumn("key", F.coalesce(F.col("_sf_max"), F.lit(0))
-                                + F.col("_sf_rank")))
-    else:
-        starts = {name: 1 for name in names}
-        starts.update({r["dimension"]: int(r["_sf_max"]) + 1 for r in maxima.collect()})
-        numbered = number_rows(new, ["code"], "key", starts, by=["dimension"],
-                               label="dimension-members")
+    starts = {name: 1 for name in names}
+    starts.update({r["dimension"]: int(r["top"]) + 1 for r in
+                   mine.groupBy("dimension").agg(F.max("key").alias("top")).collect()})
+    numbered = number_rows(new, ["code"], "key", starts, by=["dimension"],
+                           label="dimension-members")
     return kept.unionByName(numbered.select("code", "attribute", "key", "dimension"))
 
 
-def empty_dimension(spark: SparkSession, spec: DimensionSpec) -> DataFrame:
-    return spark.createDataFrame([], spec.schema)
-
-
-def _new_member_rows(new: DataFrame, spec: DimensionSpec) -> DataFrame:
-    attr = F.col(spec.attribute) if spec.attribute else F.lit(None).cast("string")
-    return new.select(F.lit(spec.table).alias("_sf_dim"), F.col(spec.code).alias("_sf_code"),
-                      attr.alias("_sf_attr"))
-
-
-def _added(numbered: DataFrame, spec: DimensionSpec) -> DataFrame:
-    rows = numbered.where(F.col("_sf_dim") == F.lit(spec.table))
-    cols = [F.col("_sf_code").alias(spec.code)]
-    if spec.attribute:
-        cols.append(F.col("_sf_attr").alias(spec.attribute))
-    cols.append(F.col("_sf_key").alias(spec.key))
-    return rows.select(*cols)
-
-
-def _kept_merge(stored: DataFrame, cands: DataFrame, spec: DimensionSpec) -> DataFrame:
-    hits = cands.select(spec.code, *([F.col(spec.attribute).alias("_sf_new")]
-                                     if spec.attribute else []),
-                        F.lit(True).alias("_sf_hit"))
-    kept = stored.join(hits, spec.code, "left")
-    if spec.attribute:
-        kept = kept.withColumn(
-            spec.attribute,
-            F.when(F.col("_sf_hit"), F.col("_sf_new")).otherwise(F.col(spec.attribute)))
-    return kept.select(*spec.columns)
-
-
-def _kept_overwrite(stored: DataFrame, cands: DataFrame, spec: DimensionSpec) -> DataFrame:
-    return cands.join(stored.select(spec.code, spec.key), spec.code, "inner").select(
-        *spec.columns)
-
-
-def _plan_numbering(tables: dict[str, DataFrame], news: dict[str, DataFrame],
-                    specs: tuple[DimensionSpec, ...]) -> tuple[dict[str, int], dict[str, int]]:
-    """First free key and number of new members of every dimension, in one small job."""
-    parts = []
-    for spec in specs:
-        parts.append(tables[spec.table].agg(
-            (F.coalesce(F.max(spec.key), F.lit(0)) + 1).cast("long").alias("v"))
-            .select(F.lit(spec.table).alias("t"), F.lit("next").alias("m"), "v"))
-        parts.append(news[spec.table].agg(F.count(F.lit(1)).cast("long").alias("v"))
-                     .select(F.lit(spec.table).alias("t"), F.lit("new").alias("m"), "v"))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    starts, counts = {}, {}
-    for r in union.collect():
-        (starts if r["m"] == "next" else counts)[r["t"]] = int(r["v"])
-    return starts, counts
-
-
-def merge_dimensions(stored: dict[str, DataFrame | None], cands: dict[str, DataFrame],
-                     specs: tuple[DimensionSpec, ...], mode: str = "merge",
-                     row_bound: int | None = None) -> dict[str, DataFrame]:
-    """Merge candidates into several stored dimensions at once; returns the new tables.
-
-    ``merge`` (type 1): every stored row of a candidate's code takes the candidate's
-    attribute (so a code stored twice keeps both rows and keys), stored members
-    missing from the batch stay. ``overwrite``: the table holds only the candidates,
-    stored members keep their keys. In both modes new members get keys after the
-    largest stored key, in code order.
-
-    ``row_bound`` is a known upper bound of the candidates of any dimension (for
-    instance the batch's row count). When it is within :data:`SINGLE_TASK_LIMIT`, new
-    members are numbered by a window inside the job that stores them, starting after
-    the stored maximum (all maxima fetched by one small job). Otherwise
-    one small job measures each dimension's next key and number of new members:
-    dimensions under the limit still use the window, larger ones are numbered in one
-    distributed pass grouped by dimension.
-    """
-    spark = next(iter(cands.values())).sparkSession
-    tables, news = {}, {}
-    for spec in specs:
-        current = stored.get(spec.table)
-        tables[spec.table] = (current if current is not None
-                              else empty_dimension(spark, spec)).select(*spec.columns)
-        news[spec.table] = cands[spec.table].join(
-            tables[spec.table].select(spec.code), spec.code, "left_anti")
-    if row_bound is not None and row_bound <= SINGLE_TASK_LIMIT:
-        starts = next_keys(tables, {spec.table: spec.key for spec in specs})
-        out = {}
-        for spec in specs:
-            added = _added(number_small(_new_member_rows(news[spec.table], spec),
-                                        ["_sf_code"], "_sf_key", starts[spec.table]), spec)
-            keep = _kept_overwrite if mode == "overwrite" else _kept_merge
-            out[spec.table] = keep(tables[spec.table], cands[spec.table], spec).unionByName(added)
-        return out
-    starts, counts = _plan_numbering(tables, news, specs)
-
-    large = [spec for spec in specs if counts[spec.table] > SINGLE_TASK_LIMIT]
-    numbered_large = None
-    if large:
-        union = None
-        for spec in large:
-            rows = _new_member_rows(news[spec.table], spec)
-            union = rows if union is None else union.unionByName(rows)
-        numbered_large = number_rows(union, ["_sf_code"], "_sf_key", starts, by=["_sf_dim"],
-                                     label="dimension-members")
-    out = {}
-    for spec in specs:
-        if spec in large:
-            added = _added(numbered_large, spec)
-        else:
-            added = _added(number_small(_new_member_rows(news[spec.table], spec),
-                                        ["_sf_code"], "_sf_key", starts[spec.table]), spec)
-        keep = _kept_overwrite if mode == "overwrite" else _kept_merge
-        out[spec.table] = keep(tables[spec.table], cands[spec.table], spec).unionByName(added)
-    return out
+def _merge_one(stored: DataFrame | None, cands: DataFrame, spec: DimensionSpec,
+               mode: str) -> DataFrame:
+    members = (cands.sparkSession.createDataFrame([], MEMBER_SCHEMA) if stored is None
+               else to_members(stored, spec))
+    generic = to_members(cands.withColumn(spec.key, F.lit(None).cast("long")), spec)
+    return from_members(merge_members(members, generic.drop("key"), (spec,), mode), spec)
 
 
 def merge_dimension(stored: DataFrame | None, cands: DataFrame,
                     spec: DimensionSpec) -> DataFrame:
     """Type 1 upsert of candidates into one stored dimension; returns the new table."""
-    return merge_dimensions({spec.table: stored}, {spec.table: cands}, (spec,))[spec.table]
+    return _merge_one(stored, cands, spec, "merge")
 
 
 def overwrite_dimension(stored: DataFrame | None, cands: DataFrame,
@@ -261,8 +155,7 @@ def overwrite_dimension(stored: DataFrame | None, cands: DataFrame,
     Members missing from the batch are dropped; new ones continue after the largest
     key the table held before (from 1).
     """
-    return merge_dimensions({spec.table: stored}, {spec.table: cands}, (spec,),
-                            mode="overwrite")[spec.table]
+    return _merge_one(stored, cands, spec, "overwrite")
 
 
 def first_load_dimension(rows: DataFrame, spec: DimensionSpec,
@@ -322,19 +215,14 @@ def from_members(members: DataFrame, spec: DimensionSpec) -> DataFrame:
 
 
 def first_load_dimensions(rows: DataFrame, specs: tuple[DimensionSpec, ...] = DIMENSIONS,
-                          recency: str | list[str] = "ingested_at",
-                          row_count: int | None = None) -> dict[str, DataFrame]:
+                          recency: str | list[str] = "ingested_at") -> dict[str, DataFrame]:
     """All dimensions built from ``rows`` with nothing stored (keys 1..n in code
-    order), through the one-pass generic merge. ``row_count`` (counted when not
-    given) bounds every dimension's members and picks the numbering path."""
-    if row_count is None:
-        row_count = rows.count()
+    order), through the generic merge."""
     empty = rows.sparkSession.createDataFrame([], MEMBER_SCHEMA)
     # Each dimension gets its own pipeline: these dimensions are consumed one at a
     # time, and a filter on the dimension cannot reach below a shared stacking.
     out = {}
     for spec in specs:
-        merged = merge_members(empty, member_candidates(rows, (spec,), recency), (spec,),
-                               row_bound=row_count)
+        merged = merge_members(empty, member_candidates(rows, (spec,), recency), (spec,))
         out[spec.table] = from_members(merged, spec)
     return out

@@ -45,11 +45,19 @@ def history_in_one_pass(landing: DataFrame, batches: DataFrame) -> DataFrame:
 
 def apply_history_load(store: TableStore, batch: DataFrame, effective_at,
                        table: str = "dealer_history") -> None:
-    """Merge one load's dealer names into the stored history and store it."""
+    """Merge one load's dealer names into the stored history and store it.
+
+    A load is known by its effective time. Merging one again changes nothing; a new load
+    dated before the open versions is rejected.
+    """
+    step = f"{table}-{effective_at:%Y%m%dT%H%M%S%f}"
+    if store.is_applied(step):
+        return
     history = store.read_or_empty(table, HISTORY_SCHEMA)
     snapshot = latest_members(batch, "dealer_id", "dealer_name", "ingested_at")
     store.write(apply_scd2(history, snapshot, "dealer_id", "dealer_name", effective_at)
                 .select(*HISTORY_COLUMNS), table)
+    store.mark_applied(step)
 
 
 def name_as_of(history: DataFrame, as_of) -> DataFrame:

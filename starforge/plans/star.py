@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.functions.columns import model_category, rev_per_unit
-from starforge.operators.keys import SINGLE_TASK_LIMIT, number_rows, number_small
+from starforge.operators.keys import number_rows
 from starforge.operators.merge import upsert_composite
 from starforge.plans.dimensions import (DIMENSIONS, MEMBER_SCHEMA, DimensionSpec, from_members,
                                         member_candidates, merge_members, to_members)
@@ -28,7 +28,10 @@ from starforge.sources.schemas import FACT_KEYS, SALE_CODES
 from starforge.sources.tables import TableStore
 
 SILVER = "silver"
+#: One row per sale, from a first load.
 FACT = "fact_sales"
+#: One row per group of four keys, kept current by later loads.
+FACT_TOTALS = "fact_sales_totals"
 
 GRAIN_FACT_SCHEMA = T.StructType(
     [T.StructField(k, T.LongType()) for k in FACT_KEYS]
@@ -50,8 +53,7 @@ def read_dimension(store: TableStore, spec: DimensionSpec) -> DataFrame | None:
 def store_dimensions(store: TableStore, rows: DataFrame,
                      specs: tuple[DimensionSpec, ...] = DIMENSIONS,
                      mode: str = "merge",
-                     recency: str | list[str] = "ingested_at",
-                     row_count: int | None = None) -> dict[str, DataFrame]:
+                     recency: str | list[str] = "ingested_at") -> dict[str, DataFrame]:
     """Merge (or, in ``overwrite`` mode, replace) each dimension with the members of
     ``rows`` and store them; returns the stored dimensions read back.
 
@@ -64,9 +66,7 @@ def store_dimensions(store: TableStore, rows: DataFrame,
     if members is None:
         members = spark.createDataFrame([], MEMBER_SCHEMA)
     cands = member_candidates(rows, specs, recency)
-    if row_count is None:
-        row_count = rows.count()
-    merged = merge_members(members, cands, specs, mode, row_bound=row_count)
+    merged = merge_members(members, cands, specs, mode)
     untouched = members.where(~F.col("dimension").isin([spec.table for spec in specs]))
     store.write(merged.unionByName(untouched.select(*MEMBER_SCHEMA.fieldNames())),
                 DIMENSIONS_TABLE, partition_by=["dimension"])
@@ -76,8 +76,14 @@ def store_dimensions(store: TableStore, rows: DataFrame,
 
 def seed_dimension(store: TableStore, spec: DimensionSpec, table: DataFrame) -> None:
     """Store an existing dimension (for instance one an earlier system kept) as the
-    starting state of later loads."""
+    starting state of later loads. The other dimensions stay; a dimension that already
+    has members is left as it is."""
     members = to_members(table.select(*spec.columns), spec)
+    stored = store.read(DIMENSIONS_TABLE)
+    if stored is not None:
+        if not stored.where(F.col("dimension") == spec.table).isEmpty():
+            return
+        members = members.unionByName(stored.select(*members.columns))
     store.write(members, DIMENSIONS_TABLE, partition_by=["dimension"])
 
 
@@ -118,36 +124,25 @@ def stored_row_counts(store: TableStore, names: list[str]) -> DataFrame:
 
 
 def apply_load(store: TableStore, batch: DataFrame, store_fact: bool = True,
-               specs: tuple[DimensionSpec, ...] = DIMENSIONS,
-               row_count: int | None = None) -> None:
+               specs: tuple[DimensionSpec, ...] = DIMENSIONS) -> None:
     """Apply one batch: merge and store the dimensions, then upsert the grain fact.
 
-    Reapplying a batch already applied leaves every table's content unchanged. With
+    Reapplying the latest batch leaves every table's content unchanged. With
     ``store_fact`` false the run stops after the dimensions, as an interrupted load
     would.
     """
-    dims = store_dimensions(store, batch, specs, row_count=row_count)
+    dims = store_dimensions(store, batch, specs)
     if not store_fact:
         return
     incoming = grain_fact(batch, dims)
-    stored = store.read_or_empty(FACT, GRAIN_FACT_SCHEMA).select(*GRAIN_FACT_COLUMNS)
-    # A load's groups are at most its rows, so the row count bounds the keys shipped.
-    store.write(upsert_composite(stored, incoming, FACT_KEYS, source_rows=row_count), FACT)
-
-
-def load_sizes(landing: DataFrame) -> dict[int, int]:
-    """Rows per load number, from one small aggregation.
-
-    The result drives the load loop on the driver: one number per load, not rows.
-    """
-    return {r["load_id"]: r["n"] for r in
-            landing.where(F.col("load_id").isNotNull()).groupBy("load_id")
-            .agg(F.count(F.lit(1)).alias("n")).collect()}
+    stored = store.read_or_empty(FACT_TOTALS, GRAIN_FACT_SCHEMA).select(*GRAIN_FACT_COLUMNS)
+    store.write(upsert_composite(stored, incoming, FACT_KEYS), FACT_TOTALS)
 
 
 def load_ids(landing: DataFrame) -> list[int]:
-    """Load numbers present in the landing, ascending."""
-    return sorted(load_sizes(landing))
+    """Load numbers present in the landing, ascending: one value per load, not rows."""
+    return sorted(r["load_id"] for r in
+                  landing.where(F.col("load_id").isNotNull()).select("load_id").distinct().collect())
 
 
 def load_batch(landing: DataFrame, load_id: int) -> DataFrame:
@@ -157,33 +152,35 @@ def load_batch(landing: DataFrame, load_id: int) -> DataFrame:
 def incremental_load(landing: DataFrame, store: TableStore,
                      specs: tuple[DimensionSpec, ...] = DIMENSIONS,
                      with_fact: bool = True, replay: bool = False) -> None:
-    """Apply every load of ``landing`` in ascending load order.
+    """Apply every load of ``landing`` that the store lacks, in ascending load order.
 
+    A finished load is remembered, so applying it again, whenever that is, changes nothing.
     With ``replay`` each load runs twice: first stopping after the dimensions (as a
     run interrupted before the fact), then again in full, as a restart would.
     """
-    sizes = load_sizes(landing)
-    for lid in sorted(sizes):
+    tables = "star" if with_fact else "-".join(spec.table for spec in specs)
+    for lid in load_ids(landing):
+        if store.is_applied(f"{tables}-{lid}"):
+            continue
         batch = load_batch(landing, lid)
         if replay:
-            apply_load(store, batch, store_fact=False, specs=specs, row_count=sizes[lid])
+            apply_load(store, batch, store_fact=False, specs=specs)
         if with_fact:
-            apply_load(store, batch, specs=specs, row_count=sizes[lid])
+            apply_load(store, batch, specs=specs)
         else:
-            store_dimensions(store, batch, specs, row_count=sizes[lid])
+            store_dimensions(store, batch, specs)
+        store.mark_applied(f"{tables}-{lid}")
 
 
 def overwrite_loads(landing: DataFrame, store: TableStore, spec: DimensionSpec) -> DataFrame:
     """Run one dimension in overwrite mode over every load; return the final table."""
-    sizes = load_sizes(landing)
-    for lid in sorted(sizes):
-        store_dimensions(store, load_batch(landing, lid), (spec,), mode="overwrite",
-                         row_count=sizes[lid])
+    for lid in load_ids(landing):
+        store_dimensions(store, load_batch(landing, lid), (spec,), mode="overwrite")
     return read_dimensions(store, (spec,))[spec.table]
 
 
 def final_fact(store: TableStore) -> DataFrame:
-    return store.read_or_empty(FACT, GRAIN_FACT_SCHEMA).select(*GRAIN_FACT_COLUMNS)
+    return store.read_or_empty(FACT_TOTALS, GRAIN_FACT_SCHEMA).select(*GRAIN_FACT_COLUMNS)
 
 
 # Rows per stored table after a first load, in SQL (DuckDB).
@@ -282,8 +279,6 @@ def backfill(landing: DataFrame, specs: tuple[DimensionSpec, ...] = DIMENSIONS
     (load, landing time) row, and group totals are picked by the largest load. This is
     how a backlog of many loads is caught up without a job per load.
     """
-    # The landing's row count bounds every dimension's members.
-    row_count = landing.count()
     dims = {}
     for spec in specs:
         rows = landing.where(F.col(spec.code).isNotNull())
@@ -294,11 +289,8 @@ def backfill(landing: DataFrame, specs: tuple[DimensionSpec, ...] = DIMENSIONS
         members = rows.groupBy(spec.code).agg(*aggs)
         if spec.rule == "category":
             members = members.withColumn(spec.attribute, model_category(spec.code))
-        if row_count <= SINGLE_TASK_LIMIT:
-            numbered = number_small(members, ["_sf_first", spec.code], spec.key, 1)
-        else:
-            numbered = number_rows(members, ["_sf_first", spec.code], spec.key, 1,
-                                   label=f"backfill-{spec.table}")
+        numbered = number_rows(members, ["_sf_first", spec.code], spec.key, 1,
+                               label=f"backfill-{spec.table}")
         dims[spec.table] = numbered.select(*spec.columns)
     per_load = (landing.groupBy(*SALE_CODES, "load_id")
                 .agg(F.sum("revenue").alias("revenue"),

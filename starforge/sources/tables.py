@@ -155,6 +155,20 @@ class TableStore:
         writer.parquet(path)
         return path
 
+    def _mark(self, name: str):
+        fs, hpath, _ = _hadoop_fs(self.spark, self.location(f"_applied/{name}"))
+        return fs, hpath
+
+    def is_applied(self, name: str) -> bool:
+        """Whether a step of that name was marked as finished in this warehouse."""
+        fs, hpath = self._mark(name)
+        return bool(fs.exists(hpath))
+
+    def mark_applied(self, name: str) -> None:
+        """Remember a finished step by an empty file, which a crash can't leave half written."""
+        fs, hpath = self._mark(name)
+        fs.createNewFile(hpath)
+
     def register(self, name: str, qualified_name: str) -> None:
         """Point a catalog table at the current version (creating schema and table)."""
         path = self.current_path(name)

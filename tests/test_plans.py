@@ -40,16 +40,13 @@ def test_latest_name_is_aggregated_map_side(spark, data_dir):
     assert plan.count("HashAggregate") >= 2 or plan.count("SortAggregate") >= 2
 
 
-def test_large_member_sets_are_numbered_without_a_single_partition(spark, data_dir, monkeypatch):
-    from starforge.operators import keys
+def test_members_are_numbered_without_a_single_partition(spark, data_dir):
     from starforge.plans import dimensions
 
-    monkeypatch.setattr(dimensions, "SINGLE_TASK_LIMIT", 0)
-    monkeypatch.setattr(keys, "SINGLE_TASK_LIMIT", 0)
     landing = read_landing(spark, f"{data_dir}/sf0.001")
     empty = spark.createDataFrame([], dimensions.MEMBER_SCHEMA)
     merged = dimensions.merge_members(empty, dimensions.member_candidates(
-        landing, dimensions.DIMENSIONS), dimensions.DIMENSIONS, row_bound=landing.count())
+        landing, dimensions.DIMENSIONS), dimensions.DIMENSIONS)
     plan = _plan(merged)
     assert "SinglePartition" not in plan
     assert merged.count() == sum(

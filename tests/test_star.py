@@ -62,6 +62,8 @@ def test_replaying_a_load_changes_nothing(spark, store):
     landing = _landing(spark, GOLDEN)
     star.incremental_load(landing, store)
     star.apply_load(store, star.load_batch(landing, 2))
+    for load in star.load_ids(landing):
+        star.incremental_load(star.load_batch(landing, load), store)
     assert _dims(store) == EXPECTED_DIMS
     assert _fact(store) == EXPECTED_FACT
 
