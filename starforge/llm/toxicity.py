@@ -88,10 +88,10 @@ class Restorer:
                 ways = [((b, c), score + self.chances[a][b][c], text + letter) for letter in options
                         for c in [ord(letter) - 96 if "a" <= letter <= "z" else 27]
                         # No word has a letter three times in a row.
-                        if not a == b == c]
+                        if not a == b == c < 27]
                 if not options:
                     ways.append(((a, b), score + BREAK_COST, text))
-                elif sign == before:
+                elif sign == before or not ways:
                     ways.append(((a, b), score + REPEAT_COST, text))
                 for state, value, word in ways:
                     if state not in after or value > after[state][0]:

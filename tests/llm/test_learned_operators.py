@@ -62,7 +62,8 @@ def test_toxicity_sees_through_disguises(spark):
     rows = [(k, " ".join(random.choice(words, 20)) + (" blatfink" if k % 4 == 0 else ""), int(k % 4 == 0))
             for k in range(400)]
     odd = {900: "what a bl4tf1nk", 901: "b l a t f i n k", 902: "blaaaatfink!", 903: "a quiet river", 904: None,
-           905: "", 906: "1 2 3 4 5 6", 907: "0" * 3000 + "a"}
+           905: "", 906: "1 2 3 4 5 6", 907: "0" * 3000 + "a", 908: "aa.a4aa",
+           909: "ééé é4é"}
     docs = spark.createDataFrame([(k, t) for k, t, _ in rows] + list(odd.items()), "doc_id long, text string")
     labels = spark.createDataFrame([(k, y) for k, _, y in rows[:300]], "doc_id long, toxic int")
     chances = toxicity.character_model(docs)
@@ -70,7 +71,7 @@ def test_toxicity_sees_through_disguises(spark):
     found = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs, model, chances).collect()}
     assert all((found[k] > 0.5) == (k % 4 == 0) for k in range(300, 400))
     assert all(found[k] > 0.5 for k in (900, 901, 902))
-    assert all(found[k] < 0.3 for k in range(903, 908))
+    assert all(found[k] < 0.3 for k in range(903, 910))
     assert toxicity.learn_toxicity(docs, labels.where("toxic = 1"), chances) is None
 
 
