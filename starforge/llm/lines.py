@@ -26,14 +26,13 @@ def boilerplate_lines(pages: DataFrame, site: Column, text: Column, max_share: f
 
     A page counts once for each line it holds. As shares over a site add up to its mean
     number of different lines per page, a site has at most ``mean / max_share`` such lines.
-    Pages are counted with their lines, as line zero, in the same pre-aggregated shuffle.
+    A site's pages are counted apart from their lines, without reading their texts.
     """
-    keys = F.array_distinct(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), _key))
-    counts = (pages.select(site.alias("site"),
-                           F.explode(F.array_union(F.array(F.lit(0).cast("long")), keys)).alias("line"))
+    keys = F.array_distinct(F.transform(F.split(text, "\n"), _key))
+    counts = (pages.select(site.alias("site"), F.explode(keys).alias("line")).where("line != 0")
               .groupBy("site", "line").agg(F.count("*").alias("n")))
-    totals = counts.where("line = 0").select(F.col("site").alias("of"), F.col("n").alias("total"))
-    return (counts.where((F.col("line") != 0) & (F.col("n") >= min_pages))
+    totals = pages.groupBy(site.alias("of")).agg(F.count("*").alias("total"))
+    return (counts.where(F.col("n") >= min_pages)
             .join(totals, F.col("site").eqNullSafe(F.col("of")))
             .where(F.col("n") > max_share * F.col("total"))
             .groupBy("site").agg(F.collect_list("line").alias("boilerplate")))
