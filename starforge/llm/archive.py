@@ -47,16 +47,45 @@ FILE_BYTES = 32_000_000
 BROADCAST_FILES = 50_000
 
 
+#: Words that the tokenizers library encodes as one text.
+JOINED_WORDS = 100
+
+
 @lru_cache(maxsize=1)
 def _table(tokenizer: str) -> WordTable:
-    """The words' ids by the tokenizers library; it splits texts into the same words itself."""
+    """The words' ids by the tokenizers library; it splits texts into the same words itself.
+
+    Words that start with their only space can be joined and are parted again by the library.
+    The bytes that each id stands for tell which ids belong to which word.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     reader = Tokenizer.from_str(tokenizer)
     reader.encode_special_tokens = True
+    # Byte-level vocabularies write each byte as one character.
+    vocabulary = reader.get_vocab()
+    id_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    id_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
     def encode(words: list[str]) -> list[tuple[bytes, bytes]]:
-        return [(np.array(x.ids, "<i4").tobytes(), b"") for x in
-                reader.encode_batch_fast(words, add_special_tokens=False)]
+        joined, single = [], []
+        for k, word in enumerate(words):
+            (joined if word[0] == " " and word[1:] and not word[1].isspace() else single).append(k)
+        result = [(b"", b"")] * len(words)
+        for k, x in zip(single, reader.encode_batch_fast([words[k] for k in single],
+                                                         add_special_tokens=False), strict=True):
+            result[k] = np.array(x.ids, "<i4").tobytes(), b""
+        groups = [joined[k:k + JOINED_WORDS] for k in range(0, len(joined), JOINED_WORDS)]
+        texts = ["".join([words[k] for k in group]) for group in groups]
+        for group, x in zip(groups, reader.encode_batch_fast(texts, add_special_tokens=False),
+                            strict=True):
+            ids = np.array(x.ids, "<i4")
+            ends = np.cumsum([len(words[k].encode()) for k in group])
+            cuts = 4 * (np.searchsorted(np.cumsum(id_bytes[ids]), ends) + 1)
+            data, first = ids.tobytes(), 0
+            for k, end in zip(group, cuts.tolist(), strict=True):
+                result[k] = data[first:end], b""
+                first = end
+        return result
 
     return WordTable(encode)
 

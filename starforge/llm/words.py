@@ -105,10 +105,8 @@ class WordTable:
                 self.bounds[k] = np.concatenate((self.bounds[k], sizes))
                 joined = np.frombuffer(b"".join([value[k] for value in values]), np.uint8)
                 self.data[k] = np.concatenate((self.data[k], joined))
-            keys = np.concatenate((self.keys, wanted[fresh]))
-            order = np.argsort(keys, kind="stable")
-            self.keys = keys[order]
-            self.entries = np.concatenate((self.entries, found[fresh]))[order]
+            self.keys = np.insert(self.keys, at[fresh], wanted[fresh])
+            self.entries = np.insert(self.entries, at[fresh], found[fresh])
         entry[missed] = found[back]
         self.recent_keys[slot[missed]] = hashes[missed]
         self.recent[slot[missed]] = entry[missed]
