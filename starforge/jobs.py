@@ -14,7 +14,8 @@ from starforge.functions.columns import conform_entity as conform_entity_op
 from starforge.functions.columns import (amount_to_units, date_code, parse_sold_on, split_prefix,
                                          unit_ratio)
 from starforge.operators import keys, members, merge, quality
-from starforge.plans import audits, estimates, history, portal, prior, reports, silver, star
+from starforge.plans import (audits, estimates, history, portal, prior, reports, silver, star,
+                             two_sources)
 from starforge.plans import dimensions as dimplans
 from starforge.plans.facts import FACT_COLUMNS, fact_rows, grain_fact
 from starforge.plans.silver import enrich, silver_checks
@@ -511,16 +512,19 @@ def stream_portal_conform(spark: SparkSession, source_dir: str) -> DataFrame:
         spark, f"{source_dir.rstrip('/')}/portal_sales*.parquet", store, ck)
 
 
-def two_source_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One star from both sources: the portal conformed, sales reported by both kept
-    once, every monthly load applied in order; returns the final grain fact."""
+def star_with_portal_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One star from both systems, every monthly load applied in order: the current totals
+    per source and key group, to report what each system contributes."""
     store = _store(spark)
     batches = read_load_batches(spark, source_dir)
-    conformed = portal.conform(portal.latest_versions(read_portal(spark, source_dir)))
-    combined = portal.combine_sources(read_landing(spark, source_dir), conformed, batches)
-    store.write(combined, "combined_landing")
-    star.incremental_load(store.read("combined_landing"), store)
-    return star.final_fact(store)
+    landing = read_landing(spark, source_dir)
+    two_sources.load_sources(store, landing, read_portal(spark, source_dir), batches)
+    return two_sources.totals_by_source(store, star.load_ids(batches))
+
+
+def two_source_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One star from both systems, as above, with their totals added up per key group."""
+    return two_sources.totals_of_both(star_with_portal_by_source(spark, source_dir))
 
 
 # --- Backfills ------------------------------------------------------------------------

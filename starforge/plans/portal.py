@@ -165,22 +165,29 @@ FROM l JOIN q USING (model_id, dealer_id, branch_id, date_id)
 
 
 def assign_to_loads(conformed: DataFrame, batches: DataFrame) -> DataFrame:
-    """Give each conformed portal record the load that carries it: the first load
-    landing at or after the record's receipt. Records received after the last load
-    get no load yet (they wait for the next one).
+    """Give each portal record the load that carries it: the first load landing at or
+    after the record's receipt. Records received after the last load have no row here;
+    ``received_after`` finds them.
 
     The load calendar has one row per month and does not grow with the sales; each
     record finds its load by a range lookup against it, broadcast to the records.
     """
-    cal = batches.select("load_id", "landed_at")
-    prev = Window.orderBy("landed_at")
-    bounds = cal.select("load_id", F.lag("landed_at").over(prev).alias("_after"),
-                        F.col("landed_at").alias("_until"))
+    order = Window.orderBy("landed_at")
+    bounds = batches.select(
+        F.min("load_id").over(order.rowsBetween(0, Window.unboundedFollowing)).alias("load_id"),
+        F.lag("landed_at").over(order).alias("_after"), F.col("landed_at").alias("_until"))
     cond = ((F.col("received_at") <= F.col("_until"))
             & (F.col("_after").isNull() | (F.col("received_at") > F.col("_after"))))
     return conformed.join(F.broadcast(bounds), cond, "inner").drop("_after", "_until")
 
 
+def received_after(records: DataFrame, batches: DataFrame) -> DataFrame:
+    """Records that came in after the last load and wait for the next one."""
+    last = batches.agg(F.max("landed_at").alias("_last"))
+    return (records.join(F.broadcast(last), F.col("_last").isNull()
+                         | (F.col("received_at") > F.col("_last"))).drop("_last"))
+
+
 #: Columns on which a portal sale duplicates a landed one.
 SAME_SALE = ["model_id", "dealer_id", "branch_id", "date_id", "units_sold", "revenue"]
 
@@ -188,19 +195,23 @@ SAME_SALE = ["model_id", "dealer_id", "branch_id", "date_id", "units_sold", "rev
 def combine_sources(landing: DataFrame, conformed: DataFrame,
                     batches: DataFrame) -> DataFrame:
     """Landing rows plus the portal sales the landing does not already hold, in the
-    landing's shape, each in the load that carries it.
+    landing's shape, each in the load that carries it, with its ``source`` ('dms' for the
+    dealer system, 'portal').
 
-    A portal sale equal to a landed one on codes, day, units and revenue (NULL
-    matching NULL) is the same sale reported twice; the landing's row is kept.
+    A portal sale equal to a landed one of the same or an earlier load on codes, day,
+    units and revenue (NULL matching NULL) is the same sale reported twice; the landing's
+    row is kept.
     """
     loaded = assign_to_loads(conformed, batches)
-    cond = None
+    # One row per different sale, so a sale that is landed often doesn't swell the join.
+    landed = landing.groupBy(*SAME_SALE).agg(F.min("load_id").alias("first_load"))
+    cond = F.col("l.first_load") <= F.col("p.load_id")
     for c in SAME_SALE:
-        term = F.col(f"p.{c}").eqNullSafe(F.col(f"l.{c}"))
-        cond = term if cond is None else cond & term
-    fresh = loaded.alias("p").join(landing.select(*SAME_SALE).alias("l"), cond, "left_anti")
+        cond = cond & F.col(f"p.{c}").eqNullSafe(F.col(f"l.{c}"))
+    fresh = loaded.alias("p").join(landed.alias("l"), cond, "left_anti")
     portal_rows = fresh.select(
         *[c for c in schemas.LANDING_COLUMNS if c not in ("source_file", "ingested_at")],
         F.concat(F.lit("portal/"), F.col("record_id").cast("string")).alias("source_file"),
         F.col("received_at").alias("ingested_at")).select(*schemas.LANDING_COLUMNS)
-    return landing.select(*schemas.LANDING_COLUMNS).unionByName(portal_rows)
+    return (landing.select(*schemas.LANDING_COLUMNS, F.lit("dms").alias("source"))
+            .unionByName(portal_rows.withColumn("source", F.lit("portal"))))
