@@ -16,7 +16,8 @@ MIN_PAGES = 5
 
 def _key(line: Column) -> Column:
     """Hash of a line as readers see it; zero for a blank one."""
-    seen = F.trim(F.regexp_replace(F.lower(line), r"\s+", " "))
+    # Lines whose white space is single blanks already match nowhere and are not copied.
+    seen = F.trim(F.regexp_replace(F.lower(line), r"\s{2,}|[^\S ]", " "))
     return F.when(seen == "", F.lit(0)).otherwise(F.xxhash64(seen))
 
 
