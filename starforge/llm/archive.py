@@ -47,6 +47,10 @@ FILE_BYTES = 32_000_000
 BROADCAST_FILES = 50_000
 
 
+#: Bytes of text that are split into words at once, and words that a worker remembers.
+PIECE_BYTES = 500_000
+KNOWN_WORDS = 1_000_000
+
 #: Words that the tokenizers library encodes as one text.
 JOINED_WORDS = 100
 
@@ -87,7 +91,7 @@ def _table(tokenizer: str) -> WordTable:
                 first = end
         return result
 
-    return WordTable(encode)
+    return WordTable(encode, KNOWN_WORDS)
 
 
 def write_frames(documents: Iterable[tuple[int, np.ndarray]]) -> Iterator[bytes]:
@@ -164,7 +168,7 @@ def write_archive(docs: DataFrame, path: str, id_column: str = "doc_id", text_co
     with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE),
               encoding="utf-8") as file:
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
-    bound_batches(docs.sparkSession)
+    bound_batches(docs.sparkSession, 4)
     texts = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(-2**63)).alias("id"),
                         F.col(text_column).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -174,7 +178,7 @@ def write_archive(docs: DataFrame, path: str, id_column: str = "doc_id", text_co
         table = _table(tokenizer.value)
 
         def documents() -> Iterator[tuple[int, np.ndarray]]:
-            for piece in pieces(batches, "text"):
+            for piece in pieces(batches, "text", PIECE_BYTES):
                 ids, ends = table.look_up(piece.column("text").to_pylist(), decode=False)
                 for k, name in enumerate(piece.column("id").to_pylist()):
                     yield name, np.append(ids[ends[k]:ends[k + 1]], end_id)
