@@ -24,9 +24,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that their source repeats; those left without text go."""
-    cut = lines.without_boilerplate(docs, F.col("source"))
-    return cut.where(F.trim("text") != "").withColumn("n_chars", F.length("text").cast("long"))
+    """Documents without the lines that their source repeats; those without any text go.
+
+    Copies count once and keep their text, so that one of them can stay in the next stage.
+    """
+    cut = lines.without_boilerplate(docs, F.col("source"), spare_copies=True)
+    return cut.where(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

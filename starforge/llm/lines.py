@@ -22,17 +22,25 @@ def _key(line: Column) -> Column:
 
 
 def boilerplate_lines(pages: DataFrame, site: Column, text: Column, max_share: float = MAX_SHARE,
-                      min_pages: int = MIN_PAGES) -> DataFrame:
+                      min_pages: int = MIN_PAGES, spare_copies: bool = False) -> DataFrame:
     """Per site, the hashes of its boilerplate lines: ``(site, boilerplate array<long>)``.
 
     A page counts once for each line it holds. As shares over a site add up to its mean
     number of different lines per page, a site has at most ``mean / max_share`` such lines.
-    A site's pages are counted apart from their lines, without reading their texts.
+    A site's pages are counted apart from their lines, without reading their texts unless
+    ``spare_copies`` is set: then pages of a site with equal texts count as one.
     """
     keys = F.array_distinct(F.transform(F.split(text, "\n"), _key))
-    counts = (pages.select(site.alias("site"), F.explode(keys).alias("line")).where("line != 0")
+    held = pages.select(site.alias("site"), keys.alias("keys"))
+    number = F.count("*")
+    if spare_copies:
+        # Hashes stand for the texts, which are not moved.
+        held = (pages.select(site.alias("site"), F.xxhash64(text).alias("copy"), keys.alias("keys"))
+                .groupBy("site", "copy").agg(F.first("keys").alias("keys")))
+        number = F.count_distinct(F.xxhash64(text))
+    counts = (held.select("site", F.explode("keys").alias("line")).where("line != 0")
               .groupBy("site", "line").agg(F.count("*").alias("n")))
-    totals = pages.groupBy(site.alias("of")).agg(F.count("*").alias("total"))
+    totals = pages.groupBy(site.alias("of")).agg(number.alias("total"))
     return (counts.where(F.col("n") >= min_pages)
             .join(totals, F.col("site").eqNullSafe(F.col("of")))
             .where(F.col("n") > max_share * F.col("total"))
@@ -40,24 +48,29 @@ def boilerplate_lines(pages: DataFrame, site: Column, text: Column, max_share: f
 
 
 def without_boilerplate(pages: DataFrame, site: Column, text_column: str = "text",
-                        max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
+                        max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES,
+                        spare_copies: bool = False) -> DataFrame:
     """The pages with boilerplate lines cut out of their text.
 
     Lines are compared without letter case and runs of white space; blank lines stay. All
     pages and all their columns stay, in their order; a text without boilerplate is unchanged,
     null included. A page whose site is null belongs to one nameless site. Repeated pages count
     each time. An empty table gives an empty table.
+
+    With ``spare_copies``, equal texts of a site count once, and a text that would lose all it
+    says stays as it was. A text that was copied often is then left for a later step to thin out.
     """
-    common = boilerplate_lines(pages, site, F.col(text_column), max_share, min_pages)
+    common = boilerplate_lines(pages, site, F.col(text_column), max_share, min_pages, spare_copies)
     rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("page"),
                         site.alias("own"))
     text = F.col("page").getField(text_column)
     kept = F.array_join(F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(
         F.col("boilerplate"), _key(line))), "\n")
     joined = rows.join(common, F.col("own").eqNullSafe(F.col("site")), "left")
-    return joined.select(*[
-        (F.when(F.col("boilerplate").isNull(), text).otherwise(kept) if c == text_column
-         else F.col("page").getField(c)).alias(c) for c in pages.columns])
+    cut = joined.select("page", F.when(F.col("boilerplate").isNull(), text).otherwise(kept).alias("cut"))
+    left = F.when(F.col("cut").rlike(r"\S"), F.col("cut")).otherwise(text) if spare_copies else F.col("cut")
+    return cut.select(*[(left if c == text_column else F.col("page").getField(c)).alias(c)
+                        for c in pages.columns])
 
 
 def host(url: Column) -> Column:

@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from starforge.llm import archive, bytepairs, decontamination, lines, passages, simhash
 
 # Made-up words, so that no test text is real.
@@ -182,6 +183,19 @@ def test_boilerplate_lines_go_and_the_rest_stays(spark):
     assert lines.without_boilerplate(df.limit(0), F.col("site")).count() == 0
 
 
+def test_one_of_many_copies_outlasts_the_boilerplate_cut(spark):
+    copy = "a text that was copied\n\nover and over"
+    rows = [(k, "s", copy if k % 3 == 0 else f"Home\nown line {k}", 0) for k in range(60)]
+    rows += [(k, "s", "Home" + " " * (k - 60), 0) for k in range(60, 63)] + [(70, "s", "\n \n", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, n_chars long")
+    cut = corpus_pipeline.cut_boilerplate(spark, docs, "")
+    found = {row["doc_id"]: row["text"] for row in cut.collect()}
+    assert set(found) == set(range(63))
+    assert (found[0], found[1], found[60]) == (copy, "own line 1", "Home")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, cut, "")
+    assert [row["doc_id"] for row in kept.where(F.col("text") == copy).collect()] == [0]
+
+
 def test_visible_lines_and_hosts(spark):
     html = "<head><title>t</title></head><p>A &amp; <b>b</b><br>c</p><script>var x='<p>'</script><ul><li>d</ul>"
     row = spark.createDataFrame([(html, "https://WWW.Site.example:80/a?b")], "html string, url string").select(
