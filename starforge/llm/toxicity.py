@@ -9,7 +9,9 @@ language model of the corpus. A logistic model over words and word beginnings sc
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +42,10 @@ for _k in range(26):
     _SYMBOL[ord("a") + _k] = _SYMBOL[ord("A") + _k] = _k + 1
 _SIGN = np.zeros(256, bool)
 _SIGN[[ord(sign) for sign in LOOKALIKES]] = True
-_LONGEST = 60
+_GAP = re.compile(f"(?:[^\\w{re.escape(''.join(LOOKALIKES))}]|_)+")
+_MORE = re.compile(r"(.)\1{3,}")
+#: Longer stretches are read each time, to bound the memory.
+_REMEMBERED = 100
 
 
 def character_model(docs: DataFrame, text_column: str = "text") -> np.ndarray:
@@ -73,83 +78,94 @@ class Restorer:
         self.known: dict[bytes, bytes] = {}
 
     def read(self, stretch: str) -> str:
-        """Likeliest letters behind a stretch of letters, look-alikes and signs between them."""
-        best = {(0, 0): (0.0, "")}
-        before = ""
-        for sign in stretch.lower():
-            if sign.isalpha():
-                options = sign
-            elif sign in LOOKALIKES:
-                options = LOOKALIKES[sign]
-            else:
-                options = ""
-            after: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (score, text) in best.items():
-                ways = [((b, c), score + self.chances[a][b][c], text + letter) for letter in options
+        """Likeliest words behind a stretch of letters, look-alikes and signs between them.
+
+        All signs between two letters count as one gap, which may also part two words. A sign
+        that stands more than three times in a row counts like three.
+        """
+        # A state is the last two symbols, and whether the last sign was passed over as a gap.
+        best = {(0, 0, False): (0.0, "")}
+        before = settled = ""
+        for place, sign in enumerate(_MORE.sub(r"\1\1\1", _GAP.sub(" ", stretch.lower())), 1):
+            options = sign if sign.isalpha() else LOOKALIKES.get(sign, "")
+            after: dict[tuple[int, int, bool], tuple[float, str]] = {}
+            for (a, b, gap), (score, text) in best.items():
+                ways = [((b, c, False), score + self.chances[a][b][c], text + letter)
+                        for letter in options
                         for c in [ord(letter) - 96 if "a" <= letter <= "z" else 27]
                         # No word has a letter three times in a row.
                         if not a == b == c < 27]
-                if not options:
-                    ways.append(((a, b), score + BREAK_COST, text))
+                if not sign.isalnum():
+                    ways.append(((a, b, True), score + (0 if gap else BREAK_COST), text))
+                    if b and not options:
+                        ways.append(((b, 0, True), score + self.chances[a][b][0], text + " "))
                 elif sign == before or not ways:
-                    ways.append(((a, b), score + REPEAT_COST, text))
+                    ways.append(((a, b, False), score + REPEAT_COST, text))
                 for state, value, word in ways:
                     if state not in after or value > after[state][0]:
                         after[state] = value, word
             best, before = after, sign
-        return max((score + self.chances[a][b][0], text) for (a, b), (score, text) in best.items())[1]
+            if place % 256 == 0:
+                # What all readings share is certain and need not be copied on.
+                shared = commonprefix([text for _, text in best.values()])
+                settled += shared
+                best = {state: (score, text[len(shared):]) for state, (score, text) in best.items()}
+        return settled + max((score + self.chances[a][b][0], text)
+                             for (a, b, _), (score, text) in best.items())[1]
 
     def restore(self, stretch: bytes) -> bytes:
-        if stretch not in self.known:
+        """The reading of a stretch; a single word also stays itself, as it may be plain."""
+        if stretch in self.known:
+            return self.known[stretch]
+        text = stretch.decode("utf-8", "replace")
+        reading = self.read(text).encode()
+        if not _GAP.search(text):
+            reading = stretch + b" " + reading
+        if len(stretch) <= _REMEMBERED:
             if len(self.known) > 100_000:
                 self.known.clear()
-            self.known[stretch] = self.read(stretch.decode("utf-8", "replace")).encode()
-        return self.known[stretch]
+            self.known[stretch] = reading
+        return reading
 
 
 def disguised(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of stretches that may hide a word, in ascending order, without overlaps.
 
-    These are words with a look-alike before a letter or a letter three times in a row, and runs
-    of four or more single letters with one sign between each. Words of over 60 bytes are codes
-    or addresses, not disguises.
+    These are words with a look-alike beside a letter or a letter three times in a row, and runs
+    of three or more single letters or look-alikes, whatever signs stand between them.
     """
     size = len(data)
     if size < 3:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    letter = _SYMBOL[data] > 0
+    letter, sign = _SYMBOL[data] > 0, _SIGN[data]
     edge = np.zeros(size + 1, bool)
     edge[offsets] = True
-    word = letter | _SIGN[data]
+    word = letter | sign
     odd = np.zeros(size, bool)
-    odd[:-1] = _SIGN[data[:-1]] & letter[1:] & ~edge[1:-1]
+    odd[:-1] = (sign[:-1] & letter[1:] | letter[:-1] & sign[1:]) & ~edge[1:-1]
     odd[:-2] |= letter[:-2] & (data[:-2] == data[1:-1]) & (data[:-2] == data[2:]) & ~edge[1:-2] & ~edge[2:-1]
     starts = np.flatnonzero(word & (edge[:-1] | ~np.concatenate(([False], word[:-1]))))
     ends = np.flatnonzero(word & (edge[1:] | ~np.concatenate((word[1:], [False])))) + 1
     total = np.concatenate(([0], np.cumsum(odd)))
     letters = np.concatenate(([0], np.cumsum(letter)))
-    chosen = ((total[ends] > total[starts]) & (ends - starts <= _LONGEST)
-              & (letters[ends] - letters[starts] >= 2))
-    marked = np.zeros(size + 1, np.int32)
-    np.add.at(marked, starts[chosen], 1)
-    np.add.at(marked, ends[chosen], -1)
-    alone = word & (edge[:-1] | ~np.concatenate(([False], word[:-1]))) & (
-        edge[1:] | ~np.concatenate((word[1:], [False]))) & letter
-    if size > 6:
-        chain = np.flatnonzero(alone[:-6] & alone[2:-4] & alone[4:-2] & alone[6:])
-        text = np.searchsorted(offsets, chain, side="right")
-        chain = chain[text == np.searchsorted(offsets, chain + 6, side="right")]
-        np.add.at(marked, chain, 1)
-        np.add.at(marked, chain + 7, -1)
-    inside = np.cumsum(marked[:-1]) > 0
-    first = np.flatnonzero(inside & (edge[:-1] | ~np.concatenate(([False], inside[:-1]))))
-    last = np.flatnonzero(inside & (edge[1:] | ~np.concatenate((inside[1:], [False])))) + 1
-    return first, last
+    # Bytes that go on with a character are not counted.
+    characters = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
+    single = characters[ends] - characters[starts] == 1
+    chosen = (total[ends] > total[starts]) & (ends - starts > 2) & ~single
+    alone = np.flatnonzero(single)
+    text = np.searchsorted(offsets, starts[alone], side="right")
+    heads = np.flatnonzero(np.concatenate(([True], (np.diff(alone) > 1) | (np.diff(text) > 0)))[:len(alone)])
+    tails = np.concatenate((heads[1:], [len(alone)]))[:len(heads)] - 1
+    first, last = starts[alone[heads]], ends[alone[tails]]
+    run = (tails - heads >= 2) & (letters[last] > letters[first])
+    first = np.concatenate((starts[chosen], first[run]))
+    order = np.argsort(first)
+    return first[order], np.concatenate((ends[chosen], last[run]))[order]
 
 
 def restore_texts(data: np.ndarray, offsets: np.ndarray,
                   restorer: Restorer) -> tuple[np.ndarray, np.ndarray]:
-    """The texts with every disguised stretch replaced by its likeliest reading."""
+    """The texts with the likeliest reading of every disguised stretch."""
     first, last = disguised(data, offsets)
     if not len(first):
         return data, offsets

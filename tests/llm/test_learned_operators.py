@@ -75,6 +75,22 @@ def test_toxicity_sees_through_disguises(spark):
     assert toxicity.learn_toxicity(docs, labels.where("toxic = 1"), chances) is None
 
 
+def test_mixed_disguises_are_read(spark):
+    # Made up for the test: two invented insults in disguised spellings.
+    plain = "the river ran by a garden and a gnarbot sat in it with a zog on top of an old stone "
+    chances = toxicity.character_model(spark.createDataFrame([(plain * 50,)], "text string"))
+    cases = {"g n 4 r b 0 t": "gnarbot", "g - n - a - r - b - o - t": "gnarbot", "gnarb0+": "gnarbot",
+             "gn" + "a" * 90 + "rb0t": "gnarbot", "a g n a r b o t": "gnarbot", "gnarbot!": "gnarbot",
+             "g|n|a|r|b|o|t": "gnarbot", "z 0 g": "zog", "z.o.g": "zog", "z0g": "zog"}
+    texts = [f"in {case}, it".encode() for case in cases] + [b"", b"a", b"1 2 3", b"x4" * 5000]
+    data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0] + [len(x) for x in texts])
+    data, offsets = toxicity.restore_texts(data, offsets, toxicity.Restorer(chances))
+    found = [data[a:b].tobytes().decode() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+    for text, word in zip(found, cases.values(), strict=False):
+        assert word in re.findall("[a-z]+", text), text
+    assert found[-4:-1] == ["", "a", "1 2 3"]
+
+
 PATTERNS = (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]")
 
