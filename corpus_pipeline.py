@@ -18,9 +18,11 @@ from starforge.session import shared_dir
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language, with the predicted one as ``lang``; texts without letters go."""
     model = language.learn_languages(queries.language_fold(docs), "doc_id", "text", "lang")
-    found = language.predict_language(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
-    found = found.groupBy("doc_id").agg(F.first("lang_pred").alias("lang"))
-    return docs.drop("lang").join(found, "doc_id").select(docs.columns)
+    # Whole rows stand in for ids, so that none is lost or mixed up by its id.
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), "text")
+    found = language.predict_language(rows, model, "doc").where(F.col("lang_pred") != language.UNKNOWN)
+    return found.select(*[F.col("lang_pred").alias(c) if c == "lang" else F.col("doc").getField(c).alias(c)
+                          for c in docs.columns])
 
 
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,8 +30,9 @@ def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Copies count once and keep their text, so that one of them can stay in the next stage.
     """
-    cut = lines.without_boilerplate(docs, F.col("source"), spare_copies=True)
-    return cut.where(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("long"))
+    cut = lines.without_boilerplate(docs.where(F.col("text").rlike(r"\S")), F.col("source"),
+                                    spare_copies=True)
+    return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.texts import bound_batches, flat_bytes, pieces
+from starforge.llm.texts import bound_batches, flat_bytes, pieces, row_key
 from starforge.llm.tokens import word_hashes
 
 #: Compared words per aligned stretch, and how many of them must agree.
@@ -176,5 +176,6 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_column: str = "
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
                       text_column: str = "text") -> DataFrame:
     """The texts that share no passage with a benchmark item, with all their columns."""
-    found = benchmark_overlaps(docs, benchmark, id_column, text_column)
-    return docs.join(found.select(id_column).distinct(), id_column, "left_anti").select(docs.columns)
+    rows = docs.withColumn("row_key", row_key(id_column, text_column))
+    found = benchmark_overlaps(rows, benchmark, "row_key", text_column)
+    return rows.join(found.select("row_key").distinct(), "row_key", "left_anti").select(docs.columns)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.components import connected_components, local_components
-from starforge.llm.texts import bound_batches, flat_bytes, pieces, whole_runs
+from starforge.llm.texts import bound_batches, flat_bytes, pieces, row_key, whole_runs
 from starforge.session import ensure_checkpoint_dir
 
 #: Largest number of differing bits that the two counter planes can tell apart.
@@ -201,9 +201,11 @@ def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: s
                       shingle: int = 3, radius: int = 2) -> DataFrame:
     """Of each group of near duplicates the row with the smallest id, with all its columns.
 
-    Of rows that repeat an id one stays. A row without an id can't be told apart and goes.
+    Of rows that repeat both id and text one stays; rows with one id and different texts are
+    different rows. A row without an id stays if no row of its group has one.
     """
-    groups = simhash_groups(docs, id_column, text_column, shingle, radius)
-    kept = groups.where(F.col(id_column) == F.col("component_id")).select(id_column).distinct()
-    return (docs.join(kept, id_column, "left_semi").dropDuplicates([id_column])
+    rows = docs.withColumn("row_key", row_key(id_column, text_column))
+    groups = simhash_groups(rows, "row_key", text_column, shingle, radius)
+    kept = groups.where(F.col("row_key") == F.col("component_id")).select("row_key").distinct()
+    return (rows.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"])
             .select(docs.columns))

@@ -73,6 +73,12 @@ def id_share(id_column: str, parts: int) -> Column:
     return F.pmod(F.crc32(F.col(id_column).cast("string").cast("binary")), F.lit(parts))
 
 
+def row_key(id_column: str, text_column: str) -> Column:
+    """Tells rows apart by id and text, in the order of their ids; those without an id come last."""
+    return F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"),
+                    F.xxhash64(text_column).alias("text"))
+
+
 def bounded_sample(rows: DataFrame, group: str, id_column: str, per_group: int) -> DataFrame:
     """About ``per_group`` rows of each group at most, picked by a hash of their id.
 

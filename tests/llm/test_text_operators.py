@@ -196,6 +196,24 @@ def test_one_of_many_copies_outlasts_the_boilerplate_cut(spark):
     assert [row["doc_id"] for row in kept.where(F.col("text") == copy).collect()] == [0]
 
 
+def test_documents_without_an_id_or_with_a_repeated_one_stay(spark):
+    random = np.random.default_rng(8)
+    texts = [" ".join("".join(random.choice(list("abcdefgh"), 6)) for _ in range(40)) for _ in range(5)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]), (None, texts[3]),
+            (None, texts[4])]
+    docs = spark.createDataFrame([(k, t, "en", "s", 1) for k, t in rows] + [
+        (k, texts[0][:k], "en", "s", 1) for k in range(100, 110)],
+        "doc_id long, text string, lang string, source string, n_chars long")
+    known = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert known.columns == docs.columns and known.count() == docs.count()
+    kept = simhash.one_of_each_group(docs.where("doc_id IS NULL OR doc_id = 7"))
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == sorted(
+        [(0, texts[0]), (0, texts[1]), (7, texts[2]), (7, texts[3]), (0, texts[4])])
+    benchmark = spark.createDataFrame([(1, texts[4])], "item_id int, text string")
+    clean = {r["text"] for r in decontamination.without_benchmark(kept, benchmark).collect()}
+    assert clean == set(texts[:4])
+
+
 def test_visible_lines_and_hosts(spark):
     html = "<head><title>t</title></head><p>A &amp; <b>b</b><br>c</p><script>var x='<p>'</script><ul><li>d</ul>"
     row = spark.createDataFrame([(html, "https://WWW.Site.example:80/a?b")], "html string, url string").select(
