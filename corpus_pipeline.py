@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from starforge.llm import bytepairs, decontamination, language, lines, queries, simhash
 from starforge.session import shared_dir
 
+#: A line is boilerplate if it stands in more than this share of its source's different texts.
+#: A source is wider than a web host, so its boilerplate has smaller shares. In sample corpora
+#: lines that all sources repeat stood in at least 8.6 % of the texts, all others in at most 4.7 %.
+SOURCE_SHARE = 0.065
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language, with the predicted one as ``lang``; texts without letters go."""
@@ -31,7 +36,7 @@ def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     Copies count once and keep their text, so that one of them can stay in the next stage.
     """
     cut = lines.without_boilerplate(docs.where(F.col("text").rlike(r"\S")), F.col("source"),
-                                    spare_copies=True)
+                                    max_share=SOURCE_SHARE, spare_copies=True)
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -196,6 +196,13 @@ def test_one_of_many_copies_outlasts_the_boilerplate_cut(spark):
     assert [row["doc_id"] for row in kept.where(F.col("text") == copy).collect()] == [0]
 
 
+def test_lines_on_a_twelfth_of_a_source_go(spark):
+    rows = [(k, "s", ("Home\n" if k % 12 == 0 else "") + f"own line {k}", 0) for k in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, n_chars long")
+    cut = corpus_pipeline.cut_boilerplate(spark, docs, "").collect()
+    assert {row["text"] for row in cut} == {f"own line {k}" for k in range(120)}
+
+
 def test_documents_without_an_id_or_with_a_repeated_one_stay(spark):
     random = np.random.default_rng(8)
     texts = [" ".join("".join(random.choice(list("abcdefgh"), 6)) for _ in range(40)) for _ in range(5)]
