@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.texts import bound_batches, pieces
+from starforge.llm.texts import bound_batches, drawn, pieces
 
 KINDS = ("email", "ip", "card", "phone")
 NONE = len(KINDS)
@@ -179,8 +179,7 @@ def learn_field(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     """Fit the field's weights to the pattern matches in a bounded sample of the texts."""
     bound_batches(docs.sparkSession)
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    share = min(1.0, sample_texts / max(1, rows.count()))
-    draw = F.pmod(F.xxhash64(F.lit(23), "id"), F.lit(1_000_000))
+    share = sample_texts / max(1, rows.count())
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
@@ -188,7 +187,7 @@ def learn_field(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
                     and _mentions(text)]
             yield pa.RecordBatch.from_arrays([pa.array(kept, pa.string())], ["text"])
 
-    sample = rows.where(draw < int(share * 1_000_000)).mapInArrow(extract, "text string")
+    sample = rows.where(drawn(share, "id")).mapInArrow(extract, "text string")
     return SkipChainField([_mentions(row["text"]) for row in sample.toLocalIterator()])
 
 

@@ -11,8 +11,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import (archive, bytepairs, decontamination, embeddings, language, lines,
-                           passages, personal_data, simhash, toxicity)
+from starforge.llm import (archive, bytepairs, centroids, decontamination, embeddings, language,
+                           lines, passages, personal_data, simhash, token_counts, toxicity)
 from starforge.llm.texts import id_share
 from starforge.session import shared_dir
 
@@ -118,3 +118,15 @@ def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than 512 tokens."""
+    return token_counts.count_tokens(_table(spark, folder, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster and squared distance of every vector, with a digest of its centroid."""
+    placed = centroids.cluster(_table(spark, folder, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return placed.withColumn("centroid_sha256", digest).drop("centroid")

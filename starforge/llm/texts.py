@@ -79,16 +79,24 @@ def row_key(id_column: str, text_column: str) -> Column:
                     F.xxhash64(text_column).alias("text"))
 
 
+def drawn(share: float, *columns: str) -> Column:
+    """Whether a row belongs to a fixed sample of this share of the rows, by a hash of the columns.
+
+    The whole hash counts, so that tiny shares of huge tables still draw their rows.
+    """
+    if share >= 1:
+        return F.lit(True)
+    return F.xxhash64(F.lit(17), *columns) < F.lit(int(share * 2 ** 64) - 2 ** 63)
+
+
 def bounded_sample(rows: DataFrame, group: str, id_column: str, per_group: int) -> DataFrame:
     """About ``per_group`` rows of each group at most, picked by a hash of their id.
 
     One counting pass gives each group's share; the same rows are picked every time.
     The groups are class labels, of which there are few.
     """
-    counts = rows.groupBy(group).count().collect()
-    draw = F.pmod(F.xxhash64(F.lit(17), id_column), F.lit(1_000_000))
     picked = F.lit(False)
-    for row in counts:
-        share = min(1.0, per_group / row["count"])
-        picked = picked | ((F.col(group) == F.lit(row[group])) & (draw < int(share * 1_000_000)))
+    for row in rows.groupBy(group).count().collect():
+        share = per_group / row["count"]
+        picked = picked | ((F.col(group) == F.lit(row[group])) & drawn(share, id_column))
     return rows.where(picked)
