@@ -414,19 +414,50 @@ def star_load_replay(spark: SparkSession, source_dir: str) -> DataFrame:
 def gold_category_from_incremental_star(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue by model category read from the star that the monthly loads build.
 
-    The star is caught up over all loads in one pass (the same tables the load-by-load
-    run stores), stored, and read back the way a reporting tool reads it: the fact
-    joined to the model dimension.
+    The star is caught up over all loads in one pass and read back the way a reporting tool
+    reads it: the fact joined to the model dimension.
     """
     store = _store(spark)
-    dims, fact = star.backfill(read_landing(spark, source_dir), (dimplans.DIM_MODEL,
-                                                                 dimplans.DIM_BRANCH,
-                                                                 dimplans.DIM_DEALER,
-                                                                 dimplans.DIM_DATE))
-    store.write(dims[dimplans.DIM_MODEL.table], "backfill_dim_model")
-    store.write(fact, "backfill_fact_sales")
-    return reports.category_from_star(store.read("backfill_fact_sales"),
-                                      store.read("backfill_dim_model"))
+    star.apply_load(store, read_landing(spark, source_dir))
+    return reports.category_from_star(star.final_fact(store), store.read(dimplans.DIM_MODEL.table))
+
+
+def apply_new_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly job: bring the stored star up to the newest load and return the fact rows that
+    this load wrote.
+
+    With a fixed warehouse the star usually lacks the newest load only. Older loads that it lacks
+    too are caught up first, in one pass. Running the job again writes nothing.
+    """
+    store = _store(spark)
+    landing = read_landing(spark, source_dir)
+    *_, newest = star.load_ids(landing) or [0]
+    star.apply_load(store, landing.where(F.col("load_id") < newest))
+    star.apply_load(store, star.load_batch(landing, newest))
+    return star.written_by(store, newest)
+
+
+def withdraw_load(spark: SparkSession, source_dir: str, load: int = 18) -> DataFrame:
+    """Take a faulty load back out of the stored star; returns the fact that remains."""
+    store = _store(spark)
+    star.apply_load(store, read_landing(spark, source_dir))
+    star.withdraw_load(store, load)
+    return star.final_fact(store)
+
+
+def star_overwrite_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole star in overwrite mode over every load; the final fact, one row per sale."""
+    return star.overwrite_star(read_landing(spark, source_dir), _store(spark))
+
+
+def incremental_star_load_backfill_equivalence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The star built load by load and in one pass, compared in every column of all five tables."""
+    landing = read_landing(spark, source_dir)
+    root = warehouse_dir(spark)
+    stores = [TableStore(spark, f"{root}/{name}") for name in ("load_by_load", "one_pass")]
+    star.incremental_load(landing, stores[0])
+    star.apply_load(stores[1], landing)
+    return star.compare_stars(*stores)
 
 
 # --- Dealer history -----------------------------------------------------------------
@@ -533,11 +564,8 @@ def star_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """The star after every load, caught up in one pass and stored (dimensions first);
     equal to applying the loads one by one. Returns the grain fact."""
     store = _store(spark)
-    dims, fact = star.backfill(read_landing(spark, source_dir))
-    for spec in dimplans.DIMENSIONS:
-        store.write(dims[spec.table], f"backfill_{spec.table}")
-    store.write(fact, "backfill_fact_sales")
-    return store.read("backfill_fact_sales").select(*star.GRAIN_FACT_COLUMNS)
+    star.apply_load(store, read_landing(spark, source_dir))
+    return star.final_fact(store)
 
 
 def dealer_history_backfill(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,17 +9,16 @@ PARTITION BY it moves every row into a single task. ``number_rows`` instead sort
 rows across the cluster (range partitioning), tags each row with its partition and
 position, and stores that table once. It then counts the rows of each partition (one
 small number per partition and group, the same bookkeeping ``RDD.zipWithIndex`` does)
-and turns the counts into per-partition offsets. The rows themselves never leave their
+and joins the resulting offset, one row per partition, to the rows, which never leave their
 partition. Storing the sorted rows first matters: range boundaries are sampled, so two
 evaluations of the sort could split the rows differently.
 """
 
 from __future__ import annotations
 
-from itertools import chain
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starforge.session import scratch_path
 
@@ -40,10 +39,6 @@ def next_key(dim: DataFrame, key: str, by: list[str] | None = None) -> DataFrame
         (F.coalesce(F.max(F.col(key)), F.lit(0)) + 1).cast("long").alias("next_key"))
 
 
-def _group_label(values: tuple) -> str:
-    return "\u0001".join("" if v is None else str(v) for v in values)
-
-
 def number_rows(df: DataFrame, order_by: list[str], key: str,
                 start: int | dict[str, int] | DataFrame = 1, by: list[str] | None = None,
                 label: str = "numbered") -> DataFrame:
@@ -73,33 +68,27 @@ def number_rows(df: DataFrame, order_by: list[str], key: str,
              .agg(F.count(F.lit(1)).alias("n"), F.min(_LOCAL).alias("first"))
              .collect())
     spans.sort(key=lambda r: (tuple((r[c] is not None, r[c]) for c in by), r[_PART]))
-    base: dict[str, int] = {}
-    running: dict[str, int] = {}
+    offsets = []
+    running: dict[tuple, int] = {}
     for r in spans:
-        group = _group_label(tuple(r[c] for c in by))
-        if isinstance(start, dict):
-            first_key = start.get(tuple(r[c] for c in by)[0] if by else None, 1)
-        else:
-            first_key = int(start)
+        group = tuple(r[c] for c in by)
+        first_key = start.get(group[0], 1) if isinstance(start, dict) else int(start)
         offset = running.get(group, 0)
-        base[f"{group}\u0002{r[_PART]}"] = first_key + offset - r["first"]
+        offsets.append((*group, r[_PART], first_key + offset - r["first"]))
         running[group] = offset + r["n"]
 
-    if not base:
-        return located.withColumn(key, F.lit(None).cast("long")).drop(_POS, _PART, _LOCAL)
-    group_col: Column = F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit(""))
-                                                for c in by]) if by else F.lit("")
-    lookup = F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in base.items()))
-    slot = F.concat(group_col, F.lit("\u0002"), F.col(_PART).cast("string"))
-    return (located
-            .withColumn(key, (F.element_at(lookup, slot) + F.col(_LOCAL)).cast("long"))
-            .drop(_POS, _PART, _LOCAL))
+    schema = T.StructType([T.StructField(f"{c}_of_group", stored.schema[c].dataType) for c in by]
+                          + [T.StructField("_sf_in", T.LongType()), T.StructField("_sf_offset", T.LongType())])
+    match = F.col(_PART) == F.col("_sf_in")
+    for c in by:
+        match = match & F.col(c).eqNullSafe(F.col(f"{c}_of_group"))
+    return (located.join(F.broadcast(spark.createDataFrame(offsets, schema)), match)
+            .select(*df.columns, (F.col("_sf_offset") + F.col(_LOCAL)).alias(key)))
 
 
-def assign_keys(members: DataFrame, code: str, key: str,
+def assign_keys(members: DataFrame, code: str | list[str], key: str,
                 stored: DataFrame | None = None, label: str = "keys") -> DataFrame:
     """Number new members after the largest key of ``stored`` (from 1 when there is
-    none or it is empty), in ascending ``code`` order."""
-    if stored is None:
-        return number_rows(members, [code], key, 1, label=label)
-    return number_rows(members, [code], key, next_key(stored, key), label=label)
+    none or it is empty), in ascending order of ``code``."""
+    order = [code] if isinstance(code, str) else code
+    return number_rows(members, order, key, 1 if stored is None else next_key(stored, key), label=label)

@@ -29,8 +29,10 @@ def latest_members(df: DataFrame, code: str, attribute: str | None,
     rows = df.where(F.col(code).isNotNull())
     if attribute is None:
         return rows.select(code).distinct()
-    rec = recency if isinstance(recency, str) else F.struct(*recency)
-    return rows.groupBy(code).agg(latest_value(attribute, rec).alias(attribute))
+    *first, last = [recency] if isinstance(recency, str) else recency
+    # One row per name a code ever had: this step hashes, so only its few rows get sorted.
+    names = rows.groupBy(code, attribute, *first).agg(F.max(last).alias(last))
+    return names.groupBy(code).agg(latest_value(attribute, F.struct(*first, last)).alias(attribute))
 
 
 def lookup_keys(members: DataFrame, dim: DataFrame, code: str, key: str) -> DataFrame:

@@ -12,14 +12,16 @@ batch's members, and members already stored keep their keys.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.functions.columns import model_category
-from starforge.operators.keys import number_rows
+from starforge.operators.keys import assign_keys
 from starforge.operators.members import latest_members
+from starforge.session import side_by_side
 
 
 @dataclass(frozen=True)
@@ -67,95 +69,36 @@ def candidates(rows: DataFrame, spec: DimensionSpec,
     return members
 
 
-def member_candidates(rows: DataFrame, specs: tuple[DimensionSpec, ...],
-                      recency: str | list[str] = "ingested_at") -> DataFrame:
-    """Candidates of several dimensions in one generic frame (dimension, code,
-    attribute).
+def merge_dimension(stored: DataFrame | None, cands: DataFrame, spec: DimensionSpec,
+                    mode: str = "merge", order: list[str] | None = None) -> DataFrame:
+    """The new table after a batch's candidates meet the stored dimension.
 
-    Each row is stacked once per dimension and grouped by (dimension, code), combined
-    map-side. Dimensions named by their latest row pick that name with ``max`` over
-    (recency, name); the others only need their distinct codes, a cheaper hash
-    aggregation, and derive any attribute from the code.
+    ``merge`` (type 1): every stored row of a candidate's code takes the candidate's attribute
+    (so a code stored twice keeps both rows and keys), and stored members missing from the batch
+    stay. ``overwrite``: the table holds only the candidates; stored members among them keep their
+    keys. In both modes new members get keys after the largest stored key, in ``order`` (columns of
+    the candidates, by default the code).
     """
-    rec = F.col(recency) if isinstance(recency, str) else F.struct(*recency)
-    named = [spec for spec in specs if spec.rule == "latest"]
-    plain = [spec for spec in specs if spec.rule != "latest"]
-    frames = []
-    if named:
-        parts = [F.struct(F.lit(spec.table).alias("dimension"), F.col(spec.code).alias("code"),
-                          rec.alias("r"), F.col(spec.attribute).alias("a")) for spec in named]
-        stacked = rows.select(F.explode(F.array(*parts)).alias("m")).select("m.*")
-        frames.append(stacked.where(F.col("code").isNotNull()).groupBy("dimension", "code")
-                      .agg(F.max(F.struct("r", "a"))["a"].alias("attribute")))
-    if plain:
-        parts = [F.struct(F.lit(spec.table).alias("dimension"), F.col(spec.code).alias("code"))
-                 for spec in plain]
-        stacked = rows.select(F.explode(F.array(*parts)).alias("m")).select("m.*")
-        codes = stacked.where(F.col("code").isNotNull()).distinct()
-        derived = [spec.table for spec in plain if spec.rule == "category"]
-        frames.append(codes.withColumn("attribute", F.when(
-            F.col("dimension").isin(derived), model_category("code"))
-            .otherwise(F.lit(None).cast("string"))))
-    result = frames[0]
-    for f in frames[1:]:
-        result = result.unionByName(f)
-    return result
-
-
-def merge_members(stored: DataFrame, cands: DataFrame, specs: tuple[DimensionSpec, ...],
-                  mode: str = "merge") -> DataFrame:
-    """Merge candidates into stored members, both as (dimension, code, attribute, key).
-
-    ``merge`` (type 1): every stored row of a candidate's code takes the candidate's
-    attribute (so a code stored twice keeps both rows and keys), stored members
-    missing from the batch stay. ``overwrite``: the table holds only the candidates,
-    stored members keep their keys. In both modes new members get keys after the
-    largest stored key, in code order. All dimensions share one join, one anti join
-    and one numbering.
-    """
-    names = [spec.table for spec in specs]
-    mine = stored.where(F.col("dimension").isin(names))
-    hits = cands.select("dimension", "code", F.col("attribute").alias("_sf_new"),
-                        F.lit(True).alias("_sf_hit"))
+    if stored is None:
+        stored = cands.sparkSession.createDataFrame([], spec.schema)
     if mode == "overwrite":
-        kept = cands.join(mine.select("dimension", "code", "key"), ["dimension", "code"], "inner")
+        kept = cands.join(stored.select(spec.code, spec.key), spec.code)
+    elif spec.attribute:
+        hits = cands.select(spec.code, F.struct(F.col(spec.attribute).alias("new")).alias("_sf_hit"))
+        kept = stored.join(hits, spec.code, "left").withColumn(
+            spec.attribute, F.when(F.col("_sf_hit").isNotNull(), F.col("_sf_hit.new"))
+            .otherwise(F.col(spec.attribute)))
     else:
-        kept = (mine.join(hits, ["dimension", "code"], "left")
-                .withColumn("attribute", F.when(F.col("_sf_hit"), F.col("_sf_new"))
-                            .otherwise(F.col("attribute"))))
-    kept = kept.select("code", "attribute", "key", "dimension")
-    new = cands.join(mine.select("dimension", "code"), ["dimension", "code"], "left_anti")
-    # One row per dimension: the largest stored key.
-    starts = {name: 1 for name in names}
-    starts.update({r["dimension"]: int(r["top"]) + 1 for r in
-                   mine.groupBy("dimension").agg(F.max("key").alias("top")).collect()})
-    numbered = number_rows(new, ["code"], "key", starts, by=["dimension"],
-                           label="dimension-members")
-    return kept.unionByName(numbered.select("code", "attribute", "key", "dimension"))
-
-
-def _merge_one(stored: DataFrame | None, cands: DataFrame, spec: DimensionSpec,
-               mode: str) -> DataFrame:
-    members = (cands.sparkSession.createDataFrame([], MEMBER_SCHEMA) if stored is None
-               else to_members(stored, spec))
-    generic = to_members(cands.withColumn(spec.key, F.lit(None).cast("long")), spec)
-    return from_members(merge_members(members, generic.drop("key"), (spec,), mode), spec)
-
-
-def merge_dimension(stored: DataFrame | None, cands: DataFrame,
-                    spec: DimensionSpec) -> DataFrame:
-    """Type 1 upsert of candidates into one stored dimension; returns the new table."""
-    return _merge_one(stored, cands, spec, "merge")
+        kept = stored
+    new = assign_keys(cands.join(stored.select(spec.code), spec.code, "left_anti"),
+                      order or spec.code, spec.key, stored, label=spec.table)
+    return kept.select(*spec.columns).unionByName(new.select(*spec.columns))
 
 
 def overwrite_dimension(stored: DataFrame | None, cands: DataFrame,
                         spec: DimensionSpec) -> DataFrame:
-    """Replace the dimension by the batch's members, reusing keys of stored members.
-
-    Members missing from the batch are dropped; new ones continue after the largest
-    key the table held before (from 1).
-    """
-    return _merge_one(stored, cands, spec, "overwrite")
+    """Replace the dimension by the batch's members, reusing keys of stored members."""
+    return merge_dimension(stored, cands, spec, "overwrite")
 
 
 def first_load_dimension(rows: DataFrame, spec: DimensionSpec,
@@ -188,41 +131,8 @@ FROM (SELECT DISTINCT date_id FROM sales_landing WHERE date_id IS NOT NULL)
 """
 
 
-#: Generic storage shape of dimension members: one partition per dimension.
-MEMBER_SCHEMA = T.StructType([
-    T.StructField("code", T.StringType()),
-    T.StructField("attribute", T.StringType()),
-    T.StructField("key", T.LongType()),
-    T.StructField("dimension", T.StringType()),
-])
-
-
-def to_members(df: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """A dimension in the generic member shape."""
-    attr = F.col(spec.attribute) if spec.attribute else F.lit(None).cast("string")
-    return df.select(F.col(spec.code).alias("code"), attr.alias("attribute"),
-                     F.col(spec.key).alias("key"), F.lit(spec.table).alias("dimension"))
-
-
-def from_members(members: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """One dimension, with its own column names, out of the generic member shape."""
-    rows = members.where(F.col("dimension") == F.lit(spec.table))
-    cols = [F.col("code").alias(spec.code)]
-    if spec.attribute:
-        cols.append(F.col("attribute").alias(spec.attribute))
-    cols.append(F.col("key").alias(spec.key))
-    return rows.select(*cols)
-
-
 def first_load_dimensions(rows: DataFrame, specs: tuple[DimensionSpec, ...] = DIMENSIONS,
                           recency: str | list[str] = "ingested_at") -> dict[str, DataFrame]:
-    """All dimensions built from ``rows`` with nothing stored (keys 1..n in code
-    order), through the generic merge."""
-    empty = rows.sparkSession.createDataFrame([], MEMBER_SCHEMA)
-    # Each dimension gets its own pipeline: these dimensions are consumed one at a
-    # time, and a filter on the dimension cannot reach below a shared stacking.
-    out = {}
-    for spec in specs:
-        merged = merge_members(empty, member_candidates(rows, (spec,), recency), (spec,))
-        out[spec.table] = from_members(merged, spec)
-    return out
+    """All dimensions built from ``rows`` with nothing stored (keys 1..n in code order)."""
+    built = side_by_side([partial(first_load_dimension, rows, spec, recency) for spec in specs])
+    return {spec.table: dim for spec, dim in zip(specs, built, strict=True)}

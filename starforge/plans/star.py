@@ -1,53 +1,57 @@
-"""Loading the star: silver, four dimensions and the fact.
+"""Loading the star: silver, four dimensions and the fact, and taking a load back out.
 
-Every load works the same way, first or incremental: each dimension is merged with
-what is stored (nothing, the first time) and stored before the fact, so a run that
-stops part way can simply be started again. Stored keys never change; a code's key is
-fixed by the load in which it first appears. No flag tells first from later loads: the
-stored tables are the state.
+Each dimension is a table of its own. Loads merge their members into it; stored keys never
+change, and a code's key is fixed by the load in which it first appears.
 
-The incremental fact is kept at the four-key grain: each load's rows are summed per
-key group and replace (not add to) the stored measures of the groups they touch.
+The fact is kept by load: each load stores the totals of its own sales per group of four keys, and
+the names it gives to members, once. What the star shows for a group are the totals of the latest
+load that holds it. So a load writes nothing but its own rows, any load can be taken out or put
+back, and the star can be read as it was after any load.
+
+A load is finished when its mark is written, after the dimensions and the fact. A run that stops
+part way is simply started again; the stored tables are the state, and no flag tells first from
+later loads.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.functions.columns import model_category, rev_per_unit
-from starforge.operators.keys import number_rows
-from starforge.operators.merge import upsert_composite
-from starforge.plans.dimensions import (DIMENSIONS, MEMBER_SCHEMA, DimensionSpec, from_members,
-                                        member_candidates, merge_members, to_members)
-from starforge.plans.facts import (FACT_COLUMNS, GRAIN_FACT_COLUMNS, fact_rows, grain_fact,
-                                   resolve_keys)
+from starforge.plans.dimensions import (DIMENSIONS, DimensionSpec, candidates, merge_dimension)
+from starforge.plans.facts import (FACT_COLUMNS, GRAIN_FACT_COLUMNS, fact_rows, resolve_keys)
 from starforge.plans.silver import enrich
+from starforge.session import side_by_side
 from starforge.sources.schemas import FACT_KEYS, SALE_CODES
 from starforge.sources.tables import TableStore
 
 SILVER = "silver"
 #: One row per sale, from a first load.
 FACT = "fact_sales"
-#: One row per group of four keys, kept current by later loads.
+#: Folder of the totals per group of four keys, one table for each load or backlog of loads.
 FACT_TOTALS = "fact_sales_totals"
+#: The landing, partitioned by load.
+LANDED = "landing_by_load"
 
-GRAIN_FACT_SCHEMA = T.StructType(
-    [T.StructField(k, T.LongType()) for k in FACT_KEYS]
-    + [T.StructField("revenue", T.LongType()), T.StructField("units_sold", T.LongType()),
-       T.StructField("rev_per_unit", T.DoubleType())])
+MEASURES = ["revenue", "units_sold"]
+LOAD_TOTALS_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in ["load_id", *FACT_KEYS, *MEASURES]])
 
 
-DIMENSIONS_TABLE = "dimensions"
-
+# --- Dimensions ---------------------------------------------------------------------
 
 def read_dimension(store: TableStore, spec: DimensionSpec) -> DataFrame | None:
-    """A stored dimension with its own column names, or None when never stored."""
-    members = store.read(DIMENSIONS_TABLE)
-    if members is None:
-        return None
-    return from_members(members, spec)
+    """A stored dimension, or None when never stored."""
+    return store.read(spec.table)
+
+
+def read_dimensions(store: TableStore,
+                    specs: tuple[DimensionSpec, ...] = DIMENSIONS) -> dict[str, DataFrame]:
+    """The stored dimensions by table name, empty ones when never stored."""
+    return {spec.table: store.read_or_empty(spec.table, spec.schema).select(*spec.columns) for spec in specs}
 
 
 def store_dimensions(store: TableStore, rows: DataFrame,
@@ -55,132 +59,300 @@ def store_dimensions(store: TableStore, rows: DataFrame,
                      mode: str = "merge",
                      recency: str | list[str] = "ingested_at") -> dict[str, DataFrame]:
     """Merge (or, in ``overwrite`` mode, replace) each dimension with the members of
-    ``rows`` and store them; returns the stored dimensions read back.
+    ``rows`` and store them; returns the stored dimensions read back."""
+    def one(spec: DimensionSpec) -> None:
+        store.write(merge_dimension(store.read(spec.table), candidates(rows, spec, recency), spec, mode),
+                    spec.table)
 
-    The dimensions live in one table partitioned by dimension, so all of a load's
-    dimension changes are computed and committed by a single job; a reader of one
-    dimension only scans its partition. Dimensions not in ``specs`` are carried over.
-    """
-    spark = rows.sparkSession
-    members = store.read(DIMENSIONS_TABLE)
-    if members is None:
-        members = spark.createDataFrame([], MEMBER_SCHEMA)
-    cands = member_candidates(rows, specs, recency)
-    merged = merge_members(members, cands, specs, mode)
-    untouched = members.where(~F.col("dimension").isin([spec.table for spec in specs]))
-    store.write(merged.unionByName(untouched.select(*MEMBER_SCHEMA.fieldNames())),
-                DIMENSIONS_TABLE, partition_by=["dimension"])
-    stored_now = store.read(DIMENSIONS_TABLE)
-    return {spec.table: from_members(stored_now, spec) for spec in specs}
+    side_by_side([partial(one, spec) for spec in specs])
+    return read_dimensions(store, specs)
 
 
 def seed_dimension(store: TableStore, spec: DimensionSpec, table: DataFrame) -> None:
-    """Store an existing dimension (for instance one an earlier system kept) as the
-    starting state of later loads. The other dimensions stay; a dimension that already
-    has members is left as it is."""
-    members = to_members(table.select(*spec.columns), spec)
-    stored = store.read(DIMENSIONS_TABLE)
-    if stored is not None:
-        if not stored.where(F.col("dimension") == spec.table).isEmpty():
-            return
-        members = members.unionByName(stored.select(*members.columns))
-    store.write(members, DIMENSIONS_TABLE, partition_by=["dimension"])
+    """Store an existing dimension (for instance one an earlier system kept) as the starting
+    state of later loads. A dimension that already has members is left as it is."""
+    stored = store.read(spec.table)
+    if stored is None or stored.isEmpty():
+        store.write(table.select(*spec.columns), spec.table)
 
 
-def read_dimensions(store: TableStore,
-                    specs: tuple[DimensionSpec, ...] = DIMENSIONS) -> dict[str, DataFrame]:
-    dims = {}
-    for spec in specs:
-        found = read_dimension(store, spec)
-        dims[spec.table] = found if found is not None else store.spark.createDataFrame(
-            [], spec.schema)
-    return dims
+# --- Loads ----------------------------------------------------------------------------
 
+def load_ids(landing: DataFrame) -> list[int]:
+    """Load numbers present in the landing, ascending: one value per load, not rows."""
+    return sorted(r["load_id"] for r in
+                  landing.where(F.col("load_id").isNotNull()).select("load_id").distinct().collect())
 
-def first_load(landing: DataFrame, store: TableStore) -> DataFrame:
-    """Landing to silver, four dimensions and the row-level fact, all stored.
 
-    Returns the rows each stored table holds afterwards, one row per table.
-    """
-    store.write(enrich(landing), SILVER)
-    silver = store.read(SILVER)
-    dims = store_dimensions(store, silver)
-    store.write(fact_rows(silver, dims).select(*FACT_COLUMNS), FACT)
-    return stored_row_counts(store, [SILVER] + [s.table for s in DIMENSIONS] + [FACT])
+def load_batch(landing: DataFrame, load_id: int) -> DataFrame:
+    """The rows of one load."""
+    return landing.where(F.col("load_id") == F.lit(load_id))
 
 
-def stored_row_counts(store: TableStore, names: list[str]) -> DataFrame:
-    """Rows held by each stored table, one row per table."""
-    dims = {spec.table: spec for spec in DIMENSIONS}
-    parts = []
-    for n in names:
-        table = read_dimension(store, dims[n]) if n in dims else store.read(n)
-        parts.append(table.agg(F.count(F.lit(1)).cast("long").alias("row_count"))
-                     .select(F.lit(n).alias("table_name"), "row_count"))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+def _star_name(specs: tuple[DimensionSpec, ...], with_fact: bool) -> str:
+    return "star" if with_fact else "-".join(spec.table for spec in specs)
 
 
-def apply_load(store: TableStore, batch: DataFrame, store_fact: bool = True,
-               specs: tuple[DimensionSpec, ...] = DIMENSIONS) -> None:
-    """Apply one batch: merge and store the dimensions, then upsert the grain fact.
+def applied_loads(store: TableStore, star: str = "star") -> dict[int, str]:
+    """The loads that the star holds, each with the part that its rows are stored in.
 
-    Reapplying the latest batch leaves every table's content unchanged. With
-    ``store_fact`` false the run stops after the dimensions, as an interrupted load
-    would.
+    Marks are numbered in the order written; the last one about a load counts.
     """
-    dims = store_dimensions(store, batch, specs)
-    if not store_fact:
-        return
-    incoming = grain_fact(batch, dims)
-    stored = store.read_or_empty(FACT_TOTALS, GRAIN_FACT_SCHEMA).select(*GRAIN_FACT_COLUMNS)
-    store.write(upsert_composite(stored, incoming, FACT_KEYS), FACT_TOTALS)
+    found: dict[int, str] = {}
+    for mark in store.marks(star):
+        _, status, load, part = mark.split("_", 3)
+        if status == "applied":
+            found[int(load)] = part
+        else:
+            found.pop(int(load), None)
+    return found
+
+
+def _mark(store: TableStore, star: str, status: str, loads: list[int], part: str = "") -> None:
+    number = len(store.marks(star))
+    for k, load in enumerate(loads):
+        store.mark_applied(f"{star}/{number + k:08d}_{status}_{load}_{part}")
+
+
+def _stored_parts(store: TableStore, name: str, loads: dict[int, str], schema: T.StructType) -> DataFrame:
+    """The rows that the given loads stored under a name."""
+    single = [part for load, part in loads.items() if part == f"load-{load}"]
+    paths = [store.current_path(f"{name}/{part}") for part in single]
+    frames = [store.spark.read.schema(schema).parquet(*paths)] if paths else []
+    for part in sorted({*loads.values()} - {*single}):
+        own = [load for load, where in loads.items() if where == part]
+        frames.append(store.spark.read.schema(schema).parquet(store.current_path(f"{name}/{part}"))
+                      .where(F.col("load_id").isin(own)))
+    result = frames[0] if frames else store.spark.createDataFrame([], schema)
+    for frame in frames[1:]:
+        result = result.unionByName(frame)
+    return result
 
 
-def load_ids(landing: DataFrame) -> list[int]:
-    """Load numbers present in the landing, ascending: one value per load, not rows."""
-    return sorted(r["load_id"] for r in
-                  landing.where(F.col("load_id").isNotNull()).select("load_id").distinct().collect())
+def _names_schema(spec: DimensionSpec) -> T.StructType:
+    return T.StructType([T.StructField("load_id", T.LongType()), T.StructField(spec.code, T.StringType()),
+                         T.StructField(spec.attribute, T.StringType())])
 
 
-def load_batch(landing: DataFrame, load_id: int) -> DataFrame:
-    return landing.where(F.col("load_id") == F.lit(load_id))
+def _latest_names(names: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Each code's name in the latest load that has it."""
+    return names.groupBy(spec.code).agg(
+        F.min("load_id").alias("_sf_first"), F.max_by(spec.attribute, "load_id").alias(spec.attribute))
+
+
+def _part_name(loads: list[int]) -> str:
+    return f"load-{loads[0]}" if len(loads) == 1 else f"loads-{loads[0]}-to-{loads[-1]}"
+
+
+def _store_names(store: TableStore, rows: DataFrame, spec: DimensionSpec, part: str) -> DataFrame:
+    """Store and return one name per code and load: the one that landed last."""
+    named = (rows.where(F.col(spec.code).isNotNull()).groupBy("load_id", spec.code, spec.attribute)
+             .agg(F.max("ingested_at").alias("at")))  # one row per name: only these few get sorted
+    store.write(named.groupBy("load_id", spec.code).agg(
+        F.max(F.struct("at", spec.attribute))[spec.attribute].alias(spec.attribute)), f"{spec.table}_names/{part}")
+    return store.read(f"{spec.table}_names/{part}")
+
+
+def _store_totals(store: TableStore, rows: DataFrame, part: str) -> None:
+    """Store the totals per load and group, with the keys of the stored dimensions."""
+    totals = rows.groupBy("load_id", *SALE_CODES).agg(*[F.sum(m).alias(m) for m in MEASURES])
+    store.write(resolve_keys(totals, read_dimensions(store)).select(*LOAD_TOTALS_SCHEMA.fieldNames()),
+                f"{FACT_TOTALS}/{part}")
+
+
+def _apply(store: TableStore, rows: DataFrame, loads: list[int], specs: tuple[DimensionSpec, ...],
+           with_fact: bool = True, stop_before_fact: bool = False) -> None:
+    """Store what the given loads bring: dimensions first, then the fact, then the marks."""
+    star, part = _star_name(specs, with_fact), _part_name(loads)
+    later = {load: where for load, where in applied_loads(store, star).items() if load > loads[0]}
+
+    def members(spec: DimensionSpec) -> None:
+        if spec.rule == "latest":
+            own = _store_names(store, rows, spec, part)
+            found = _latest_names(own, spec)
+            if later:  # a load that comes late gives no name where a later one did
+                newer = _stored_parts(store, f"{spec.table}_names", later, _names_schema(spec))
+                both = own.unionByName(newer.join(own.select(spec.code).distinct(), spec.code, "left_semi"))
+                found = _latest_names(both, spec)
+        else:
+            found = rows.where(F.col(spec.code).isNotNull()).groupBy(spec.code).agg(
+                F.min("load_id").alias("_sf_first"))
+            if spec.rule == "category":
+                found = found.withColumn(spec.attribute, model_category(spec.code))
+        store.write(merge_dimension(store.read(spec.table), found, spec, order=["_sf_first", spec.code]),
+                    spec.table)
+
+    side_by_side([partial(members, spec) for spec in specs])
+    if stop_before_fact:
+        return
+    if with_fact:
+        _store_totals(store, rows, part)
+    _mark(store, star, "applied", loads, part)
+
+
+def apply_load(store: TableStore, batch: DataFrame) -> None:
+    """Apply the loads of a batch that the star lacks, in one pass. Applying one again, whenever
+    that is, changes nothing."""
+    done = applied_loads(store)
+    loads = [load for load in load_ids(batch) if load not in done]
+    if loads:
+        _apply(store, batch.where(F.col("load_id").isin(loads)), loads, DIMENSIONS)
 
 
 def incremental_load(landing: DataFrame, store: TableStore,
                      specs: tuple[DimensionSpec, ...] = DIMENSIONS,
                      with_fact: bool = True, replay: bool = False) -> None:
-    """Apply every load of ``landing`` that the store lacks, in ascending load order.
+    """Apply every load of ``landing`` that the store lacks, one by one in ascending order.
 
-    A finished load is remembered, so applying it again, whenever that is, changes nothing.
-    With ``replay`` each load runs twice: first stopping after the dimensions (as a
-    run interrupted before the fact), then again in full, as a restart would.
+    With ``replay`` each load runs twice: first stopping after the dimensions (as a run
+    interrupted before the fact), then again in full, as a restart would.
     """
-    tables = "star" if with_fact else "-".join(spec.table for spec in specs)
-    for lid in load_ids(landing):
-        if store.is_applied(f"{tables}-{lid}"):
-            continue
-        batch = load_batch(landing, lid)
+    done = applied_loads(store, _star_name(specs, with_fact))
+    waiting = [load for load in load_ids(landing) if load not in done]
+    if not waiting:
+        return
+    # Each load is read from its own partition, which few tasks write.
+    store.write(landing.where(F.col("load_id").isin(waiting)).hint("rebalance", "load_id"), LANDED,
+                partition_by=["load_id"])
+    rows = store.read(LANDED).withColumn("load_id", F.col("load_id").cast("long"))
+    for load in waiting:
+        batch = load_batch(rows, load)
         if replay:
-            apply_load(store, batch, store_fact=False, specs=specs)
-        if with_fact:
-            apply_load(store, batch, specs=specs)
-        else:
-            store_dimensions(store, batch, specs)
-        store.mark_applied(f"{tables}-{lid}")
+            _apply(store, batch, [load], specs, with_fact, stop_before_fact=True)
+        _apply(store, batch, [load], specs, with_fact)
+
+
+def withdraw_load(store: TableStore, load: int) -> None:
+    """Take a load back out of the star.
+
+    Groups that it had replaced show their earlier totals again, groups that only it held
+    disappear, and members take back the name from the latest load that remains. Members stay, with
+    their keys; one that no other load names keeps its name. Taking out a load that the star doesn't
+    hold changes nothing. ``apply_load`` puts it back, corrected or not.
+    """
+    loads = applied_loads(store)
+    if load not in loads:
+        return
+    remaining = {other: part for other, part in loads.items() if other != load}
+
+    def rename(spec: DimensionSpec) -> None:
+        names = _stored_parts(store, f"{spec.table}_names", remaining, _names_schema(spec))
+        store.write(merge_dimension(store.read(spec.table), _latest_names(names, spec), spec), spec.table)
+
+    side_by_side([partial(rename, spec) for spec in DIMENSIONS if spec.rule == "latest"])
+    _mark(store, "star", "withdrawn", [load])
+
+
+def load_totals(store: TableStore) -> DataFrame:
+    """Totals per load and group of four keys, as every load in the star reported them."""
+    return _stored_parts(store, FACT_TOTALS, applied_loads(store), LOAD_TOTALS_SCHEMA)
+
+
+def final_fact(store: TableStore, as_of: int | None = None) -> DataFrame:
+    """The fact: each group's totals from the latest load that holds it (up to load ``as_of``)."""
+    totals = load_totals(store)
+    if as_of is not None:
+        totals = totals.where(F.col("load_id") <= as_of)
+    return (totals.groupBy(*FACT_KEYS).agg(*[F.max_by(m, "load_id").alias(m) for m in MEASURES])
+            .withColumn("rev_per_unit", rev_per_unit()).select(*GRAIN_FACT_COLUMNS))
+
+
+def written_by(store: TableStore, load: int) -> DataFrame:
+    """The fact rows that a load wrote; ``is_new`` tells those of groups that no earlier load holds
+    from those that replaced stored totals."""
+    totals = load_totals(store)
+    own = totals.where(F.col("load_id") == load)
+    earlier = totals.where(F.col("load_id") < load).select(
+        *[F.col(key).alias(f"old_{key}") for key in FACT_KEYS]).distinct().withColumn("old", F.lit(True))
+    match = F.lit(True)
+    for key in FACT_KEYS:
+        match = match & F.col(key).eqNullSafe(F.col(f"old_{key}"))
+    return own.join(earlier, match, "left").select(
+        *FACT_KEYS, *MEASURES, rev_per_unit().alias("rev_per_unit"), F.col("old").isNull().alias("is_new"))
+
+
+# --- First loads and overwrite mode ---------------------------------------------------
+
+def first_load(landing: DataFrame, store: TableStore) -> DataFrame:
+    """Landing to silver, four dimensions and the row-level fact, all stored.
+
+    The totals of its loads are stored as well, so that monthly loads can follow. Returns the rows
+    each stored table holds afterwards, one row per table.
+    """
+    store.write(enrich(landing), SILVER)
+    silver = store.read(SILVER)
+    dims = store_dimensions(store, silver)
+    loads = load_ids(silver)
+    steps = [partial(store.write, fact_rows(silver, dims).select(*FACT_COLUMNS), FACT)]
+    if loads:
+        steps += [partial(_store_totals, store, silver, _part_name(loads)),
+                  *[partial(_store_names, store, silver, spec, _part_name(loads))
+                    for spec in DIMENSIONS if spec.rule == "latest"]]
+    side_by_side(steps)
+    _mark(store, "star", "applied", loads, _part_name(loads) if loads else "")
+    return stored_row_counts(store, [SILVER] + [s.table for s in DIMENSIONS] + [FACT])
+
+
+def stored_row_counts(store: TableStore, names: list[str]) -> DataFrame:
+    """Rows held by each stored table, one row per table."""
+    result = None
+    for name in names:
+        count = store.read(name).agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count")
+        result = count if result is None else result.unionByName(count)
+    return result
 
 
 def overwrite_loads(landing: DataFrame, store: TableStore, spec: DimensionSpec) -> DataFrame:
     """Run one dimension in overwrite mode over every load; return the final table."""
-    for lid in load_ids(landing):
-        store_dimensions(store, load_batch(landing, lid), (spec,), mode="overwrite")
+    for load in load_ids(landing):
+        store_dimensions(store, load_batch(landing, load), (spec,), mode="overwrite")
     return read_dimensions(store, (spec,))[spec.table]
 
 
-def final_fact(store: TableStore) -> DataFrame:
-    return store.read_or_empty(FACT_TOTALS, GRAIN_FACT_SCHEMA).select(*GRAIN_FACT_COLUMNS)
+def overwrite_star(landing: DataFrame, store: TableStore) -> DataFrame:
+    """Run the whole star in overwrite mode over every load; return the final fact.
+
+    Each load replaces the four dimensions, then the fact by one row per sale of the load. Members
+    still present keep their keys. The fact is written with the keys of the dimensions just stored,
+    so none of its rows lacks its member.
+    """
+    store.write(landing.where(F.col("load_id").isNotNull()).hint("rebalance", "load_id"), LANDED,
+                partition_by=["load_id"])
+    rows = store.read(LANDED)
+    for load in load_ids(landing):
+        batch = load_batch(rows, load)
+        dims = store_dimensions(store, batch, mode="overwrite")
+        store.write(fact_rows(batch, dims).select(*FACT_COLUMNS), FACT)
+    return store.read_or_empty(FACT, FACT_SCHEMA).select(*FACT_COLUMNS)
+
+
+FACT_SCHEMA = T.StructType([T.StructField(c, T.DoubleType() if c == "rev_per_unit" else T.LongType())
+                            for c in FACT_COLUMNS])
+
+
+# --- Proof of equality ----------------------------------------------------------------
+
+def compare_stars(loadwise: TableStore, one_pass: TableStore) -> DataFrame:
+    """Rows of each table in two stars, and the rows that only one of them holds.
+
+    Rows are compared in every column, NULL equal to NULL and repeats counted. Only a digest and a
+    number per row are shuffled.
+    """
+    result = None
+    for name in [*[spec.table for spec in DIMENSIONS], FACT]:
+        sides = [final_fact(store) if name == FACT else store.read(name) for store in (loadwise, one_pass)]
+        columns = sides[0].columns
+        signed = [side.select(F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
+                              .alias("row"), F.lit(sign).alias("sign"))
+                  for side, sign in zip(sides, (1, -1), strict=True)]
+        rows = signed[0].unionByName(signed[1]).groupBy("row").agg(
+            F.count_if(F.col("sign") > 0).alias("left"), F.count_if(F.col("sign") < 0).alias("right"))
+        counted = rows.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(alias) for c, alias in (
+            (F.col("left"), "loadwise_rows"), (F.col("right"), "one_pass_rows"),
+            (F.abs(F.col("left") - F.col("right")), "differing_rows"))]).select(F.lit(name).alias("table_name"), "*")
+        result = counted if result is None else result.unionByName(counted)
+    return result
 
 
 # Rows per stored table after a first load, in SQL (DuckDB).
@@ -266,39 +438,36 @@ SELECT split_part(model_id, '-', 1) AS model_category, sum(revenue)::BIGINT AS r
 FROM ({_LATEST_GROUPS_SQL}) GROUP BY 1
 """
 
+_LANDED_GROUPS = f"""
+SELECT load_id, {", ".join(SALE_CODES)}, sum(revenue)::BIGINT AS revenue, sum(units_sold)::BIGINT AS units_sold
+FROM sales_landing GROUP BY ALL
+"""
+
 
-def backfill(landing: DataFrame, specs: tuple[DimensionSpec, ...] = DIMENSIONS
-             ) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The star after applying every load in order, computed in one pass.
+def _keyed_sql(groups: str, columns: str) -> str:
+    return f"""
+SELECT mk.k AS model_key, dk.k AS dealer_key, bk.k AS branch_key, tk.k AS date_key, {columns}
+FROM ({groups}) g
+LEFT JOIN {_first_seen_keys_sql('model_id')} mk ON g.model_id = mk.model_id
+LEFT JOIN {_first_seen_keys_sql('dealer_id')} dk ON g.dealer_id = dk.dealer_id
+LEFT JOIN {_first_seen_keys_sql('branch_id')} bk ON g.branch_id = bk.branch_id
+LEFT JOIN {_first_seen_keys_sql('date_id')} tk ON g.date_id = tk.date_id
+"""
 
-    Applying loads one by one fixes a code's key at the first load that holds it (new
-    codes numbered in code order after all earlier keys), takes a member's attribute
-    from the latest load that holds it, and leaves each fact group with its totals
-    from the latest load that holds it. Those three facts can be computed directly:
-    keys number the codes by (first load, code), attributes come from the most recent
-    (load, landing time) row, and group totals are picked by the largest load. This is
-    how a backlog of many loads is caught up without a job per load.
-    """
-    dims = {}
-    for spec in specs:
-        rows = landing.where(F.col(spec.code).isNotNull())
-        aggs = [F.min("load_id").alias("_sf_first")]
-        if spec.rule == "latest":
-            aggs.append(F.max(F.struct("load_id", "ingested_at", spec.attribute))
-                        [spec.attribute].alias(spec.attribute))
-        members = rows.groupBy(spec.code).agg(*aggs)
-        if spec.rule == "category":
-            members = members.withColumn(spec.attribute, model_category(spec.code))
-        numbered = number_rows(members, ["_sf_first", spec.code], spec.key, 1,
-                               label=f"backfill-{spec.table}")
-        dims[spec.table] = numbered.select(*spec.columns)
-    per_load = (landing.groupBy(*SALE_CODES, "load_id")
-                .agg(F.sum("revenue").alias("revenue"),
-                     F.sum("units_sold").alias("units_sold")))
-    latest = per_load.groupBy(*SALE_CODES).agg(
-        F.max(F.struct("load_id", "revenue", "units_sold")).alias("_sf_v"))
-    totals = latest.select(*SALE_CODES, F.col("_sf_v.revenue").alias("revenue"),
-                           F.col("_sf_v.units_sold").alias("units_sold"))
-    fact = resolve_keys(totals, dims).select(
-        *FACT_KEYS, "revenue", "units_sold", rev_per_unit().alias("rev_per_unit"))
-    return dims, fact
+
+_RATIO = "CASE WHEN g.units_sold <> 0 THEN g.revenue::DOUBLE / g.units_sold END AS rev_per_unit"
+
+
+def withdrawn_load_sql(load: int) -> str:
+    """The fact after taking out a load, with the keys that all loads gave (DuckDB)."""
+    return _keyed_sql(f"""
+SELECT * FROM ({_LANDED_GROUPS}) WHERE load_id <> {load}
+QUALIFY row_number() OVER (PARTITION BY {", ".join(SALE_CODES)} ORDER BY load_id DESC) = 1
+""", f"g.revenue, g.units_sold, {_RATIO}")
+
+
+# What the last load writes into a star that holds all others (DuckDB).
+NEW_LOAD_SQL = _keyed_sql(f"""
+SELECT *, row_number() OVER (PARTITION BY {", ".join(SALE_CODES)} ORDER BY load_id) = 1 AS is_new
+FROM ({_LANDED_GROUPS}) QUALIFY load_id = max(load_id) OVER ()
+""", f"g.revenue, g.units_sold, {_RATIO}, g.is_new")

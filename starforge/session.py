@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 #: Session settings the jobs are tuned for. Adaptive execution re-plans joins at run
@@ -92,3 +95,11 @@ def warehouse_dir(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return f"{shared_dir(spark)}/starforge-warehouse/run-{uuid.uuid4().hex}"
+
+
+def side_by_side(steps: list[Callable]) -> list:
+    """Run steps that don't need each other at the same time, so that Spark has the tasks of
+    all of them to spread; returns their results in order, or fails as the first failing one."""
+    carried = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [result.result() for result in [pool.submit(carried(step)) for step in steps]]

@@ -169,6 +169,11 @@ class TableStore:
         fs, hpath = self._mark(name)
         fs.createNewFile(hpath)
 
+    def marks(self, folder: str) -> list[str]:
+        """Names marked as finished under a folder of marks, in ascending order."""
+        fs, hpath = self._mark(folder)
+        return sorted(x.getPath().getName() for x in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
     def register(self, name: str, qualified_name: str) -> None:
         """Point a catalog table at the current version (creating schema and table)."""
         path = self.current_path(name)

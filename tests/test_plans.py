@@ -44,11 +44,7 @@ def test_members_are_numbered_without_a_single_partition(spark, data_dir):
     from starforge.plans import dimensions
 
     landing = read_landing(spark, f"{data_dir}/sf0.001")
-    empty = spark.createDataFrame([], dimensions.MEMBER_SCHEMA)
-    merged = dimensions.merge_members(empty, dimensions.member_candidates(
-        landing, dimensions.DIMENSIONS), dimensions.DIMENSIONS)
-    plan = _plan(merged)
-    assert "SinglePartition" not in plan
-    assert merged.count() == sum(
-        landing.select(spec.code).where(f"{spec.code} IS NOT NULL").distinct().count()
-        for spec in dimensions.DIMENSIONS)
+    for spec in dimensions.DIMENSIONS:
+        merged = dimensions.merge_dimension(None, dimensions.candidates(landing, spec), spec)
+        assert "SinglePartition" not in _plan(merged)
+        assert merged.count() == landing.select(spec.code).where(f"{spec.code} IS NOT NULL").distinct().count()

@@ -6,6 +6,7 @@ from starforge.plans import star
 from starforge.plans.dimensions import (DIM_DEALER, candidates, merge_dimension,
                                         overwrite_dimension)
 from starforge.sources import schemas
+from starforge.sources.tables import TableStore
 
 T0 = dt.datetime(2024, 1, 1, 8, 0)
 
@@ -74,10 +75,72 @@ def test_interrupted_loads_rerun_to_the_same_star(spark, store):
     assert _fact(store) == EXPECTED_FACT
 
 
-def test_backfill_equals_load_by_load(spark):
-    dims, fact = star.backfill(_landing(spark, GOLDEN))
-    assert {name: {tuple(r) for r in df.collect()} for name, df in dims.items()} == EXPECTED_DIMS
-    assert {tuple(r) for r in fact.collect()} == EXPECTED_FACT
+def test_backlog_in_one_pass_equals_load_by_load(spark, store):
+    star.apply_load(store, _landing(spark, GOLDEN))
+    assert _dims(store) == EXPECTED_DIMS
+    assert _fact(store) == EXPECTED_FACT
+
+
+def test_monthly_load_after_a_first_load_keeps_all_sales(spark, store):
+    landing = _landing(spark, GOLDEN)
+    star.first_load(star.load_batch(landing, 1), store)
+    star.apply_load(store, landing)
+    assert _dims(store) == EXPECTED_DIMS
+    assert _fact(store) == EXPECTED_FACT
+
+
+def test_a_withdrawn_load_leaves_what_the_others_report(spark, store):
+    landing = _landing(spark, GOLDEN)
+    star.incremental_load(landing, store)
+    for _ in range(2):
+        star.withdraw_load(store, 2)
+        assert _fact(store) == {(1, 1, 1, 1, 1000, 2, 500.0), (2, 2, 2, 1, 700, 2, 350.0),
+                                (3, 3, 1, 2, 900, 0, None), (4, 1, 2, 2, 400, 1, 400.0)}
+        assert _dims(store) == EXPECTED_DIMS | {
+            "dim_dealer": {("D1", "North", 1), ("D2", "South", 2), ("D3", None, 3), ("D0", "East", 4)}}
+    star.apply_load(store, star.load_batch(landing, 2))
+    assert _dims(store) == EXPECTED_DIMS
+    assert _fact(store) == EXPECTED_FACT
+    # The older load comes back last, but its names and totals stay behind those of load 2.
+    star.withdraw_load(store, 1)
+    assert _fact(store) == {row for row in EXPECTED_FACT if row[4] in (1200, 300, 500)}
+    star.apply_load(store, star.load_batch(landing, 1))
+    assert _dims(store) == EXPECTED_DIMS
+    assert _fact(store) == EXPECTED_FACT
+
+
+def test_a_load_writes_only_its_own_rows(spark, store):
+    landing = _landing(spark, GOLDEN)
+    star.incremental_load(landing, store)
+    assert {load: store.read(f"{star.FACT_TOTALS}/load-{load}").count() for load in (1, 2)} == {1: 4, 2: 3}
+    written = {tuple(row) for row in star.written_by(store, 2).collect()}
+    assert written == {(1, 1, 1, 1, 1200, 2, 600.0, False), (2, 4, 3, 3, 300, 3, 100.0, True),
+                       (2, 2, 2, 3, 500, 1, 500.0, True)}
+    assert {tuple(r) for r in star.final_fact(store, as_of=1).collect()} == {
+        (1, 1, 1, 1, 1000, 2, 500.0), (2, 2, 2, 1, 700, 2, 350.0), (3, 3, 1, 2, 900, 0, None),
+        (4, 1, 2, 2, 400, 1, 400.0)}
+
+
+def test_overwritten_star_has_a_member_for_every_fact_row(spark, store):
+    rows = [*GOLDEN, (3, "AX-M1", "D2", "South", "B1", "Hill", None, 50, 5, 120),
+            (3, "AX-M1", "D9", "New", "B1", "Hill", None, 50, 5, 121)]
+    fact = {tuple(r) for r in star.overwrite_star(_landing(spark, rows), store).collect()}
+    assert _dims(store) == {"dim_model": {("AX-M1", "AX", 1)}, "dim_branch": {("B1", "Hill", 1)},
+                            "dim_dealer": {("D2", "South", 2), ("D9", "New", 5)}, "dim_date": set()}
+    assert fact == {(50, 5, 10.0, 1, 2, None, 1), (50, 5, 10.0, 1, 5, None, 1)}
+
+
+def test_comparison_of_stars_counts_every_difference(spark, tmp_path):
+    stores = [TableStore(spark, str(tmp_path / name)) for name in "ab"]
+    landing = _landing(spark, GOLDEN)
+    star.incremental_load(landing, stores[0])
+    star.apply_load(stores[1], landing)
+    same = {row["table_name"]: tuple(row)[1:] for row in star.compare_stars(*stores).collect()}
+    assert same == {"dim_model": (4, 4, 0), "dim_branch": (3, 3, 0), "dim_dealer": (4, 4, 0),
+                    "dim_date": (3, 3, 0), "fact_sales": (6, 6, 0)}
+    star.withdraw_load(stores[1], 2)
+    other = {row["table_name"]: tuple(row)[1:] for row in star.compare_stars(*stores).collect()}
+    assert other["fact_sales"] == (6, 4, 4) and other["dim_dealer"] == (4, 4, 2)
 
 
 def test_null_codes_get_no_member_and_match_in_the_fact(spark, store):
