@@ -14,16 +14,17 @@ from starforge.functions.columns import conform_entity as conform_entity_op
 from starforge.functions.columns import (amount_to_units, date_code, parse_sold_on, split_prefix,
                                          unit_ratio)
 from starforge.operators import keys, members, merge, quality
-from starforge.plans import (audits, estimates, history, portal, prior, reports, silver, star,
-                             two_sources)
+from starforge.plans import (audits, cleansing, dated_star, estimates, history, portal, prior, reports,
+                             silver, star, two_sources)
 from starforge.plans import dimensions as dimplans
 from starforge.plans.facts import FACT_COLUMNS, fact_rows, grain_fact
 from starforge.plans.silver import enrich, silver_checks
 from starforge.session import warehouse_dir
 from starforge.streaming import landing as streaming
 from starforge.streaming import portal as portal_streaming
+from starforge.streaming import star as star_streaming
 from starforge.sources import schemas
-from starforge.sources.tables import (TableStore, append_parquet, read_dealer_prior,
+from starforge.sources.tables import (TableStore, append_parquet, describe_columns, read_dealer_prior,
                                       read_landing, read_load_batches, read_portal,
                                       source_table)
 from starforge.sources.tables import scan_path_sql as scan_path_sql_op
@@ -121,6 +122,12 @@ def silver_partitioned_write(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver.partition_summary(spark, path)
 
 
+def silver_cleansed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver with tidy text, each delivery once and corrections in place of originals; what was
+    removed is stored with the reason."""
+    return cleansing.store_cleansed(read_landing(spark, source_dir), _store(spark))
+
+
 def silver_validated(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver rows fit for the star; the rest is stored as a quarantine with reasons."""
     return silver.store_validated(enrich(read_landing(spark, source_dir)),
@@ -450,6 +457,28 @@ def star_overwrite_mode(spark: SparkSession, source_dir: str) -> DataFrame:
     return star.overwrite_star(read_landing(spark, source_dir), _store(spark))
 
 
+def fact_sales_type2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact on dated dimensions: each sale keeps the dealer and branch names valid when it
+    landed."""
+    store = _store(spark)
+    dated_star.apply_dated_loads(store, read_landing(spark, source_dir), read_load_batches(spark, source_dir))
+    return dated_star.dated_fact(store)
+
+
+def star_takeover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take over the dealer dimension that an earlier system left, repair its doubled dealers and
+    load the fact on it."""
+    return prior.take_over(read_landing(spark, source_dir), read_dealer_prior(spark, source_dir), _store(spark))
+
+
+def gold_star_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the star of a first load as five tables of the schema ``gold``; returns what SQL
+    users see of each column."""
+    store = _store(spark)
+    star.first_load(read_landing(spark, source_dir), store)
+    return describe_columns(spark, star.publish_star(store))
+
+
 def incremental_star_load_backfill_equivalence(spark: SparkSession, source_dir: str) -> DataFrame:
     """The star built load by load and in one pass, compared in every column of all five tables."""
     landing = read_landing(spark, source_dir)
@@ -536,6 +565,12 @@ def stream_dealer_daily_revenue_watermarked(spark: SparkSession, source_dir: str
     return streaming.stream_dealer_daily_revenue(spark, _landing_files(source_dir), out, ck)
 
 
+def stream_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole star kept current from the landing stream, read back with its members' names."""
+    _, ck, store = _stream_paths(spark, "star")
+    return star_streaming.stream_star(spark, _landing_files(source_dir), store, ck)
+
+
 def stream_portal_conform(spark: SparkSession, source_dir: str) -> DataFrame:
     """Portal feed conformed continuously; newer record versions replace older ones."""
     _, ck, store = _stream_paths(spark, "portal_conform")

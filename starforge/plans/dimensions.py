@@ -70,14 +70,16 @@ def candidates(rows: DataFrame, spec: DimensionSpec,
 
 
 def merge_dimension(stored: DataFrame | None, cands: DataFrame, spec: DimensionSpec,
-                    mode: str = "merge", order: list[str] | None = None) -> DataFrame:
+                    mode: str = "merge", order: list[str] | None = None,
+                    given: DataFrame | None = None) -> DataFrame:
     """The new table after a batch's candidates meet the stored dimension.
 
     ``merge`` (type 1): every stored row of a candidate's code takes the candidate's attribute
     (so a code stored twice keeps both rows and keys), and stored members missing from the batch
     stay. ``overwrite``: the table holds only the candidates; stored members among them keep their
     keys. In both modes new members get keys after the largest stored key, in ``order`` (columns of
-    the candidates, by default the code).
+    the candidates, by default the code). ``given`` holds all keys ever given, if the stored table
+    lacks some.
     """
     if stored is None:
         stored = cands.sparkSession.createDataFrame([], spec.schema)
@@ -91,7 +93,7 @@ def merge_dimension(stored: DataFrame | None, cands: DataFrame, spec: DimensionS
     else:
         kept = stored
     new = assign_keys(cands.join(stored.select(spec.code), spec.code, "left_anti"),
-                      order or spec.code, spec.key, stored, label=spec.table)
+                      order or spec.code, spec.key, stored if given is None else given, label=spec.table)
     return kept.select(*spec.columns).unionByName(new.select(*spec.columns))
 
 

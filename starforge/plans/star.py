@@ -108,13 +108,13 @@ def applied_loads(store: TableStore, star: str = "star") -> dict[int, str]:
     return found
 
 
-def _mark(store: TableStore, star: str, status: str, loads: list[int], part: str = "") -> None:
+def mark_loads(store: TableStore, star: str, status: str, loads: list[int], part: str = "") -> None:
     number = len(store.marks(star))
     for k, load in enumerate(loads):
         store.mark_applied(f"{star}/{number + k:08d}_{status}_{load}_{part}")
 
 
-def _stored_parts(store: TableStore, name: str, loads: dict[int, str], schema: T.StructType) -> DataFrame:
+def stored_parts(store: TableStore, name: str, loads: dict[int, str], schema: T.StructType) -> DataFrame:
     """The rows that the given loads stored under a name."""
     single = [part for load, part in loads.items() if part == f"load-{load}"]
     paths = [store.current_path(f"{name}/{part}") for part in single]
@@ -140,11 +140,11 @@ def _latest_names(names: DataFrame, spec: DimensionSpec) -> DataFrame:
         F.min("load_id").alias("_sf_first"), F.max_by(spec.attribute, "load_id").alias(spec.attribute))
 
 
-def _part_name(loads: list[int]) -> str:
+def part_name(loads: list[int]) -> str:
     return f"load-{loads[0]}" if len(loads) == 1 else f"loads-{loads[0]}-to-{loads[-1]}"
 
 
-def _store_names(store: TableStore, rows: DataFrame, spec: DimensionSpec, part: str) -> DataFrame:
+def store_names(store: TableStore, rows: DataFrame, spec: DimensionSpec, part: str) -> DataFrame:
     """Store and return one name per code and load: the one that landed last."""
     named = (rows.where(F.col(spec.code).isNotNull()).groupBy("load_id", spec.code, spec.attribute)
              .agg(F.max("ingested_at").alias("at")))  # one row per name: only these few get sorted
@@ -153,6 +153,14 @@ def _store_names(store: TableStore, rows: DataFrame, spec: DimensionSpec, part:
     return store.read(f"{spec.table}_names/{part}")
 
 
+def store_codes(store: TableStore, rows: DataFrame, spec: DimensionSpec) -> None:
+    """Merge the codes of a dimension without names; those new in an earlier load get smaller keys."""
+    found = rows.where(F.col(spec.code).isNotNull()).groupBy(spec.code).agg(F.min("load_id").alias("_sf_first"))
+    if spec.rule == "category":
+        found = found.withColumn(spec.attribute, model_category(spec.code))
+    store.write(merge_dimension(store.read(spec.table), found, spec, order=["_sf_first", spec.code]), spec.table)
+
+
 def _store_totals(store: TableStore, rows: DataFrame, part: str) -> None:
     """Store the totals per load and group, with the keys of the stored dimensions."""
     totals = rows.groupBy("load_id", *SALE_CODES).agg(*[F.sum(m).alias(m) for m in MEASURES])
@@ -163,31 +171,28 @@ def _store_totals(store: TableStore, rows: DataFrame, part: str) -> None:
 def _apply(store: TableStore, rows: DataFrame, loads: list[int], specs: tuple[DimensionSpec, ...],
            with_fact: bool = True, stop_before_fact: bool = False) -> None:
     """Store what the given loads bring: dimensions first, then the fact, then the marks."""
-    star, part = _star_name(specs, with_fact), _part_name(loads)
+    star, part = _star_name(specs, with_fact), part_name(loads)
     later = {load: where for load, where in applied_loads(store, star).items() if load > loads[0]}
 
     def members(spec: DimensionSpec) -> None:
         if spec.rule == "latest":
-            own = _store_names(store, rows, spec, part)
+            own = store_names(store, rows, spec, part)
             found = _latest_names(own, spec)
             if later:  # a load that comes late gives no name where a later one did
-                newer = _stored_parts(store, f"{spec.table}_names", later, _names_schema(spec))
+                newer = stored_parts(store, f"{spec.table}_names", later, _names_schema(spec))
                 both = own.unionByName(newer.join(own.select(spec.code).distinct(), spec.code, "left_semi"))
                 found = _latest_names(both, spec)
+            store.write(merge_dimension(store.read(spec.table), found, spec, order=["_sf_first", spec.code]),
+                        spec.table)
         else:
-            found = rows.where(F.col(spec.code).isNotNull()).groupBy(spec.code).agg(
-                F.min("load_id").alias("_sf_first"))
-            if spec.rule == "category":
-                found = found.withColumn(spec.attribute, model_category(spec.code))
-        store.write(merge_dimension(store.read(spec.table), found, spec, order=["_sf_first", spec.code]),
-                    spec.table)
+            store_codes(store, rows, spec)
 
     side_by_side([partial(members, spec) for spec in specs])
     if stop_before_fact:
         return
     if with_fact:
         _store_totals(store, rows, part)
-    _mark(store, star, "applied", loads, part)
+    mark_loads(store, star, "applied", loads, part)
 
 
 def apply_load(store: TableStore, batch: DataFrame) -> None:
@@ -236,16 +241,16 @@ def withdraw_load(store: TableStore, load: int) -> None:
     remaining = {other: part for other, part in loads.items() if other != load}
 
     def rename(spec: DimensionSpec) -> None:
-        names = _stored_parts(store, f"{spec.table}_names", remaining, _names_schema(spec))
+        names = stored_parts(store, f"{spec.table}_names", remaining, _names_schema(spec))
         store.write(merge_dimension(store.read(spec.table), _latest_names(names, spec), spec), spec.table)
 
     side_by_side([partial(rename, spec) for spec in DIMENSIONS if spec.rule == "latest"])
-    _mark(store, "star", "withdrawn", [load])
+    mark_loads(store, "star", "withdrawn", [load])
 
 
 def load_totals(store: TableStore) -> DataFrame:
     """Totals per load and group of four keys, as every load in the star reported them."""
-    return _stored_parts(store, FACT_TOTALS, applied_loads(store), LOAD_TOTALS_SCHEMA)
+    return stored_parts(store, FACT_TOTALS, applied_loads(store), LOAD_TOTALS_SCHEMA)
 
 
 def final_fact(store: TableStore, as_of: int | None = None) -> DataFrame:
@@ -285,11 +290,11 @@ def first_load(landing: DataFrame, store: TableStore) -> DataFrame:
     loads = load_ids(silver)
     steps = [partial(store.write, fact_rows(silver, dims).select(*FACT_COLUMNS), FACT)]
     if loads:
-        steps += [partial(_store_totals, store, silver, _part_name(loads)),
-                  *[partial(_store_names, store, silver, spec, _part_name(loads))
+        steps += [partial(_store_totals, store, silver, part_name(loads)),
+                  *[partial(store_names, store, silver, spec, part_name(loads))
                     for spec in DIMENSIONS if spec.rule == "latest"]]
     side_by_side(steps)
-    _mark(store, "star", "applied", loads, _part_name(loads) if loads else "")
+    mark_loads(store, "star", "applied", loads, part_name(loads) if loads else "")
     return stored_row_counts(store, [SILVER] + [s.table for s in DIMENSIONS] + [FACT])
 
 
@@ -331,6 +336,11 @@ FACT_SCHEMA = T.StructType([T.StructField(c, T.DoubleType() if c == "rev_per_uni
                             for c in FACT_COLUMNS])
 
 
+def publish_star(store: TableStore, schema: str = "gold") -> dict[str, str]:
+    """Offer the five stored tables to SQL users as tables of a catalog schema."""
+    return store.publish([*[spec.table for spec in DIMENSIONS], FACT], schema)
+
+
 # --- Proof of equality ----------------------------------------------------------------
 
 def compare_stars(loadwise: TableStore, one_pass: TableStore) -> DataFrame:
@@ -471,3 +481,42 @@ NEW_LOAD_SQL = _keyed_sql(f"""
 SELECT *, row_number() OVER (PARTITION BY {", ".join(SALE_CODES)} ORDER BY load_id) = 1 AS is_new
 FROM ({_LANDED_GROUPS}) QUALIFY load_id = max(load_id) OVER ()
 """, f"g.revenue, g.units_sold, {_RATIO}, g.is_new")
+
+
+# The columns of the published tables of a first load (DuckDB).
+PUBLISHED_COLUMNS_SQL = """
+WITH codes AS (SELECT 'dim_model' AS t, count(DISTINCT model_id) AS n, 0 AS unnamed FROM sales_landing
+  UNION ALL SELECT 'dim_date', count(DISTINCT date_id), 0 FROM sales_landing
+  UNION ALL SELECT 'dim_branch', count(*), count(*) - count(branch_name) FROM (
+    SELECT branch_name FROM sales_landing WHERE branch_id IS NOT NULL QUALIFY row_number() OVER (
+      PARTITION BY branch_id ORDER BY ingested_at DESC, branch_name DESC NULLS LAST) = 1)
+  UNION ALL SELECT 'dim_dealer', count(*), count(*) - count(dealer_name) FROM (
+    SELECT dealer_name FROM sales_landing WHERE dealer_id IS NOT NULL QUALIFY row_number() OVER (
+      PARTITION BY dealer_id ORDER BY ingested_at DESC, dealer_name DESC NULLS LAST) = 1)),
+columns AS (SELECT * FROM (VALUES
+  ('dim_model', 1, 'model_id', 'string', false), ('dim_model', 2, 'model_category', 'string', false),
+  ('dim_model', 3, 'model_key', 'bigint', false), ('dim_branch', 1, 'branch_id', 'string', false),
+  ('dim_branch', 2, 'branch_name', 'string', true), ('dim_branch', 3, 'branch_key', 'bigint', false),
+  ('dim_dealer', 1, 'dealer_id', 'string', false), ('dim_dealer', 2, 'dealer_name', 'string', true),
+  ('dim_dealer', 3, 'dealer_key', 'bigint', false), ('dim_date', 1, 'date_id', 'string', false),
+  ('dim_date', 2, 'date_key', 'bigint', false)) v(table_name, position, column_name, data_type, is_name))
+SELECT table_name, position, column_name, data_type, n AS row_count,
+       CASE WHEN is_name THEN unnamed ELSE 0 END AS null_count
+FROM columns JOIN codes ON t = table_name
+UNION ALL
+SELECT 'fact_sales', position, column_name, data_type, n, nulls[position] FROM (
+  SELECT count(*) AS n, [count(*) - count(revenue), count(*) - count(units_sold),
+         count(*) - count(CASE WHEN units_sold <> 0 THEN revenue END), count(*) - count(branch_id),
+         count(*) - count(dealer_id), count(*) - count(date_id), count(*) - count(model_id)] AS nulls
+  FROM sales_landing) CROSS JOIN (VALUES
+  (1, 'revenue', 'bigint'), (2, 'units_sold', 'bigint'), (3, 'rev_per_unit', 'double'), (4, 'branch_key', 'bigint'),
+  (5, 'dealer_key', 'bigint'), (6, 'date_key', 'bigint'), (7, 'model_key', 'bigint')) v(position, column_name, data_type)
+"""
+
+# What comparing two equal stars over the landing gives (DuckDB).
+STARS_AGREE_SQL = f"""
+SELECT 'fact_sales' AS table_name, count(*) AS loadwise_rows, count(*) AS one_pass_rows, 0 AS differing_rows
+FROM (SELECT DISTINCT {", ".join(SALE_CODES)} FROM sales_landing)
+{"".join(f"UNION ALL SELECT '{spec.table}', count(DISTINCT {spec.code}), count(DISTINCT {spec.code}), 0 FROM sales_landing "
+         for spec in DIMENSIONS)}
+"""

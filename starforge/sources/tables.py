@@ -181,13 +181,59 @@ class TableStore:
             raise ValueError(f"table {name} has no committed version")
         if "." in qualified_name:
             schema = qualified_name.rsplit(".", 1)[0]
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{self.location(f'{schema}.db')}'")
+        self._point(qualified_name, path)
+
+    def _point(self, qualified_name: str, path: str) -> None:
         if self.spark.catalog.tableExists(qualified_name):
             self.spark.sql(f"ALTER TABLE {qualified_name} SET LOCATION '{path}'")
             self.spark.catalog.refreshTable(qualified_name)
         else:
-            self.spark.sql(
-                f"CREATE TABLE {qualified_name} USING parquet LOCATION '{path}'")
+            self.spark.sql(f"CREATE TABLE {qualified_name} USING parquet LOCATION '{path}'")
+
+    def publish(self, names: list[str], schema: str) -> dict[str, str]:
+        """Point several catalog tables of a schema at their current versions, all or none.
+
+        All versions are complete before the first table moves. If one can't be moved, those moved
+        before it go back to what they showed. Returns each table's qualified name.
+        """
+        if missing := [name for name in names if not self.exists(name)]:
+            raise ValueError(f"tables without a committed version: {', '.join(missing)}")
+        tables = {name: f"{schema}.{name}" for name in names}
+        before = {table: self._shown_by(table) for table in tables.values()}
+        try:
+            for name, table in tables.items():
+                self.register(name, table)
+        except Exception:
+            for table, path in before.items():
+                if path and self._shown_by(table) != path:
+                    self._point(table, path)
+            raise
+        return tables
+
+    def _shown_by(self, qualified_name: str) -> str | None:
+        """The folder that a catalog table shows, None when there is no such table."""
+        if not self.spark.catalog.tableExists(qualified_name):
+            return None
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {qualified_name}").where("col_name = 'Location'").collect()
+        return rows[0]["data_type"]
+
+
+def describe_columns(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
+    """What SQL users see: one row per column of each named table, with its place, type and number
+    of NULLs. Each table is read once."""
+    result = None
+    for name, qualified_name in tables.items():
+        table = spark.table(qualified_name)
+        counts = table.agg(F.count(F.lit(1)).alias("row_count"),
+                           F.array(*[F.count_if(F.col(c).isNull()) for c in table.columns]).alias("nulls"))
+        columns = F.array(*[F.struct(F.lit(c).alias("name"), F.lit(kind).alias("type")) for c, kind in table.dtypes])
+        rows = counts.select("row_count", "nulls", F.posexplode(columns).alias("place", "column")).select(
+            F.lit(name).alias("table_name"), (F.col("place") + 1).alias("position"),
+            F.col("column.name").alias("column_name"), F.col("column.type").alias("data_type"), "row_count",
+            F.col("nulls")[F.col("place")].alias("null_count"))
+        result = rows if result is None else result.unionByName(rows)
+    return result
 
 
 def sink_table(df: DataFrame, store: TableStore, name: str,

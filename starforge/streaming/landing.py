@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starforge.operators.keys import number_rows
+from starforge.operators.keys import assign_keys
 from starforge.operators.merge import upsert_composite
+from starforge.plans.dimensions import DIM_DEALER, DimensionSpec
 from starforge.plans.silver import enrich
 from starforge.sources import schemas
 from starforge.sources.tables import TableStore
@@ -84,38 +85,33 @@ def stream_dedup_landing(spark: SparkSession, source: str, out: str, checkpoint:
     return spark.read.schema(schemas.SALES_LANDING).parquet(out)
 
 
-DEALER_STATE = T.StructType([
-    T.StructField("dealer_id", T.StringType()),
-    T.StructField("dealer_name", T.StringType()),
-    T.StructField("dealer_key", T.LongType()),
-    T.StructField("name_landed_at", T.TimestampNTZType()),
-])
+def named_schema(spec: DimensionSpec) -> T.StructType:
+    """A dimension as a stream keeps it: with the landing time of each name."""
+    return T.StructType([*spec.schema.fields, T.StructField("name_landed_at", T.TimestampNTZType())])
 
 
-def _merge_dealers(store: TableStore, table: str, batch: DataFrame) -> None:
-    """Upsert one micro-batch into the stored dealer dimension (type 1).
+def merge_named(store: TableStore, table: str, batch: DataFrame, spec: DimensionSpec) -> None:
+    """Upsert one micro-batch into a stored dimension (type 1).
 
     The stored name changes only when the batch holds a more recently landed row
     (ties to the greater name), so a late file never overrides a newer name. New
-    dealers get keys after the largest stored key. Replaying a batch changes nothing.
+    members get keys after the largest stored key. Replaying a batch changes nothing.
     """
-    stored = store.read_or_empty(table, DEALER_STATE)
-    cands = (batch.where(F.col("dealer_id").isNotNull()).groupBy("dealer_id")
-             .agg(F.max(F.struct(F.col("ingested_at").alias("at"),
-                                 F.col("dealer_name").alias("name"))).alias("_c")))
-    joined = stored.join(cands, "dealer_id", "full")
-    old = F.struct(F.col("name_landed_at").alias("at"), F.col("dealer_name").alias("name"))
+    stored = store.read_or_empty(table, named_schema(spec))
+    names = (batch.where(F.col(spec.code).isNotNull()).groupBy(spec.code, spec.attribute)
+             .agg(F.max("ingested_at").alias("at")))
+    cands = names.groupBy(spec.code).agg(F.max(F.struct("at", F.col(spec.attribute).alias("name"))).alias("_c"))
+    joined = stored.join(cands, spec.code, "full")
+    old = F.struct(F.col("name_landed_at").alias("at"), F.col(spec.attribute).alias("name"))
     best = (F.when(F.col("_c").isNull(), old)
-            .when(F.col("dealer_key").isNull(), F.col("_c"))
+            .when(F.col(spec.key).isNull(), F.col("_c"))
             .when(F.col("_c") > old, F.col("_c")).otherwise(old))
-    merged = joined.select("dealer_id", "dealer_key", best.alias("_b"))
-    known = merged.where(F.col("dealer_key").isNotNull())
-    new = merged.where(F.col("dealer_key").isNull()).drop("dealer_key")
-    start = int(stored.agg(F.coalesce(F.max("dealer_key"), F.lit(0)) + 1).collect()[0][0])
-    numbered = number_rows(new, ["dealer_id"], "dealer_key", start, label="stream-dealers")
+    merged = joined.select(spec.code, spec.key, best.alias("_b"))
+    known = merged.where(F.col(spec.key).isNotNull())
+    new = merged.where(F.col(spec.key).isNull()).drop(spec.key)
+    numbered = assign_keys(new, spec.code, spec.key, stored, label=f"stream-{spec.table}")
     result = known.unionByName(numbered).select(
-        "dealer_id", F.col("_b.name").alias("dealer_name"), "dealer_key",
-        F.col("_b.at").alias("name_landed_at"))
+        spec.code, F.col("_b.name").alias(spec.attribute), spec.key, F.col("_b.at").alias("name_landed_at"))
     store.write(result, table)
 
 
@@ -124,10 +120,9 @@ def stream_dealer_latest(spark: SparkSession, source: str, store: TableStore,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep a dealer dimension current from the landing stream; latest landed name wins."""
     rows = landing_stream(spark, source, max_files_per_trigger)
-    _run(rows.writeStream.foreachBatch(lambda df, _id: _merge_dealers(store, table, df)),
+    _run(rows.writeStream.foreachBatch(lambda df, _id: merge_named(store, table, df, DIM_DEALER)),
          checkpoint)
-    return store.read_or_empty(table, DEALER_STATE).select("dealer_id", "dealer_name",
-                                                           "dealer_key")
+    return store.read_or_empty(table, named_schema(DIM_DEALER)).select(*DIM_DEALER.columns)
 
 
 def _upsert_totals(store: TableStore, table: str, keys: list[str], schema: T.StructType,

@@ -6,9 +6,10 @@ import os
 import pytest
 
 from starforge import jobs
-from starforge.plans import (audits, dimensions, facts, history, portal, prior, reports,
-                             silver, star)
+from starforge.plans import (audits, cleansing, dated_star, dimensions, facts, history, portal, prior,
+                             reports, silver, star)
 from starforge.streaming import landing as streaming
+from starforge.streaming import star as star_streaming
 
 from sqlcheck import assert_matches_sql
 
@@ -73,6 +74,13 @@ CASES = {
                                  streaming.STREAM_FACT_GRAIN_TOTALS_SQL),
     "stream_rows_per_load": (jobs.stream_rows_per_load, streaming.STREAM_ROWS_PER_LOAD_SQL),
     "stream_portal_conform": (jobs.stream_portal_conform, portal.CONFORM_PORTAL_SALES_SQL),
+    "silver_cleansed": (jobs.silver_cleansed, cleansing.CLEANSED_SQL),
+    "fact_sales_type2": (jobs.fact_sales_type2, dated_star.DATED_FACT_SQL),
+    "star_takeover": (jobs.star_takeover, prior.TAKEN_OVER_FACT_SQL),
+    "gold_star_tables": (jobs.gold_star_tables, star.PUBLISHED_COLUMNS_SQL),
+    "withdraw_load": (jobs.withdraw_load, star.withdrawn_load_sql(18)),
+    "apply_new_load": (jobs.apply_new_load, star.NEW_LOAD_SQL),
+    "stream_star_load": (jobs.stream_star_load, star_streaming.STAR_SALES_SQL),
     "star_backfill": (jobs.star_backfill, star.INCREMENTAL_STAR_LOAD_SQL),
     "dealer_history_backfill": (jobs.dealer_history_backfill, history.DEALER_SCD2_HISTORY_SQL),
 }
