@@ -14,8 +14,8 @@ from starforge.functions.columns import conform_entity as conform_entity_op
 from starforge.functions.columns import (amount_to_units, date_code, parse_sold_on, split_prefix,
                                          unit_ratio)
 from starforge.operators import keys, members, merge, quality
-from starforge.plans import (audits, cleansing, dated_star, estimates, history, portal, prior, reports,
-                             silver, star, two_sources)
+from starforge.plans import (audits, changes, cleansing, dated_star, estimates, history, masters, portal,
+                             prior, reports, silver, star, two_sources)
 from starforge.plans import dimensions as dimplans
 from starforge.plans.facts import FACT_COLUMNS, fact_rows, grain_fact
 from starforge.plans.silver import enrich, silver_checks
@@ -23,7 +23,7 @@ from starforge.session import warehouse_dir
 from starforge.streaming import landing as streaming
 from starforge.streaming import portal as portal_streaming
 from starforge.streaming import star as star_streaming
-from starforge.sources import schemas
+from starforge.sources import bronze, schemas
 from starforge.sources.tables import (TableStore, append_parquet, describe_columns, read_dealer_prior,
                                       read_landing, read_load_batches, read_portal,
                                       source_table)
@@ -257,6 +257,11 @@ def resent_sales_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.resent_sales_corrections(read_landing(spark, source_dir))
 
 
+def late_rows_by_dealer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late-arriving rows and their revenue per dealer and load."""
+    return audits.late_rows_by_dealer(read_landing(spark, source_dir), read_load_batches(spark, source_dir))
+
+
 def month_revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per sale month: revenue landed on time (in its load's period) and late, the late
     rows, and the last load that touched the month."""
@@ -366,6 +371,26 @@ def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- Incremental loads ------------------------------------------------------------
 
+def bronze_land_once(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the files of both systems in bronze, each delivered twice; rows per file delivered and
+    landed."""
+    store = _store(spark)
+    for _ in range(2):
+        bronze.land_files(store, read_landing(spark, source_dir), "dms", F.col("source_file"))
+        bronze.land_files(store, read_portal(spark, source_dir), "portal", F.date_format("received_at", "yyyy-MM-dd"))
+    return bronze.account_for_files(store)
+
+
+def conformed_entities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One master list of dealers, branches and models from both source systems."""
+    return masters.conformed_entities(read_landing(spark, source_dir), read_portal(spark, source_dir))
+
+
+def silver_record_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dated history of conformed portal records, so that every correction stays traceable."""
+    return masters.record_history(_store(spark), read_portal(spark, source_dir))
+
+
 def _incremental_dimension(spark: SparkSession, source_dir: str,
                            spec: dimplans.DimensionSpec) -> DataFrame:
     store = _store(spark)
@@ -457,6 +482,21 @@ def star_overwrite_mode(spark: SparkSession, source_dir: str) -> DataFrame:
     return star.overwrite_star(read_landing(spark, source_dir), _store(spark))
 
 
+def fact_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each load inserted into or altered in the stored fact, with the measures before."""
+    store = _store(spark)
+    star.apply_load(store, read_landing(spark, source_dir))
+    changes.store_changes(store)
+    return changes.changes_after(store)
+
+
+def monthly_report_as_of_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue as the star reported it after each load, beside what had landed by then."""
+    store = _store(spark)
+    star.apply_load(store, read_landing(spark, source_dir))
+    return changes.reports_after_each_load(store)
+
+
 def fact_sales_type2(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact on dated dimensions: each sale keeps the dealer and branch names valid when it
     landed."""
@@ -471,6 +511,18 @@ def star_takeover(spark: SparkSession, source_dir: str) -> DataFrame:
     return prior.take_over(read_landing(spark, source_dir), read_dealer_prior(spark, source_dir), _store(spark))
 
 
+def revenue_by_dealer_bucketed(spark: SparkSession, source_dir: str, buckets: int = 64) -> DataFrame:
+    """Revenue by dealer from a stored fact and dealer dimension that are both bucketed by dealer key,
+    for dimensions too large to broadcast: reports join them without shuffling the fact."""
+    store = _store(spark)
+    landing = read_landing(spark, source_dir)
+    dims = star.store_dimensions(store, landing)
+    spec = dimplans.DIM_DEALER
+    fact = store.write_bucketed(fact_rows(landing, dims), "fact_sales_by_dealer", spec.key, buckets)
+    dealers = store.write_bucketed(dims[spec.table], "dim_dealer_by_key", spec.key, buckets)
+    return reports.gold_summary(fact, {spec.table: dealers}, [spec.code, spec.attribute])
+
+
 def gold_star_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the star of a first load as five tables of the schema ``gold``; returns what SQL
     users see of each column."""
@@ -502,6 +554,16 @@ def dealer_scd2_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read_or_empty("dealer_history", history.HISTORY_SCHEMA)
 
 
+def dim_branch_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dated history of branch names (type 2), stored after each load."""
+    store, spec = _store(spark), dimplans.DIM_BRANCH
+    landing = read_landing(spark, source_dir)
+    calendar = {r["load_id"]: r["landed_at"] for r in read_load_batches(spark, source_dir).collect()}
+    for load in star.load_ids(landing):
+        history.apply_history_load(store, star.load_batch(landing, load), calendar[load], "branch_history", spec)
+    return store.read_or_empty("branch_history", history.history_schema(spec))
+
+
 def dealer_name_as_of(spark: SparkSession, source_dir: str,
                       as_of: str = "2022-07-01 00:00:00") -> DataFrame:
     """Each dealer's name as it stood at ``as_of``, from the type 2 history."""

@@ -257,3 +257,23 @@ DEALER_NAME_MISSING_SQL = f"SELECT * FROM ({SILVER_SQL}) WHERE dealer_name IS NU
 
 BRANCH_NAMED_AS_DEALER_SQL = f"SELECT * FROM ({SILVER_SQL}) WHERE branch_name = dealer_name"
 
+
+
+def late_rows_by_dealer(landing: DataFrame, batches: DataFrame) -> DataFrame:
+    """Rows per dealer and load whose sale day lies before the load's period, with their revenue
+    and the months that they restate. Combined per day first, so a busy dealer stays small."""
+    periods = F.broadcast(batches.select("load_id", "period_start"))  # one row per month
+    late = landing.withColumn("day", sale_day()).join(periods, "load_id").where("day < period_start")
+    per_day = late.groupBy("dealer_id", "load_id", "day").agg(
+        F.count(F.lit(1)).alias("late_rows"), F.sum("revenue").alias("late_revenue"))
+    return per_day.groupBy("dealer_id", "load_id").agg(
+        F.sum("late_rows").alias("late_rows"), F.sum("late_revenue").alias("late_revenue"),
+        F.countDistinct(F.trunc("day", "month")).alias("restated_months"))
+
+
+LATE_ROWS_BY_DEALER_SQL = f"""
+SELECT dealer_id, load_id, count(*) AS late_rows, sum(revenue)::BIGINT AS late_revenue,
+       count(DISTINCT date_trunc('month', day)) AS restated_months
+FROM (SELECT *, {SALE_DAY_SQL} AS day FROM sales_landing) JOIN load_batches USING (load_id)
+WHERE day < period_start GROUP BY 1, 2
+"""

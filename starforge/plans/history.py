@@ -15,15 +15,21 @@ from pyspark.sql import types as T
 
 from starforge.operators.members import latest_members
 from starforge.operators.merge import apply_scd2, history_from_snapshots
+from starforge.plans.dimensions import DIM_DEALER, DimensionSpec
 from starforge.sources.tables import TableStore
 
-HISTORY_SCHEMA = T.StructType([
-    T.StructField("dealer_id", T.StringType()),
-    T.StructField("dealer_name", T.StringType()),
-    T.StructField("valid_from", T.TimestampNTZType()),
-    T.StructField("valid_to", T.TimestampNTZType()),
-    T.StructField("is_current", T.BooleanType()),
-])
+def history_schema(spec: DimensionSpec) -> T.StructType:
+    """Versions of one dimension's names."""
+    return T.StructType([
+        T.StructField(spec.code, T.StringType()),
+        T.StructField(spec.attribute, T.StringType()),
+        T.StructField("valid_from", T.TimestampNTZType()),
+        T.StructField("valid_to", T.TimestampNTZType()),
+        T.StructField("is_current", T.BooleanType()),
+    ])
+
+
+HISTORY_SCHEMA = history_schema(DIM_DEALER)
 HISTORY_COLUMNS = HISTORY_SCHEMA.fieldNames()
 
 
@@ -44,8 +50,8 @@ def history_in_one_pass(landing: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def apply_history_load(store: TableStore, batch: DataFrame, effective_at,
-                       table: str = "dealer_history") -> None:
-    """Merge one load's dealer names into the stored history and store it.
+                       table: str = "dealer_history", spec: DimensionSpec = DIM_DEALER) -> None:
+    """Merge one load's names of dealers, or of another dimension, into the stored history.
 
     A load is known by its effective time. Merging one again changes nothing; a new load
     dated before the open versions is rejected.
@@ -53,10 +59,10 @@ def apply_history_load(store: TableStore, batch: DataFrame, effective_at,
     step = f"{table}-{effective_at:%Y%m%dT%H%M%S%f}"
     if store.is_applied(step):
         return
-    history = store.read_or_empty(table, HISTORY_SCHEMA)
-    snapshot = latest_members(batch, "dealer_id", "dealer_name", "ingested_at")
-    store.write(apply_scd2(history, snapshot, "dealer_id", "dealer_name", effective_at)
-                .select(*HISTORY_COLUMNS), table)
+    history = store.read_or_empty(table, history_schema(spec))
+    snapshot = latest_members(batch, spec.code, spec.attribute, "ingested_at")
+    store.write(apply_scd2(history, snapshot, spec.code, spec.attribute, effective_at)
+                .select(*history_schema(spec).fieldNames()), table)
     store.mark_applied(step)
 
 
@@ -158,3 +164,5 @@ SELECT load_id, new_dealers, renamed_dealers, unchanged_dealers,
          - renamed_dealers - unchanged_dealers AS absent_dealers
 FROM l
 """
+
+BRANCH_HISTORY_SQL = DEALER_SCD2_HISTORY_SQL.replace("dealer_", "branch_")

@@ -11,6 +11,7 @@ the stored table and replace it in the same plan.
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -127,6 +128,11 @@ class TableStore:
             return None
         return f"{self.location(name)}/v{committed[-1]:06d}"
 
+    def has_files(self, name: str) -> bool:
+        """Whether anything lies in a table's folder, for tables that are appended to."""
+        fs, hpath, _ = _hadoop_fs(self.spark, self.location(name))
+        return bool(fs.exists(hpath)) and len(fs.listStatus(hpath)) > 0
+
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
@@ -191,6 +197,17 @@ class TableStore:
         else:
             self.spark.sql(f"CREATE TABLE {qualified_name} USING parquet LOCATION '{path}'")
 
+    def write_bucketed(self, df: DataFrame, qualified_name: str, key: str, buckets: int) -> DataFrame:
+        """Store ``df`` as a catalog table whose files are dealt out by ``key`` and sorted by it.
+
+        Tables with equal buckets join on the key without a shuffle, however often they are read.
+        The table takes the place of an older one of its name; the older files stay.
+        """
+        path = f"{self.location('bucketed')}/{qualified_name}/{uuid.uuid4().hex}"
+        (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).mode("overwrite")
+         .option("path", path).saveAsTable(qualified_name))
+        return self.spark.table(qualified_name)
+
     def publish(self, names: list[str], schema: str) -> dict[str, str]:
         """Point several catalog tables of a schema at their current versions, all or none.
 

@@ -6,8 +6,9 @@ import os
 import pytest
 
 from starforge import jobs
-from starforge.plans import (audits, cleansing, dated_star, dimensions, facts, history, portal, prior,
-                             reports, silver, star)
+from starforge.plans import (audits, changes, cleansing, dated_star, dimensions, facts, history, masters,
+                             portal, prior, reports, silver, star)
+from starforge.sources import bronze
 from starforge.streaming import landing as streaming
 from starforge.streaming import star as star_streaming
 
@@ -81,6 +82,13 @@ CASES = {
     "withdraw_load": (jobs.withdraw_load, star.withdrawn_load_sql(18)),
     "apply_new_load": (jobs.apply_new_load, star.NEW_LOAD_SQL),
     "stream_star_load": (jobs.stream_star_load, star_streaming.STAR_SALES_SQL),
+    "bronze_land_once": (jobs.bronze_land_once, bronze.FILES_SQL),
+    "conformed_entities": (jobs.conformed_entities, masters.CONFORMED_ENTITIES_SQL),
+    "silver_record_history": (jobs.silver_record_history, masters.RECORD_HISTORY_SQL),
+    "fact_change_feed": (jobs.fact_change_feed, changes.CHANGES_SQL),
+    "monthly_report_as_of_load": (jobs.monthly_report_as_of_load, changes.REPORTS_AFTER_EACH_LOAD_SQL),
+    "late_rows_by_dealer": (jobs.late_rows_by_dealer, audits.LATE_ROWS_BY_DEALER_SQL),
+    "revenue_by_dealer_bucketed": (jobs.revenue_by_dealer_bucketed, reports.REVENUE_BY_DEALER_SQL),
     "star_backfill": (jobs.star_backfill, star.INCREMENTAL_STAR_LOAD_SQL),
     "dealer_history_backfill": (jobs.dealer_history_backfill, history.DEALER_SCD2_HISTORY_SQL),
 }
