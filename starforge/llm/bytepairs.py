@@ -25,8 +25,10 @@ from starforge.llm.words import WordTable
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: Words per query, and bytes from which a word counts as long.
-QUERY_WORDS = 20_000
+QUERY_WORDS = 10_000
 LONG_WORD = 64
+#: Words that a worker remembers.
+KNOWN_WORDS = 500_000
 
 #: One merge per word and step. ``tokens`` has the bytes' ids at the start. Rank, place and
 #: the place of the pair's second token are packed in one number, whose minimum is the
@@ -98,7 +100,7 @@ class BytePairs:
              for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks],
             np.int32).reshape(-1, 3).T
         stirring = np.concatenate((first[rank < first], second[rank < second]))
-        self.base = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.base = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         self._store("merges", first=first, second=second, rank=rank, calm=~np.isin(rank, stirring))
         self._store("vocabulary", token=np.array(list(ranks.values()), np.int32),
                     bytes=[token.hex() for token in ranks])
@@ -146,7 +148,7 @@ class BytePairs:
 
 @lru_cache(maxsize=1)
 def _table(rank_file: bytes) -> WordTable:
-    return WordTable(BytePairs(rank_file).encode)
+    return WordTable(BytePairs(rank_file).encode, KNOWN_WORDS)
 
 
 def encode_and_decode(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 #: at least so many of them: on a site with few pages a share says nothing.
 MAX_SHARE = 0.1
 MIN_PAGES = 5
+#: On a smaller site it must stand on every page, of at least so many different ones.
+MIN_DIFFERENT = 3
 
 
 def _key(line: Column) -> Column:
@@ -21,37 +23,50 @@ def _key(line: Column) -> Column:
     return F.when(seen == "", F.lit(0)).otherwise(F.xxhash64(seen))
 
 
+def line_keys(text: Column) -> Column:
+    """Hash of each line of a text, for comparing lines: zero for blank ones."""
+    return F.transform(F.split(text, "\n"), _key)
+
+
 def boilerplate_lines(pages: DataFrame, site: Column, text: Column, max_share: float = MAX_SHARE,
-                      min_pages: int = MIN_PAGES, spare_copies: bool = False) -> DataFrame:
+                      min_pages: int = MIN_PAGES, spare_copies: bool = False,
+                      line_hashes: Column | None = None) -> DataFrame:
     """Per site, the hashes of its boilerplate lines: ``(site, boilerplate array<long>)``.
 
     A page counts once for each line it holds. As shares over a site add up to its mean
     number of different lines per page, a site has at most ``mean / max_share`` such lines.
-    A site's pages are counted apart from their lines, without reading their texts unless
-    ``spare_copies`` is set: then pages of a site with equal texts count as one.
+    With ``spare_copies``, pages of a site with equal texts count as one. ``line_hashes`` are the
+    stored ``line_keys`` of the texts, if there are any; the texts are then not read.
     """
-    keys = F.array_distinct(F.transform(F.split(text, "\n"), _key))
+    every = line_keys(text) if line_hashes is None else line_hashes
+    keys = F.array_distinct(every)
     held = pages.select(site.alias("site"), keys.alias("keys"))
-    number = F.count("*")
+    copy = F.xxhash64(text if line_hashes is None else line_hashes)
+    different = F.count_distinct(copy)
     if spare_copies:
         # Hashes stand for the texts, which are not moved.
-        held = (pages.select(site.alias("site"), F.xxhash64(text).alias("copy"), keys.alias("keys"))
+        held = (pages.select(site.alias("site"), copy.alias("copy"), keys.alias("keys"))
                 .groupBy("site", "copy").agg(F.first("keys").alias("keys")))
-        number = F.count_distinct(F.xxhash64(text))
     counts = (held.select("site", F.explode("keys").alias("line")).where("line != 0")
               .groupBy("site", "line").agg(F.count("*").alias("n")))
-    totals = pages.groupBy(site.alias("of")).agg(number.alias("total"))
-    return (counts.where(F.col("n") >= min_pages)
+    totals = pages.groupBy(site.alias("of")).agg(
+        (different if spare_copies else F.count("*")).alias("total"), different.alias("different"))
+    on_all = (F.col("n") == F.col("total")) & (F.col("different") >= MIN_DIFFERENT)
+    return (counts.where(F.col("n") >= min(min_pages, MIN_DIFFERENT))
             .join(totals, F.col("site").eqNullSafe(F.col("of")))
-            .where(F.col("n") > max_share * F.col("total"))
+            .where((F.col("n") > max_share * F.col("total")) & ((F.col("n") >= min_pages) | on_all))
             .groupBy("site").agg(F.collect_list("line").alias("boilerplate")))
 
 
 def without_boilerplate(pages: DataFrame, site: Column, text_column: str = "text",
                         max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES,
-                        spare_copies: bool = False) -> DataFrame:
+                        spare_copies: bool = False, hashes_column: str | None = None) -> DataFrame:
     """The pages with boilerplate lines cut out of their text.
 
+    A line is boilerplate if it stands on more than ``max_share`` of its site's pages and on
+    ``min_pages`` of them at least; on a site with fewer pages, if it stands on all of them and at
+    least three differ.
+
     Lines are compared without letter case and runs of white space; blank lines stay. All
     pages and all their columns stay, in their order; a text without boilerplate is unchanged,
     null included. A page whose site is null belongs to one nameless site. Repeated pages count
@@ -59,18 +74,27 @@ def without_boilerplate(pages: DataFrame, site: Column, text_column: str = "text
 
     With ``spare_copies``, equal texts of a site count once, and a text that would lose all it
     says stays as it was. A text that was copied often is then left for a later step to thin out.
+
+    ``hashes_column`` names a column with the texts' ``line_keys``, which saves working them out
+    twice. It isn't returned.
     """
-    common = boilerplate_lines(pages, site, F.col(text_column), max_share, min_pages, spare_copies)
+    stored = None if hashes_column is None else F.col(hashes_column)
+    common = boilerplate_lines(pages, site, F.col(text_column), max_share, min_pages, spare_copies, stored)
     rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("page"),
                         site.alias("own"))
     text = F.col("page").getField(text_column)
-    kept = F.array_join(F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(
-        F.col("boilerplate"), _key(line))), "\n")
+    split = F.split(text, "\n")
+    if hashes_column is None:
+        left_over = F.filter(split, lambda line: ~F.array_contains(F.col("boilerplate"), _key(line)))
+    else:
+        hashes = F.col("page").getField(hashes_column)
+        left_over = F.filter(split, lambda line, k: ~F.array_contains(F.col("boilerplate"), F.get(hashes, k)))
+    kept = F.array_join(left_over, "\n")
     joined = rows.join(common, F.col("own").eqNullSafe(F.col("site")), "left")
     cut = joined.select("page", F.when(F.col("boilerplate").isNull(), text).otherwise(kept).alias("cut"))
     left = F.when(F.col("cut").rlike(r"\S"), F.col("cut")).otherwise(text) if spare_copies else F.col("cut")
     return cut.select(*[(left if c == text_column else F.col("page").getField(c)).alias(c)
-                        for c in pages.columns])
+                        for c in pages.columns if c != hashes_column])
 
 
 def host(url: Column) -> Column:

@@ -6,8 +6,11 @@ anchors. Strings whose anchor occurs in one document only can't repeat. The othe
 their surroundings and without copies, are dealt out by anchor to shards. Each shard sorts its
 suffixes and compares neighbours by their common prefix, which tells for each string the first
 document that holds it; an anchor that fills several shards has their sorted strings merged by
-binary search. Pieces, and never documents, are what a shard hears from, so one passage in a
-third of all documents stays small.
+binary search. Pieces, and never documents, are what a shard hears from.
+
+A common phrase in otherwise different texts draws them all to its anchor. The passages of such
+anchors are dealt out one by one instead, by 128-bit digests of their own bytes, so that no task
+gets more than its share.
 """
 
 from __future__ import annotations
@@ -22,14 +25,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.hashing import MIX, range_hashes
-from starforge.llm.texts import bound_batches, flat_bytes, pieces
+from starforge.llm.texts import bound_batches, flat_bytes, pieces, release_memory
 from starforge.session import scratch_path
 
 PASSAGE = 50
 _ANCHOR = 16
 #: Bytes of text per bucket of anchors, and bytes whose suffixes are sorted together.
-BUCKET_BYTES = 8_000_000
+BUCKET_BYTES = 4_000_000
 SHARD_BYTES = 1_000_000
+#: Bytes of surroundings from which the passages of one anchor are dealt out one by one.
+HOT_BYTES = 1_000_000
 
 _MIX2 = np.uint64(0xD6E8FEB86659FD93)
 
@@ -81,9 +86,10 @@ def _spread(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + size, size)
 
 
-def _digests(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+def _digests(data: np.ndarray, start: np.ndarray, size: np.ndarray | int,
+             mix: np.uint64 = _MIX2) -> np.ndarray:
     """64-bit hashes of byte ranges, each of at least eight bytes."""
-    words = _words(data) * _MIX2
+    words = _words(data) * mix
     return range_hashes(words ^ (words >> np.uint64(31)), start, start + size - 7)
 
 
@@ -224,10 +230,32 @@ class _Piece:
         self.data = np.frombuffer(_unpack(row["data"]), np.uint8)
         self.anchors, self.start, self.size, self.text = anchor_runs(self.data, self.offsets)
 
+    def passages(self, hot: list[bytes], parts: int) -> tuple[np.ndarray, ...]:
+        """The passages of hot anchors: their places in order of bucket and content, where a new content
+        starts, and per content its two digests and bucket. The smallest document comes first."""
+        known = np.sort(np.concatenate([np.frombuffer(x, np.uint64) for x in hot]))
+        if not len(known):
+            return (np.zeros(0, np.int64),) * 5
+        at = np.minimum(np.searchsorted(known, self.anchors), len(known) - 1)
+        run = np.flatnonzero(known[at] == self.anchors)
+        place = _spread(self.start[run], self.size[run])
+        one, two = (_digests(self.data, place, PASSAGE, mix) for mix in (_MIX2, MIX))
+        bucket = one % np.uint64(parts)
+        order = np.lexsort((np.repeat(self.ids[self.text[run]], self.size[run]), two, one, bucket))
+        one, two = one[order], two[order]
+        new = np.flatnonzero(np.concatenate(([True], (one[1:] != one[:-1]) | (two[1:] != two[:-1])))[:len(one)])
+        return place[order], new, one[new], two[new], bucket[order][new].astype(np.int64) + parts
+
+    def owners(self, place: np.ndarray) -> np.ndarray:
+        """Ids of the documents at some places."""
+        return self.ids[np.searchsorted(self.offsets, place, side="right") - 1]
+
     def contexts(self, repeated: list[bytes], parts: int) -> tuple[np.ndarray, ...]:
         """Of runs with a repeated anchor: their numbers in order of bucket and content, where a new
         content starts, and the bucket of each content. The smallest document comes first."""
         known = np.sort(np.concatenate([np.frombuffer(x, np.uint64) for x in repeated]))
+        if not len(known):
+            return (np.zeros(0, np.int64),) * 3
         at = np.minimum(np.searchsorted(known, self.anchors), len(known) - 1)
         run = np.flatnonzero(known[at] == self.anchors)
         names = _digests(self.data, self.start[run], self.size[run] + PASSAGE - 1) ^ self.anchors[run]
@@ -253,8 +281,8 @@ def _batch(rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
 _STORED = pa.schema([("piece", pa.int64()), ("ids", pa.binary()), ("offsets", pa.binary()),
                      ("data", pa.binary())])
 _SEEN = pa.schema([("bucket", pa.int64()), ("piece", pa.int64()), ("anchors", pa.binary()),
-                   ("shared", pa.binary())])
-_REPEATED = pa.schema([("piece", pa.int64()), ("repeated", pa.binary())])
+                   ("shared", pa.binary()), ("bytes", pa.binary())])
+_REPEATED = pa.schema([("piece", pa.int64()), ("repeated", pa.binary()), ("hot", pa.binary())])
 _CONTEXTS = pa.schema([("bucket", pa.int64()), ("piece", pa.int64()), ("anchors", pa.binary()),
                        ("sizes", pa.binary()), ("holders", pa.binary()), ("data", pa.binary())])
 _VERDICTS = pa.schema([("piece", pa.int64()), ("bucket", pa.int64()), ("held", pa.binary())])
@@ -279,73 +307,118 @@ def _store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _see(parts: int):
     def see(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per bucket the anchors of a piece, and whether several of its documents have them."""
+        """Per bucket the anchors of a piece, whether several of its documents have them, and the bytes
+        around them."""
         for batch in batches:
             for row in batch.to_pylist():
                 piece = _Piece(row)
                 names = piece.ids[piece.text]
                 order = np.argsort(piece.anchors, kind="stable")
-                anchors, names = piece.anchors[order], names[order]
+                anchors, names, length = piece.anchors[order], names[order], piece.size[order] + PASSAGE - 1
                 head = np.flatnonzero(np.concatenate(([True], anchors[1:] != anchors[:-1]))[:len(anchors)])
                 if not len(head):
                     continue
                 shared = np.minimum.reduceat(names, head) < np.maximum.reduceat(names, head)
+                length = np.add.reduceat(length, head)
                 anchors = anchors[head]
                 bucket = anchors % np.uint64(parts)
                 yield _batch([{"bucket": k, "piece": row["piece"], "anchors": anchors[own].tobytes(),
-                               "shared": shared[own].tobytes()}
-                              for k in range(parts) if (own := bucket == k).any()], _SEEN)
+                               "shared": shared[own].tobytes(), "bytes": length[own].tobytes()}
+                              for k, own in _by_bucket(bucket)], _SEEN)
+        release_memory()
     return see
 
 
-def _find_repeated(rows: pa.Table) -> pa.Table:
-    anchors = [np.frombuffer(x, np.uint64) for x in rows["anchors"].to_pylist()]
-    every = np.concatenate(anchors)
-    shared = np.frombuffer(b"".join(rows["shared"].to_pylist()), bool)
-    ordered = np.sort(every)
-    repeated = np.unique(np.concatenate((ordered[1:][ordered[1:] == ordered[:-1]], every[shared])))
-    result = []
-    for piece, own in zip(rows["piece"].to_pylist(), anchors, strict=True):
-        if len(repeated):
-            at = np.minimum(np.searchsorted(repeated, own), len(repeated) - 1)
-            own = own[repeated[at] == own]
-            if len(own):
-                result.append({"piece": piece, "repeated": own.tobytes()})
-    return pa.Table.from_pylist(result, schema=_REPEATED)
+def _by_bucket(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket that occurs, with the places where it does."""
+    order = np.argsort(bucket, kind="stable")
+    head = np.flatnonzero(np.concatenate(([True], np.diff(bucket[order]) != 0))[:len(order)])
+    for own in np.split(order, head[1:]) if len(head) else []:
+        yield int(bucket[own[0]]), own
+
+
+def _find_repeated(hot_bytes: int):
+    def find(rows: pa.Table) -> pa.Table:
+        anchors = [np.frombuffer(x, np.uint64) for x in rows["anchors"].to_pylist()]
+        every = np.concatenate(anchors)
+        shared = np.frombuffer(b"".join(rows["shared"].to_pylist()), bool)
+        order = np.argsort(every, kind="stable")
+        ordered = every[order]
+        head = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
+        size = np.add.reduceat(np.frombuffer(b"".join(rows["bytes"].to_pylist()), np.int64)[order], head)
+        repeated = (np.diff(np.append(head, len(order))) > 1) | np.logical_or.reduceat(shared[order], head)
+        names, hot = ordered[head[repeated]], size[repeated] > hot_bytes
+        result = []
+        for piece, own in zip(rows["piece"].to_pylist(), anchors, strict=True):
+            if len(names):
+                at = np.minimum(np.searchsorted(names, own), len(names) - 1)
+                found = names[at] == own
+                if found.any():
+                    result.append({"piece": piece, "repeated": own[found & ~hot[at]].tobytes(),
+                                   "hot": own[found & hot[at]].tobytes()})
+        return pa.Table.from_pylist(result, schema=_REPEATED)
+    return find
 
 
 def _cut(parts: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per bucket the different contexts of a piece, each with its smallest document."""
+        """Per bucket the different contexts of a piece, each with its smallest document. Passages of hot
+        anchors follow as digests, in buckets of their own."""
         for batch in batches:
             for row in batch.to_pylist():
                 piece = _Piece(row)
                 run, new, bucket = piece.contexts(row["repeated"], parts)
                 run = run[new]
                 rows = []
-                for k in np.unique(bucket):
-                    own = run[bucket == k]
+                for k, some in _by_bucket(bucket):
+                    own = run[some]
                     place = _spread(piece.start[own], piece.size[own] + PASSAGE - 1)
-                    rows.append({"bucket": int(k), "piece": row["piece"],
+                    rows.append({"bucket": k, "piece": row["piece"],
                                  "anchors": piece.anchors[own].tobytes(),
                                  "sizes": piece.size[own].astype(np.int32).tobytes(),
                                  "holders": piece.ids[piece.text[own]].tobytes(),
                                  "data": _pack(piece.data[place].tobytes())})
+                place, new, one, two, bucket = piece.passages(row["hot"], parts)
+                holders = piece.owners(place[new])
+                rows += [{"bucket": k, "piece": row["piece"], "anchors": one[own].tobytes(),
+                          "sizes": two[own].tobytes(), "holders": holders[own].tobytes(), "data": b""}
+                         for k, own in _by_bucket(bucket)]
                 yield _batch(rows, _CONTEXTS)
+        release_memory()
     return cut
 
 
-def _compare(rows: pa.Table) -> pa.Table:
-    columns = {name: rows[name].to_pylist() for name in rows.column_names}
-    sizes = [np.frombuffer(x, np.int32).astype(np.int64) for x in columns["sizes"]]
-    held = _judge(np.frombuffer(b"".join(columns["anchors"]), np.uint64), np.concatenate(sizes),
-                  np.frombuffer(b"".join(columns["holders"]), np.int64),
-                  np.frombuffer(b"".join(map(_unpack, columns["data"])), np.uint8))
-    ends = np.cumsum([x.sum() for x in sizes])
-    return pa.Table.from_pylist(
-        [{"piece": piece, "bucket": bucket, "held": np.packbits(own).tobytes()} for piece, bucket, own in
-         zip(columns["piece"], columns["bucket"], np.split(held, ends[:-1]), strict=True)],
-        schema=_VERDICTS)
+def _judge_passages(one: np.ndarray, two: np.ndarray, holders: np.ndarray) -> np.ndarray:
+    """For each passage, known by two digests, whether a smaller document than its own holds it."""
+    order = np.lexsort((two, one))
+    one, two = one[order], two[order]
+    head = np.flatnonzero(np.concatenate(([True], (one[1:] != one[:-1]) | (two[1:] != two[:-1]))))
+    least = np.repeat(np.minimum.reduceat(holders[order], head), np.diff(np.append(head, len(order))))
+    result = np.empty(len(order), bool)
+    result[order] = least < holders[order]
+    return result
+
+
+def _compare(parts: int):
+    def compare(rows: pa.Table) -> pa.Table:
+        columns = {name: rows[name].to_pylist() for name in rows.column_names}
+        anchors = np.frombuffer(b"".join(columns["anchors"]), np.uint64)
+        holders = np.frombuffer(b"".join(columns["holders"]), np.int64)
+        if columns["bucket"][0] >= parts:
+            held = _judge_passages(anchors, np.frombuffer(b"".join(columns["sizes"]), np.uint64), holders)
+            ends = np.cumsum([len(x) // 8 for x in columns["anchors"]])
+        else:
+            sizes = [np.frombuffer(x, np.int32).astype(np.int64) for x in columns["sizes"]]
+            held = _judge(anchors, np.concatenate(sizes), holders,
+                          np.frombuffer(b"".join(map(_unpack, columns["data"])), np.uint8))
+            ends = np.cumsum([x.sum() for x in sizes])
+        result = pa.Table.from_pylist(
+            [{"piece": piece, "bucket": bucket, "held": np.packbits(own).tobytes()} for piece, bucket, own in
+             zip(columns["piece"], columns["bucket"], np.split(held, ends[:-1]), strict=True)],
+            schema=_VERDICTS)
+        release_memory()
+        return result
+    return compare
 
 
 def _remove(parts: int):
@@ -355,9 +428,18 @@ def _remove(parts: int):
                 piece = _Piece(row)
                 covered = np.zeros(len(piece.data) + 1, np.int32)
                 if row["repeated"]:
-                    run, new, bucket = piece.contexts(row["repeated"], parts)
                     held = {x["bucket"]: np.unpackbits(np.frombuffer(x["held"], np.uint8))
                             for x in row["verdicts"]}
+                    place, new, _, _, bucket = piece.passages(row["hot"], parts)
+                    if len(place):
+                        flags = np.concatenate([held[k][:len(own)] for k, own in _by_bucket(bucket)]) > 0
+                        content = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(place))))
+                        names = piece.owners(place)
+                        place = place[flags[content] | (names > names[new][content])]
+                        np.add.at(covered, place, 1)
+                        np.add.at(covered, place + PASSAGE, -1)
+                    run, new, bucket = piece.contexts(row["repeated"], parts)
+                if row["repeated"] and len(run):
                     flags = []
                     for k in np.unique(bucket):
                         size = piece.size[run[new[bucket == k]]]
@@ -390,6 +472,7 @@ def _remove(parts: int):
                         zip((first[own] - a).tolist(), (end[own] - a).tolist(), strict=True)],
                         "kept": piece.data[a:b][~gone[a:b]].tobytes()})
                 yield _batch(rows, _RESULT)
+        release_memory()
     return remove
 
 
@@ -412,11 +495,11 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id",
     parts = max(1, -(-size // BUCKET_BYTES))
 
     (stored.mapInArrow(_see(parts), _ddl(_SEEN)).groupBy("bucket")
-     .applyInArrow(_find_repeated, _ddl(_REPEATED)).groupBy("piece")
-     .agg(F.collect_list("repeated").alias("repeated")).write.parquet(f"{folder}/repeated"))
+     .applyInArrow(_find_repeated(HOT_BYTES), _ddl(_REPEATED)).groupBy("piece")
+     .agg(F.collect_list("repeated").alias("repeated"), F.collect_list("hot").alias("hot")).write.parquet(f"{folder}/repeated"))
     repeated = spark.read.parquet(f"{folder}/repeated")
     (stored.join(repeated, "piece").mapInArrow(_cut(parts), _ddl(_CONTEXTS)).groupBy("bucket")
-     .applyInArrow(_compare, _ddl(_VERDICTS)).groupBy("piece")
+     .applyInArrow(_compare(parts), _ddl(_VERDICTS)).groupBy("piece")
      .agg(F.collect_list(F.struct("bucket", "held")).alias("verdicts")).write.parquet(f"{folder}/verdicts"))
     judged = stored.join(repeated, "piece", "left").join(
         spark.read.parquet(f"{folder}/verdicts"), "piece", "left")

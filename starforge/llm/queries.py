@@ -39,13 +39,15 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Visible text of every web page without the lines that its host repeats on many pages.
 
-    The texts are stored once on shared storage, as counting lines and cutting them both read them.
+    The texts and the hashes of their lines are stored once on shared storage. Counting lines reads
+    the hashes only.
     """
     path = f"{shared_dir(spark)}/page-texts-{uuid.uuid4().hex}"
     _table(spark, folder, "pages").select(
-        "page_id", "url", lines.visible_lines(F.col("html")).alias("text")).write.parquet(path)
+        "page_id", "url", lines.visible_lines(F.col("html")).alias("text")).withColumn(
+        "line_hashes", lines.line_keys(F.col("text"))).write.parquet(path)
     pages = spark.read.parquet(path)
-    return lines.without_boilerplate(pages, lines.host(F.col("url")))
+    return lines.without_boilerplate(pages, lines.host(F.col("url")), hashes_column="line_hashes")
 
 
 def language_fold(docs: DataFrame) -> DataFrame:

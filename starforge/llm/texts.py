@@ -7,6 +7,8 @@ that is longer than the limit makes a piece of its own.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,7 +28,24 @@ def bound_batches(spark: SparkSession, megabytes: int = 16) -> None:
 
 def pieces(batches: Iterable[pa.RecordBatch], column: str,
            limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of the batches with about ``limit`` bytes in a text column."""
+    """Slices of the batches with about ``limit`` bytes in a text column.
+
+    After the last one, memory that the worker no longer uses goes back to the system.
+    """
+    yield from _slices(batches, column, limit)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give free memory back. Workers are reused, and other workers on the machine may need it."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def _slices(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(
             zero_copy_only=False)

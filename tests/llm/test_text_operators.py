@@ -30,7 +30,7 @@ def texts() -> dict[int, str | None]:
     return {
         0: base, 1: base, 2: base + " tail", 3: sentence(2, 40) + "\n" + base[30:200] + " end",
         4: None, 5: "", 6: "  \t\n ", 7: "a", 8: "ab " * 300, 9: "x" * 49, 10: "x" * 50, 11: "x" * 700,
-        12: sentence(3, 4000), 13: sentence(4, 2), 14: "\x1c it's 'remote ''s\u0085 \U0001f600 y",
+        12: sentence(3, 4000), **{k: f"{sentence(k, 9)} {sentence(3, 9)}! {sentence(k + 500, 9)}" for k in range(100, 160)}, 13: sentence(4, 2), 14: "\x1c it's 'remote ''s\u0085 \U0001f600 y",
         15: base.replace(" ", "\n", 3), 16: " " * 500 + "=" * 300,
     }
 
@@ -41,7 +41,10 @@ def docs(spark, texts):
     return spark.createDataFrame(rows, "doc_id long, text string, id string, bucket int").repartition(3)
 
 
-def test_passages_match_brute_force(docs, texts):
+@pytest.mark.parametrize("hot_bytes", [1_000_000, 100, 0])
+def test_passages_match_brute_force(docs, texts, monkeypatch, hot_bytes):
+    monkeypatch.setattr(passages, "HOT_BYTES", hot_bytes)
+    monkeypatch.setattr(passages, "BUCKET_BYTES", 5000)
     seen: dict[bytes, int] = {}
     expected = {}
     for k in sorted(texts):

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starforge.llm import centroids, negatives, queries, texts, token_counts
+from starforge.llm import centroids, lines, negatives, queries, texts, token_counts
 
 
 def test_token_counts_equal_the_library(spark):
@@ -136,3 +136,31 @@ def test_queries_return_digests(spark, data_dir):
     clusters = queries.embedding_clusters(spark, folder)
     assert clusters.select(F.length("centroid_sha256")).distinct().collect() == [(64,)]
     assert clusters.columns == ["vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"]
+
+
+def test_boilerplate_matches_brute_force_with_and_without_stored_hashes(spark):
+    pick = random.Random(8)
+    menu = [f"Menu {k}" for k in range(6)]
+    rows = []
+    for site, pages in (("a", 60), ("b", 4), ("c", 2), ("d", 1), (None, 30)):
+        for page in range(pages):
+            body = [f"{site} says {pick.random()}" for _ in range(pick.randint(0, 4))]
+            text = "\n".join([*body, *pick.sample(menu, 3 if site != "b" else 6), "", "  FOOT   er "])
+            rows.append((site, None if pick.random() < 0.05 else text))
+    seen = [[" ".join(line.lower().split()) for line in (text or "").split("\n")] for _, text in rows]
+    expected = []
+    for (site, text), own in zip(rows, seen, strict=True):
+        others = [(t, x) for (s, t), x in zip(rows, seen, strict=True) if s == site]
+        different = len({tuple(x) for t, x in others if t is not None})
+
+        def is_common(line, others=others, different=different):
+            n = sum(line in x for _, x in others)
+            return line and n > 0.1 * len(others) and (n >= 5 or (n == len(others) and different >= 3))
+
+        expected.append((site, None if text is None else "\n".join(
+            raw for raw, line in zip(text.split("\n"), own, strict=True) if not is_common(line))))
+    pages = spark.createDataFrame(rows, "site string, text string").repartition(3)
+    stored = pages.withColumn("hashes", lines.line_keys(F.col("text")))
+    for found in (lines.without_boilerplate(pages, F.col("site")),
+                  lines.without_boilerplate(stored, F.col("site"), hashes_column="hashes")):
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
