@@ -16,16 +16,12 @@ MIN_PAGES = 5
 MIN_DIFFERENT = 3
 
 
-def _key(line: Column) -> Column:
-    """Hash of a line as readers see it; zero for a blank one."""
-    # Lines whose white space is single blanks already match nowhere and are not copied.
-    seen = F.trim(F.regexp_replace(F.lower(line), r"\s{2,}|[^\S ]", " "))
-    return F.when(seen == "", F.lit(0)).otherwise(F.xxhash64(seen))
-
-
 def line_keys(text: Column) -> Column:
-    """Hash of each line of a text, for comparing lines: zero for blank ones."""
-    return F.transform(F.split(text, "\n"), _key)
+    """Hash of each line of a text as readers see it, whatever its letter case and white space; zero
+    for blank lines. The whole text is tidied at once, as a pattern per line takes far longer."""
+    tidy = F.regexp_replace(F.lower(text), r"[ \t\x0B\f\r]{2,}|[\t\x0B\f\r]", " ")
+    return F.transform(F.split(tidy, "\n"), lambda line: F.when(F.trim(line) == "", F.lit(0)).otherwise(
+        F.xxhash64(F.trim(line))))
 
 
 def boilerplate_lines(pages: DataFrame, site: Column, text: Column, max_share: float = MAX_SHARE,
@@ -83,13 +79,10 @@ def without_boilerplate(pages: DataFrame, site: Column, text_column: str = "text
     rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("page"),
                         site.alias("own"))
     text = F.col("page").getField(text_column)
-    split = F.split(text, "\n")
-    if hashes_column is None:
-        left_over = F.filter(split, lambda line: ~F.array_contains(F.col("boilerplate"), _key(line)))
-    else:
-        hashes = F.col("page").getField(hashes_column)
-        left_over = F.filter(split, lambda line, k: ~F.array_contains(F.col("boilerplate"), F.get(hashes, k)))
-    kept = F.array_join(left_over, "\n")
+    hashes = line_keys(text) if hashes_column is None else F.col("page").getField(hashes_column)
+    # A line that goes becomes null, which joining the lines skips.
+    kept = F.array_join(F.zip_with(F.split(text, "\n"), hashes, lambda line, key: F.when(
+        ~F.array_contains("boilerplate", key), line)), "\n")
     joined = rows.join(common, F.col("own").eqNullSafe(F.col("site")), "left")
     cut = joined.select("page", F.when(F.col("boilerplate").isNull(), text).otherwise(kept).alias("cut"))
     left = F.when(F.col("cut").rlike(r"\S"), F.col("cut")).otherwise(text) if spare_copies else F.col("cut")
@@ -105,12 +98,13 @@ def host(url: Column) -> Column:
 
 def visible_lines(html: Column) -> Column:
     """Text of a web page, one line for each block element."""
-    bare = F.regexp_replace(html, r"(?is)<!--.*?-->|<(script|style|head)\b.*?</\1\s*>", "\n")
+    bare = F.regexp_replace(html, r"(?is)<(?:!--.*?-->|(script|style|head)\b.*?</\1\s*>)", "\n")
+    # Names of block elements, by their first letters.
     blocks = F.regexp_replace(
-        bare, r"(?i)</?(address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]"
-              r"|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>", "\n")
-    plain = F.regexp_replace(blocks, r"<[^>]*>", "")
+        bare, r"(?i)</?+(?:a(?:ddress|rticle|side)|b(?:lockquote|r)|d(?:d|iv|l|t)|f(?:igure|ooter|orm)|h(?:[1-6r]|eader)"
+              r"|li|main|nav|ol|p(?:re)?|section|t(?:able|[dhr])|ul)\b[^>]*+>", "\n")
+    plain = F.regexp_replace(blocks, r"<[^>]*+>", "")
     for name, char in (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'),
                        ("&#39;", "'"), ("&amp;", "&")):
         plain = F.replace(plain, F.lit(name), F.lit(char))
-    return F.regexp_replace(F.trim(F.regexp_replace(plain, r"[ \t\r]*\n\s*", "\n")), r"^\n+|\n+\z", "")
+    return F.btrim(F.regexp_replace(plain, r"[ \t\r]*+\n\s*+", "\n"), F.lit(" \n"))
