@@ -3,12 +3,14 @@
 Every partition has its own in-process DuckDB table of merges. The distinct words of a
 piece of text go in as rows of (word, position, token); a recursive query joins adjacent
 tokens with the merges and contracts each word's leftmost pair of lowest rank until no
-pair is left. Texts are then put together from the tokens of their words.
+pair is left. Texts are then put together from the tokens of their words. The few words that are
+longer than a query can bear are merged one by one, in the same order.
 """
 
 from __future__ import annotations
 
 import base64
+import heapq
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,7 +26,7 @@ from starforge.llm.words import WordTable
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
-#: Words per query, and bytes from which a word counts as long.
+#: Words per query, and bytes beyond which a word is too long for it: the recursion keeps all steps.
 QUERY_WORDS = 10_000
 LONG_WORD = 64
 #: Words that a worker remembers.
@@ -53,34 +55,6 @@ SELECT word, place, token
 FROM state JOIN (SELECT word, max(step) AS step FROM state GROUP BY word) USING (word, step)
 """
 
-#: For long words: a step contracts all places of the lowest pair, from the left and without
-#: overlaps, if its token can't open the way to a lower rank ("calm"); else the leftmost one.
-#: It stops after 64 steps, which bounds the rows that the recursion keeps.
-ENCODE_LONG_SQL = """
-WITH RECURSIVE state AS (
-    SELECT word, place, token, 0 AS step FROM tokens
-    UNION ALL
-    SELECT word, place, token, step FROM (
-        SELECT word, place, step, CASE WHEN hit THEN least_rank ELSE token END AS token,
-               coalesce(lag(hit) OVER (PARTITION BY word ORDER BY place), false) AS gone
-        FROM (SELECT *, nth IS NOT NULL AND CASE WHEN calm THEN
-                     row_number() OVER (PARTITION BY word, number - nth ORDER BY place) % 2 = 1
-                     ELSE nth = 1 END AS hit
-              FROM (SELECT *, CASE WHEN rank = least_rank THEN row_number() OVER (
-                           PARTITION BY word, rank = least_rank ORDER BY place) END AS nth
-                    FROM (SELECT *, min(rank) OVER (PARTITION BY word) AS least_rank
-                          FROM (SELECT s.*, m.rank, m.calm
-                                FROM (SELECT word, place, token, step + 1 AS step,
-                                             lead(token) OVER (PARTITION BY word ORDER BY place) AS next,
-                                             row_number() OVER (PARTITION BY word ORDER BY place) AS number
-                                      FROM state WHERE step < 64) s
-                                LEFT JOIN merges m ON m.first = s.token AND m.second = s.next)))
-              WHERE least_rank IS NOT NULL))
-    WHERE NOT gone)
-SELECT word, place, token
-FROM (SELECT *, max(step) OVER (PARTITION BY word) AS last FROM state) WHERE step = last
-"""
-
 #: Joins the bytes of each word's tokens again.
 DECODE_SQL = """
 SELECT word, count(*) AS tokens, string_agg(bytes, '' ORDER BY place) AS bytes
@@ -99,9 +73,11 @@ class BytePairs:
             [(ranks[token[:k]], ranks[token[k:]], rank) for token, rank in ranks.items()
              for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks],
             np.int32).reshape(-1, 3).T
-        stirring = np.concatenate((first[rank < first], second[rank < second]))
         self.base = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
-        self._store("merges", first=first, second=second, rank=rank, calm=~np.isin(rank, stirring))
+        self._store("merges", first=first, second=second, rank=rank)
+        self.tokens = {rank: token for token, rank in ranks.items()}
+        #: Rank by pair of tokens, made when the first long word comes.
+        self.pairs: dict[tuple[int, int], int] | None = None
         self._store("vocabulary", token=np.array(list(ranks.values()), np.int32),
                     bytes=[token.hex() for token in ranks])
 
@@ -117,13 +93,36 @@ class BytePairs:
         place = np.arange(len(word)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         self._store("tokens", word=word, place=place.astype(np.int32),
                     token=self.single[np.frombuffer(b"".join(words), np.uint8)])
-        if sizes.max() <= LONG_WORD:
-            self.base.execute(f"CREATE OR REPLACE TEMP TABLE encoded AS {ENCODE_SQL}")
-            return
-        count = -1
-        while count != (count := self.base.execute("SELECT count(*) FROM tokens").fetchall()[0][0]):
-            self.base.execute(f"CREATE OR REPLACE TEMP TABLE encoded AS {ENCODE_LONG_SQL}")
-            self.base.execute("CREATE OR REPLACE TEMP TABLE tokens AS SELECT * FROM encoded")
+        self.base.execute(f"CREATE OR REPLACE TEMP TABLE encoded AS {ENCODE_SQL}")
+
+    def _merge_long(self, word: bytes) -> list[int]:
+        """Final tokens of one long word. A heap yields the leftmost pair of lowest rank, and only the
+        pairs beside a merge are looked up again."""
+        if self.pairs is None:
+            columns = self.base.execute("SELECT first, second, rank FROM merges").fetchnumpy()
+            self.pairs = dict(zip(zip(columns["first"].tolist(), columns["second"].tolist(), strict=True),
+                                  columns["rank"].tolist(), strict=True))
+        tokens = self.single[np.frombuffer(word, np.uint8)].tolist()
+        after = [*range(1, len(tokens)), -1]
+        before = [*range(-1, len(tokens) - 1)]
+        heap = [(rank, k) for k, pair in enumerate(zip(tokens, tokens[1:], strict=False))
+                if (rank := self.pairs.get(pair)) is not None]
+        heapq.heapify(heap)
+        while heap:
+            rank, place = heapq.heappop(heap)
+            second = after[place]
+            if tokens[place] < 0 or second < 0 or self.pairs.get((tokens[place], tokens[second])) != rank:
+                continue  # one of the two has been merged since
+            tokens[place], tokens[second] = rank, -1
+            after[place] = after[second]
+            if after[place] >= 0:
+                before[after[place]] = place
+            for left in (before[place], place):
+                if left >= 0 and after[left] >= 0:
+                    found = self.pairs.get((tokens[left], tokens[after[left]]))
+                    if found is not None:
+                        heapq.heappush(heap, (found, left))
+        return [token for token in tokens if token >= 0]
 
     def encode(self, words: list[str]) -> list[tuple[bytes, bytes]]:
         """Per word its ids as little-endian 32-bit integers, and the bytes that they decode to."""
@@ -131,9 +130,10 @@ class BytePairs:
         result: list[tuple[bytes, bytes]] = [(b"", b"")] * len(raw)
         short = [k for k, word in enumerate(raw) if len(word) <= LONG_WORD]
         long = [k for k, word in enumerate(raw) if len(word) > LONG_WORD]
-        groups = [part[k:k + size] for part, size in ((short, QUERY_WORDS), (long, 50))
-                  for k in range(0, len(part), size)]
-        for group in groups:
+        for k in long:
+            ids = self._merge_long(raw[k])
+            result[k] = np.array(ids, "<i4").tobytes(), b"".join([self.tokens[token] for token in ids])
+        for group in [short[k:k + QUERY_WORDS] for k in range(0, len(short), QUERY_WORDS)]:
             self._merge([raw[k] for k in group])
             ids = self.base.execute("SELECT token FROM encoded ORDER BY word, place").fetchnumpy()
             packed = ids["token"].astype("<i4").tobytes()

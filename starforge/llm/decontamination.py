@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.texts import bound_batches, flat_bytes, pieces, row_key
+from starforge.llm.texts import bound_batches, flat_bytes, free_name, pieces, row_key
 from starforge.llm.tokens import word_hashes
 
 #: Compared words per aligned stretch, and how many of them must agree.
@@ -27,8 +27,11 @@ AGREEMENT = 0.8
 #: a seed of one of these masks without a difference (``covers`` checks it).
 MASKS = ((0, 1, 2, 4, 6), (0, 2, 4, 7, 8), (0, 1, 3, 4, 6))
 
-#: For items shorter than a stretch: four words in a row.
-SHORT_MASK = (0, 1, 2, 3)
+#: The same for items shorter than a stretch, whatever their length.
+SHORT_MASKS = ((0, 1, 2), (0, 1, 3, 4))
+
+#: Items of so few words say too little inside a text; they have to be the whole text.
+TINY_WORDS = 3
 
 #: Benchmark words that one pass over the training texts looks for. A larger benchmark
 #: takes more passes.
@@ -61,12 +64,16 @@ class _Benchmark:
         self.ids = np.asarray(items["item_id"], dtype=np.int64)
         self.words, self.offsets = word_hashes(*flat_bytes(column))
         owner = np.repeat(np.arange(len(self.ids)), np.diff(self.offsets))
-        short = np.diff(self.offsets) < STRETCH_WORDS
+        size = np.diff(self.offsets)
+        short = size < STRETCH_WORDS
+        self.whole: dict[bytes, list[int]] = {}
+        for k in np.flatnonzero((size > 0) & (size <= TINY_WORDS)).tolist():
+            self.whole.setdefault(self.words[self.offsets[k]:self.offsets[k + 1]].tobytes(), []).append(k)
         self.seeds = []
-        for mask in (*MASKS, SHORT_MASK):
+        for mask in (*MASKS, *SHORT_MASKS):
             seeds = _seeds(self.words, mask)
             inside = np.flatnonzero(owner[:len(seeds)] == owner[len(owner) - len(seeds):])
-            inside = inside[short[owner[inside]] == (mask == SHORT_MASK)]
+            inside = inside[(short[owner[inside]] == (mask in SHORT_MASKS)) & (size[owner[inside]] > TINY_WORDS)]
             order = inside[np.argsort(seeds[inside], kind="stable")]
             at = seeds[order]
             slots = np.zeros(1 << 20, bool)
@@ -77,7 +84,7 @@ class _Benchmark:
     def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions (in the texts, in the benchmark) at which a seed agrees."""
         found = []
-        for mask, (seeds, order, slots) in zip((*MASKS, SHORT_MASK), self.seeds, strict=True):
+        for mask, (seeds, order, slots) in zip((*MASKS, *SHORT_MASKS), self.seeds, strict=True):
             own = _seeds(words, mask)
             likely = np.flatnonzero(slots[own >> np.uint64(44)])
             first = np.searchsorted(seeds, own[likely])
@@ -90,6 +97,10 @@ class _Benchmark:
 
 def _stretches(bench: _Benchmark, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
     """(text, item, first word, end word, agreeing words) of each verified overlap."""
+    size = np.diff(offsets)
+    for k in np.flatnonzero((size > 0) & (size <= TINY_WORDS)).tolist() if bench.whole else []:
+        for item in bench.whole.get(words[offsets[k]:offsets[k + 1]].tobytes(), []):
+            yield k, item, 0, int(size[k]), int(size[k])
     at, there = bench.hits(words)
     text = np.searchsorted(offsets, at, side="right") - 1
     item = bench.owner[there]
@@ -131,8 +142,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     """One row per training text and benchmark item that share a passage.
 
     A shared passage is a stretch of 13 aligned words of which at least 80 % agree, or a
-    whole item if it is shorter, with at least four agreeing words in a row. Words are compared without ASCII
-    case and punctuation. Returns the id, ``item_id``, the words of the text that the passage
+    whole item if it is shorter. An item of up to three words has to be the whole text. Words are
+    compared without ASCII case and punctuation. Returns the id, ``item_id``, the words of the text that the passage
     spans (``first_word`` inclusive, ``end_word`` exclusive) and how many of them agree;
     of several passages with the same item, the one with most agreeing words.
 
@@ -176,6 +187,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_column: str = "
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
                       text_column: str = "text") -> DataFrame:
     """The texts that share no passage with a benchmark item, with all their columns."""
-    rows = docs.withColumn("row_key", row_key(id_column, text_column))
-    found = benchmark_overlaps(rows, benchmark, "row_key", text_column)
-    return rows.join(found.select("row_key").distinct(), "row_key", "left_anti").select(docs.columns)
+    key = free_name(docs.columns)
+    rows = docs.withColumn(key, row_key(id_column, text_column))
+    found = benchmark_overlaps(rows, benchmark, key, text_column)
+    return rows.join(found.select(key).distinct(), key, "left_anti").select(docs.columns)

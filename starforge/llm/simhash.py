@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.components import connected_components, local_components
-from starforge.llm.texts import bound_batches, flat_bytes, pieces, row_key, whole_runs
+from starforge.llm.texts import bound_batches, flat_bytes, free_name, pieces, row_key, whole_runs
 from starforge.session import ensure_checkpoint_dir
 
 #: Largest number of differing bits that the two counter planes can tell apart.
@@ -204,8 +204,8 @@ def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: s
     Of rows that repeat both id and text one stays; rows with one id and different texts are
     different rows. A row without an id stays if no row of its group has one.
     """
-    rows = docs.withColumn("row_key", row_key(id_column, text_column))
-    groups = simhash_groups(rows, "row_key", text_column, shingle, radius)
-    kept = groups.where(F.col("row_key") == F.col("component_id")).select("row_key").distinct()
-    return (rows.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"])
-            .select(docs.columns))
+    key = free_name(docs.columns)
+    rows = docs.withColumn(key, row_key(id_column, text_column))
+    groups = simhash_groups(rows, key, text_column, shingle, radius)
+    kept = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
+    return rows.join(kept, key, "left_semi").dropDuplicates([key]).select(docs.columns)

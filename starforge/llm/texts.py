@@ -98,6 +98,14 @@ def row_key(id_column: str, text_column: str) -> Column:
                     F.xxhash64(text_column).alias("text"))
 
 
+def free_name(columns: list[str], name: str = "row_key") -> str:
+    """A name for a further column that none of the columns has, whatever the letter case."""
+    taken = {column.lower() for column in columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def drawn(share: float, *columns: str) -> Column:
     """Whether a row belongs to a fixed sample of this share of the rows, by a hash of the columns.
 

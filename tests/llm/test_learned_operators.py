@@ -37,22 +37,19 @@ def test_languages_of_held_out_texts(spark):
 def test_segmentations_are_summed():
     model = language.PieceModel(["ab", "▁a", "abc"], {"xx": ["abc ab a"], "yy": ["cab cc"]})
 
-    def brute(codes: list[int], k: int) -> float:
-        if not codes:
-            return 1.0
-        total = 0.0
-        for size in range(1, min(4, len(codes)) + 1):
-            key = 0
-            for code in codes[:size]:
-                key = key << 6 | code
-            total += model.chances[model.numbers[key], k] * brute(codes[size:], k)
-        return total
-
-    logs, runs = model.scores(["Abc", "b ab", ""])
-    letters = [int(model.codes[ord(c)]) for c in "abc"]
+    def chance(piece: str, k: int) -> float:
+        if piece in model.pieces:
+            return model.chances[model.pieces.index(piece) + 2, k]
+        return model.chances[1, k] if len(piece) == 1 else 0.0
+
+    def brute(word: str, k: int) -> float:
+        return 1.0 if not word else sum(chance(word[:n], k) * brute(word[n:], k) for n in range(1, len(word) + 1))
+
+    logs, runs = model.scores(["Abc", "b ab", "", "qcabc", "abc" * 7])
+    assert runs.tolist() == [1, 2, 0, 1, 1]
     for k in range(2):
-        assert logs[0, k] == pytest.approx(np.log(brute([63, *letters], k)))
-    assert runs.tolist() == [1, 2, 0] and not logs[2].any()
+        expected = [brute("▁abc", k), brute("▁b", k) * brute("▁ab", k), 1.0, brute("▁qcabc", k), brute("▁" + "abc" * 7, k)]
+        assert np.allclose(logs[:, k], np.log(expected))
 
 
 def test_toxicity_sees_through_disguises(spark):

@@ -11,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starforge.llm import centroids, lines, negatives, queries, texts, token_counts
+import corpus_pipeline
+from starforge.llm import (centroids, decontamination, language, lines, negatives, queries, simhash, texts,
+                           token_counts)
 
 
 def test_token_counts_equal_the_library(spark):
@@ -164,3 +166,56 @@ def test_boilerplate_matches_brute_force_with_and_without_stored_hashes(spark):
     for found in (lines.without_boilerplate(pages, F.col("site")),
                   lines.without_boilerplate(stored, F.col("site"), hashes_column="hashes")):
         assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_benchmark_items_match_brute_force_whatever_their_length(spark):
+    pick = random.Random(9)
+    words = [a + b for a in ("ka", "lo", "mi", "nu", "re", "so") for b in ("ta", "ren", "x", "vo", "bi")]
+    items = [pick.choices(words, k=size) for size in [*range(1, 20), 5, 10, 12, 40]]
+    rows = [pick.choices(words, k=pick.randint(1, 3)) for _ in range(20)] + [list(item) for item in items[:3]]
+    for item in items:
+        for wrong in range(4):
+            changed = list(item)
+            for k in pick.sample(range(len(item)), min(wrong, len(item))):
+                changed[k] = "changed"
+            rows.append(pick.choices(words, k=6) + changed + pick.choices(words, k=6))
+
+    def shared(text, item):
+        if len(item) <= 3:
+            return text == item
+        width = min(13, len(item))
+        return any(sum(x == y for x, y in zip(text[a:a + width], item[b:b + width], strict=True)) >= 0.8 * width
+                   for a in range(len(text) - width + 1) for b in range(len(item) - width + 1))
+
+    docs = spark.createDataFrame([(k, " ".join(row)) for k, row in enumerate(rows)], "doc_id long, text string")
+    bench = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = {(row["doc_id"], row["item_id"]) for row in decontamination.benchmark_overlaps(docs, bench).collect()}
+    assert found == {(k, j) for k, row in enumerate(rows) for j, item in enumerate(items) if shared(row, item)}
+
+
+def test_columns_of_the_caller_keep_their_values(spark):
+    docs = spark.createDataFrame([(1, "one two three four", "mine"), (2, "one two three four", "yours")],
+                                 "doc_id long, text string, ROW_KEY string")
+    assert [tuple(r) for r in simhash.one_of_each_group(docs).collect()] == [(1, "one two three four", "mine")]
+    bench = spark.createDataFrame([(1, "other words than those here")], "item_id long, text string")
+    assert {r["ROW_KEY"] for r in decontamination.without_benchmark(docs, bench).collect()} == {"mine", "yours"}
+
+
+def test_languages_in_rare_scripts_are_told_apart(spark):
+    pick = random.Random(3)
+    # Two made-up languages without a common letter, none of them in the vocabulary, and a third.
+    alphabets = {"xa": [chr(0x13A0 + k) for k in range(40)], "xb": [chr(0x13A0 + k) for k in range(40, 80)],
+                 "xc": list("abcdefghij")}
+    rows = [(k, " ".join("".join(pick.choices(letters, k=pick.randint(2, 9))) for _ in range(12)), lang)
+            for k, (lang, letters) in enumerate(list(alphabets.items()) * 60)]
+    docs = spark.createDataFrame([*rows, (900, "1 2", None), (901, None, None), (902, "ab" * 50_000, None)],
+                                 "doc_id long, text string, lang string")
+    model = language.learn_languages(docs.where("doc_id < 90"), "doc_id", "text", "lang")
+    found = {r["doc_id"]: r["lang_pred"] for r in language.predict_language(docs, model).collect()}
+    assert found == {k: lang for k, _, lang in rows} | {900: "und", 901: "und", 902: "xc"}
+
+
+def test_an_unlabelled_corpus_keeps_its_documents(spark):
+    docs = spark.createDataFrame([(1, "some text", None, "web", 9)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 1
