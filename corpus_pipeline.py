@@ -21,8 +21,13 @@ SOURCE_SHARE = 0.065
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language, with the predicted one as ``lang``; texts without letters go."""
+    """Documents in a language, with the predicted one as ``lang``; texts without letters go.
+
+    If no document is labelled with its language, there is nothing to learn from and all stay.
+    """
     model = language.learn_languages(queries.language_fold(docs), "doc_id", "text", "lang")
+    if model is None:
+        return docs
     # Whole rows stand in for ids, so that none is lost or mixed up by its id.
     rows = docs.select(F.struct(*docs.columns).alias("doc"), "text")
     found = language.predict_language(rows, model, "doc").where(F.col("lang_pred") != language.UNKNOWN)
