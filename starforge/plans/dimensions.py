@@ -5,8 +5,8 @@ and keeps its stored key; a member new in the batch gets the next key after the
 largest stored key, in ascending code order; a stored member missing from the batch
 stays unchanged. NULL codes never become members.
 
-``overwrite`` mode reproduces the original notebooks: the table then holds only the
-batch's members, and members already stored keep their keys.
+In ``overwrite`` mode the table holds only the batch's members afterwards, and members
+already stored keep their keys.
 """
 
 from __future__ import annotations
