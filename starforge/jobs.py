@@ -14,8 +14,8 @@ from starforge.functions.columns import conform_entity as conform_entity_op
 from starforge.functions.columns import (amount_to_units, date_code, parse_sold_on, split_prefix,
                                          unit_ratio)
 from starforge.operators import keys, members, merge, quality
-from starforge.plans import (audits, changes, cleansing, dated_star, estimates, history, masters, portal,
-                             prior, reports, silver, star, two_sources)
+from starforge.plans import (audits, changes, cleansing, dated_star, estimates, history, masters, order_star,
+                             portal, prior, reports, silver, star, two_sources)
 from starforge.plans import dimensions as dimplans
 from starforge.plans.facts import FACT_COLUMNS, fact_rows, grain_fact
 from starforge.plans.silver import enrich, silver_checks
@@ -511,6 +511,25 @@ def star_takeover(spark: SparkSession, source_dir: str) -> DataFrame:
     return prior.take_over(read_landing(spark, source_dir), read_dealer_prior(spark, source_dir), _store(spark))
 
 
+def order_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load order lines into a star of orders, customers, parts and suppliers, and read every line back
+    with its members' attributes."""
+    def table(name: str, **columns: str) -> DataFrame:
+        return spark.read.parquet(source_table(source_dir, name)).select(
+            *[F.col(source).alias(target) for target, source in columns.items()])
+
+    store = _store(spark)
+    order_star.load_order_lines(
+        store,
+        table("lineitem", order_id="l_orderkey", part_id="l_partkey", supplier_id="l_suppkey",
+              revenue="l_extendedprice", units_sold="l_quantity"),
+        table("orders", order_id="o_orderkey", customer_id="o_custkey", order_date="o_orderdate"),
+        table("customer", customer_id="c_custkey", customer_name="c_name"),
+        table("part", part_id="p_partkey", part_brand="p_brand"),
+        table("supplier", supplier_id="s_suppkey", supplier_name="s_name"))
+    return order_star.described_lines(store)
+
+
 def revenue_by_dealer_bucketed(spark: SparkSession, source_dir: str, buckets: int = 64) -> DataFrame:
     """Revenue by dealer from a stored fact and dealer dimension that are both bucketed by dealer key,
     for dimensions too large to broadcast: reports join them without shuffling the fact."""

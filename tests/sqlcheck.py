@@ -8,7 +8,8 @@ import math
 
 import duckdb
 
-TABLES = ("sales_landing", "portal_sales", "dealer_dim_prior", "load_batches")
+TABLES = ("sales_landing", "portal_sales", "dealer_dim_prior", "load_batches",
+          "lineitem", "orders", "customer", "part", "supplier")
 
 
 def duck_rows(sql: str, source_dir: str) -> tuple[list[str], list[tuple]]:

@@ -7,7 +7,7 @@ import pytest
 
 from starforge import jobs
 from starforge.plans import (audits, changes, cleansing, dated_star, dimensions, facts, history, masters,
-                             portal, prior, reports, silver, star)
+                             order_star, portal, prior, reports, silver, star)
 from starforge.sources import bronze
 from starforge.streaming import landing as streaming
 from starforge.streaming import star as star_streaming
@@ -88,6 +88,7 @@ CASES = {
     "fact_change_feed": (jobs.fact_change_feed, changes.CHANGES_SQL),
     "monthly_report_as_of_load": (jobs.monthly_report_as_of_load, changes.REPORTS_AFTER_EACH_LOAD_SQL),
     "late_rows_by_dealer": (jobs.late_rows_by_dealer, audits.LATE_ROWS_BY_DEALER_SQL),
+    "order_star_load": (jobs.order_star_load, order_star.DESCRIBED_LINES_SQL),
     "revenue_by_dealer_bucketed": (jobs.revenue_by_dealer_bucketed, reports.REVENUE_BY_DEALER_SQL),
     "star_backfill": (jobs.star_backfill, star.INCREMENTAL_STAR_LOAD_SQL),
     "dealer_history_backfill": (jobs.dealer_history_backfill, history.DEALER_SCD2_HISTORY_SQL),
