@@ -152,28 +152,21 @@ def resent_sales_corrections(landing: DataFrame) -> DataFrame:
     """Sales (all descriptive fields equal, NULL matching NULL) sent in several loads
     with different revenue; revenue of the first and of the last load.
 
-    Distinct loads and distinct revenue values are counted (Spark aggregates by
-    (sale, value) first), never collected, so a sale repeated a billion times costs
-    counters, not lists. Revenue per load is summed first; the first and last load's
-    sums are then picked from at most one row per load.
+    The landing is read once and summed up per sale and load, so a sale repeated a billion
+    times costs one row per load. A sale has different revenues if their smallest and largest
+    differ, or if only some are NULL.
     """
-    per_sale = landing.groupBy(*_SALE_FIELDS).agg(
-        F.countDistinct("load_id").alias("loads"),
-        (F.countDistinct("revenue") + F.max(F.col("revenue").isNull()).cast("int"))
-        .alias("values"))
-    changed = per_sale.where((F.col("loads") >= 2) & (F.col("values") >= 2))
-    per_load = landing.groupBy(*_SALE_FIELDS, "load_id").agg(F.sum("revenue").alias("rs"))
-    ends = per_load.groupBy(*_SALE_FIELDS).agg(
+    per_load = landing.groupBy(*_SALE_FIELDS, "load_id").agg(
+        F.sum("revenue").alias("rs"), F.min("revenue").alias("low"), F.max("revenue").alias("high"),
+        F.max(F.col("revenue").isNull()).alias("some_null"))
+    per_sale = per_load.groupBy(*_SALE_FIELDS).agg(
         F.min("load_id").alias("first_load"), F.max("load_id").alias("last_load"),
         F.min(F.struct("load_id", "rs"))["rs"].alias("first_revenue"),
-        F.max(F.struct("load_id", "rs"))["rs"].alias("last_revenue"))
-    cond = None
-    for c in _SALE_FIELDS:
-        term = F.col(f"c.{c}").eqNullSafe(F.col(f"e.{c}"))
-        cond = term if cond is None else cond & term
-    joined = changed.alias("c").join(ends.alias("e"), cond, "inner")
-    return joined.select(*[F.col(f"c.{c}").alias(c) for c in _SALE_FIELDS],
-                         "first_load", "last_load", "first_revenue", "last_revenue")
+        F.max(F.struct("load_id", "rs"))["rs"].alias("last_revenue"),
+        F.min("low").alias("low"), F.max("high").alias("high"), F.max("some_null").alias("some_null"))
+    changed = (F.col("low") != F.col("high")) | (F.col("some_null") & F.col("low").isNotNull())
+    return per_sale.where((F.col("first_load") < F.col("last_load")) & changed).select(
+        *_SALE_FIELDS, "first_load", "last_load", "first_revenue", "last_revenue")
 
 
 RESENT_SALES_CORRECTIONS_SQL = """

@@ -52,16 +52,12 @@ def rev_per_unit_quantiles(landing: DataFrame) -> DataFrame:
 def heavy_models(landing: DataFrame, share: float = 0.01) -> DataFrame:
     """Models holding at least ``share`` of the rows that carry a model code.
 
-    One scan feeds a rollup that yields both the per-model counts (combined map-side)
-    and the overall count; the overall count is a single row joined back. The counts
-    are exact, so the listed models and their row numbers are too.
+    The rows per model, combined map-side, are shuffled once; both the list and the overall count,
+    a single row, are read from them. The counts are exact, so the listed models and their row
+    numbers are too.
     """
-    counts = (landing.where(F.col("model_id").isNotNull())
-              .rollup("model_id")
-              .agg(F.count(F.lit(1)).alias("est_rows"), F.grouping_id().alias("_gid")))
-    total = counts.where(F.col("_gid") == 1).select(F.col("est_rows").alias("_n"),
-                                                    F.lit(0).alias("_one"))
-    models = counts.where(F.col("_gid") == 0).withColumn("_one", F.lit(0))
-    joined = models.join(F.broadcast(total), "_one")
-    return joined.where(F.col("est_rows") >= F.lit(share) * F.col("_n")).select(
+    models = landing.where(F.col("model_id").isNotNull()).groupBy("model_id").agg(
+        F.count(F.lit(1)).alias("est_rows"))
+    total = models.agg(F.sum("est_rows")).scalar()
+    return models.where(F.col("est_rows") >= F.lit(share) * total).select(
         "model_id", "est_rows")

@@ -129,17 +129,16 @@ WHERE rank <= 10
 def dealer_month_over_month(landing: DataFrame) -> DataFrame:
     """Each dealer's monthly revenue against the calendar month before.
 
-    The previous month is found with an equi-join on (dealer, month - 1), not with
-    ``lag``, so a month without sales is never mistaken for the previous one.
+    The previous row of a dealer counts only if it is the calendar month before, so a month
+    without sales is never mistaken for the previous one. A dealer has one row per month.
     """
     monthly = (landing.select("dealer_id", sale_day().alias("day"), "revenue")
                .where(F.col("dealer_id").isNotNull() & F.col("day").isNotNull())
                .groupBy("dealer_id", F.trunc("day", "month").alias("month_start"))
                .agg(F.sum("revenue").alias("revenue")))
-    prev = monthly.select("dealer_id",
-                          F.add_months("month_start", 1).alias("month_start"),
-                          F.col("revenue").alias("prev_revenue"))
-    joined = monthly.join(prev, ["dealer_id", "month_start"], "left")
+    by_month = Window.partitionBy("dealer_id").orderBy("month_start")
+    follows = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
+    joined = monthly.withColumn("prev_revenue", F.when(follows, F.lag("revenue").over(by_month)))
     growth = F.when(F.col("prev_revenue") != 0,
                     (F.col("revenue") - F.col("prev_revenue")).cast("double")
                     / F.col("prev_revenue").cast("double"))
@@ -278,19 +277,15 @@ GROUP BY 1
 def dealer_skew_report(landing: DataFrame, k: int = 20) -> DataFrame:
     """The k dealers with the most rows and their share of all rows.
 
-    The per-dealer counts and the overall count come from one rollup over the landing;
-    the overall count is one row, joined to the k ranked dealers.
+    Only the dealer codes are read; the overall count needs no column, just the row numbers that
+    Parquet files state.
     """
-    counts = (landing.rollup("dealer_id")
-              .agg(F.count(F.lit(1)).alias("sale_rows"), F.grouping_id().alias("_gid")))
-    total = counts.where(F.col("_gid") == 1).select(F.col("sale_rows").alias("_all"),
-                                                    F.lit(0).alias("_one"))
-    dealers = counts.where((F.col("_gid") == 0) & F.col("dealer_id").isNotNull())
-    ranked = top_k(dealers.select("dealer_id", "sale_rows"),
-                   [F.col("sale_rows").desc(), F.col("dealer_id").asc()], k)
-    joined = ranked.withColumn("_one", F.lit(0)).join(F.broadcast(total), "_one")
-    return joined.select(F.col("rank").cast("int").alias("rank"), "dealer_id", "sale_rows",
-                         (F.col("sale_rows") / F.col("_all")).cast("double").alias("share"))
+    counts = landing.where(F.col("dealer_id").isNotNull()).groupBy("dealer_id").agg(
+        F.count(F.lit(1)).alias("sale_rows"))
+    ranked = top_k(counts, [F.col("sale_rows").desc(), F.col("dealer_id").asc()], k)
+    total = landing.agg(F.count(F.lit(1))).scalar()
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "dealer_id", "sale_rows",
+                         (F.col("sale_rows") / total).cast("double").alias("share"))
 
 
 DEALER_SKEW_REPORT_SQL = """
