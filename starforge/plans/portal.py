@@ -192,17 +192,15 @@ def received_after(records: DataFrame, batches: DataFrame) -> DataFrame:
 SAME_SALE = ["model_id", "dealer_id", "branch_id", "date_id", "units_sold", "revenue"]
 
 
-def combine_sources(landing: DataFrame, conformed: DataFrame,
-                    batches: DataFrame) -> DataFrame:
+def combine_sources(landing: DataFrame, loaded: DataFrame) -> DataFrame:
     """Landing rows plus the portal sales the landing does not already hold, in the
     landing's shape, each in the load that carries it, with its ``source`` ('dms' for the
     dealer system, 'portal').
 
     A portal sale equal to a landed one of the same or an earlier load on codes, day,
     units and revenue (NULL matching NULL) is the same sale reported twice; the landing's
-    row is kept.
+    row is kept. ``loaded`` are conformed portal records with their ``load_id``.
     """
-    loaded = assign_to_loads(conformed, batches)
     # One row per different sale, so a sale that is landed often doesn't swell the join.
     landed = landing.groupBy(*SAME_SALE).agg(F.min("load_id").alias("first_load"))
     cond = F.col("l.first_load") <= F.col("p.load_id")

@@ -3,13 +3,15 @@
 Every load stores the four dimensions, then its own totals per source and key group, once.
 A group's current totals are those of its source's latest load that holds it, so a load
 writes nothing but its own rows and neither system replaces what the other reported.
-Portal records that came in after the last load are stored and read with the next one.
+Portal records that came in after the last load are stored and read with the next one, and so
+are records that the portal delivers only after the load they belong to was finished.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starforge.functions.columns import rev_per_unit
 from starforge.plans import portal
@@ -21,10 +23,37 @@ from starforge.sources.tables import TableStore
 COMBINED = "combined_landing"
 PENDING = "portal_pending"
 QUARANTINE = "portal_quarantine"
+#: The load that each version of a portal record was given to.
+GIVEN = "portal_given"
 #: Folder of the totals, one table for each load.
 LOAD_TOTALS = "source_totals"
 
 MEASURES = ["revenue", "units_sold"]
+GIVEN_SCHEMA = T.StructType([T.StructField("record_id", T.LongType()),
+                             T.StructField("received_at", T.TimestampNTZType()),
+                             T.StructField("load_id", T.LongType())])
+
+
+def give_loads(store: TableStore, conformed: DataFrame, batches: DataFrame) -> DataFrame:
+    """Give each portal record its load, for good, and remember it.
+
+    That is the first load that landed at or after the record's receipt. If that one is finished
+    and never had the record, the next open load takes it; without one, ``load_id`` is NULL and the
+    record has to wait.
+    """
+    loads = load_ids(batches)
+    waiting = [load for load in loads if not store.is_applied(f"sources-{load}")]
+    turns = store.spark.createDataFrame(
+        [(load, min((later for later in waiting if later >= load), default=None)) for load in loads],
+        "load_id long, next_open long")
+    due = portal.assign_to_loads(conformed, batches).join(F.broadcast(turns), "load_id")
+    version = ["record_id", "received_at"]
+    before = store.read_or_empty(GIVEN, GIVEN_SCHEMA)
+    placed = due.drop("load_id").join(before, version, "left").withColumn(
+        "is_new", F.col("load_id").isNull()).withColumn("load_id", F.coalesce("load_id", "next_open"))
+    new = placed.where(F.col("is_new") & F.col("load_id").isNotNull()).select(*GIVEN_SCHEMA.fieldNames())
+    store.write(before.unionByName(new), GIVEN)
+    return placed.drop("next_open", "is_new")
 
 
 def load_sources(store: TableStore, landing: DataFrame, portal_rows: DataFrame,
@@ -40,7 +69,10 @@ def load_sources(store: TableStore, landing: DataFrame, portal_rows: DataFrame,
         portal_rows = portal_rows.unionByName(waiting)
     current = portal.latest_versions(portal_rows)
     store.write(portal.quarantine(current), QUARANTINE)
-    combined = portal.combine_sources(landing, portal.conform(current), batches)
+    placed = give_loads(store, portal.conform(current), batches)
+    late = current.join(placed.where(F.col("load_id").isNull()).select("record_id"), "record_id", "left_semi")
+    pending = portal.received_after(current, batches).unionByName(late)
+    combined = portal.combine_sources(landing, placed.where(F.col("load_id").isNotNull()))
     # Each load is read from its own partition, which few tasks write.
     store.write(combined.hint("rebalance", "load_id"), COMBINED, partition_by=["load_id"])
     rows = store.read(COMBINED)
@@ -53,7 +85,7 @@ def load_sources(store: TableStore, landing: DataFrame, portal_rows: DataFrame,
         store.write(totals.select("source", *FACT_KEYS, *MEASURES, F.lit(load).cast("long").alias("load_id")),
                     f"{LOAD_TOTALS}/load-{load}")
         store.mark_applied(f"sources-{load}")
-    store.write(portal.received_after(current, batches), PENDING)
+    store.write(pending, PENDING)
 
 
 def totals_by_source(store: TableStore, loads: list[int]) -> DataFrame:

@@ -73,7 +73,7 @@ def test_two_sources_keep_a_doubly_reported_sale_once(spark):
     ], "record_id long, model_id string, dealer_id string, dealer_name string, "
        "branch_id string, branch_name string, date_id string, revenue long, "
        "units_sold long, received_at timestamp_ntz")
-    combined = portal.combine_sources(landing, conformed, batches)
+    combined = portal.combine_sources(landing, portal.assign_to_loads(conformed, batches))
     got = sorted((r.model_id, r.revenue, r.load_id, r.source_file) for r in combined.collect())
     assert got == [("AX-M1", 100, 1, "f1"), ("AX-M2", 200, 1, "f1"),
                    ("AX-M3", 300, 1, "portal/11")]

@@ -56,6 +56,31 @@ def test_no_system_replaces_the_other_and_late_records_wait(spark, store):
     assert both == {1: 100, 2: 120, 3: 30}
 
 
+def test_record_delivered_after_its_load_was_finished_joins_the_next(spark, store):
+    # Made-up sales: the portal holds back record 2, received before load 1, until load 1 is finished.
+    days = [dt.datetime(2024, m, 1) for m in (2, 3)]
+    landing = spark.createDataFrame([_landed("AX-M1", 100, 1, 1, days[0])], schemas.SALES_LANDING)
+    sent = _record(1, "AX-M2", "70.00", dt.datetime(2024, 1, 9))
+    held_back = _record(2, "AX-M3", "30.00", dt.datetime(2024, 1, 10))
+
+    def run(records, loads):
+        two_sources.load_sources(store, landing, spark.createDataFrame(records, schemas.PORTAL_SALES),
+                                 spark.createDataFrame(loads, schemas.LOAD_BATCHES))
+        return sorted((r.source, r.model_key, r.revenue) for r in two_sources.totals_by_source(
+            store, [load[0] for load in loads]).collect())
+
+    first = [_load(1, days[0])]
+    assert run([sent], first) == [("dms", 1, 100), ("portal", 2, 70)]
+    assert run([sent, held_back], first) == [("dms", 1, 100), ("portal", 2, 70)]
+    assert [r.record_id for r in store.read(two_sources.PENDING).collect()] == [2]
+    both = [*first, _load(2, days[1])]
+    for _ in range(2):
+        assert run([sent], both) == [("dms", 1, 100), ("portal", 2, 70), ("portal", 3, 30)]
+    assert store.read(two_sources.PENDING).count() == 0
+    given = {(r.record_id, r.load_id) for r in store.read(two_sources.GIVEN).collect()}
+    assert given == {(1, 1), (2, 2)}
+
+
 def test_totals_by_source_match_sql(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     assert_matches_sql(jobs.star_with_portal_by_source(spark, folder), two_sources.TOTALS_BY_SOURCE_SQL, folder)
