@@ -4,9 +4,9 @@ A passage is any 50-byte string. Texts are stored in pieces of about two megabyt
 string has an anchor, the least hash of the 16-byte strings in it, so equal strings have equal
 anchors. Strings whose anchor occurs in one document only can't repeat. The others, cut out with
 their surroundings and without copies, are dealt out by anchor to shards. Each shard sorts its
-suffixes and compares neighbours by their common prefix, which tells for each string the first
-document that holds it; an anchor that fills several shards has their sorted strings merged by
-binary search. Pieces, and never documents, are what a shard hears from.
+suffixes by their first 50 bytes; those that stay together are equal strings, which tells for each
+string the first document that holds it. An anchor that fills several shards has their sorted strings
+merged by binary search. Pieces, and never documents, are what a shard hears from.
 
 A common phrase in otherwise different texts draws them all to its anchor. The passages of such
 anchors are dealt out one by one instead, by 128-bit digests of their own bytes, so that no task
@@ -36,6 +36,11 @@ SHARD_BYTES = 1_000_000
 #: Bytes of surroundings from which the passages of one anchor are dealt out one by one.
 HOT_BYTES = 1_000_000
 
+#: Compression of texts on their way; they make up most of what is shuffled.
+LEVEL = 5
+#: Positions whose hashes are computed together, few enough for the processor's cache.
+_BLOCK = 1 << 15
+
 _MIX2 = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -48,22 +53,29 @@ def _words(data: np.ndarray) -> np.ndarray:
     return words.astype(np.uint64)[:len(data)]
 
 
-def anchor_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of neighbouring passages with one anchor: anchor, first position, number, text."""
-    none = np.zeros(0, np.int64)
-    if len(data) < PASSAGE:
-        return none.astype(np.uint64), none, none, none
+def _anchors(data: np.ndarray) -> np.ndarray:
+    """The anchor of the passage at each position, for at least one passage."""
     words = _words(data)
     least = words[:-8] * MIX
     least ^= least >> np.uint64(29)
-    least = (least ^ words[8:]) * _MIX2
+    least ^= words[8:]
+    least *= _MIX2
     least ^= least >> np.uint64(32)
     reach, width = PASSAGE - _ANCHOR + 1, 1
     while 2 * width <= reach:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
     least = np.minimum(least[:len(least) - reach + width], least[reach - width:])
-    least = least[:len(data) - PASSAGE + 1]
+    return least[:len(data) - PASSAGE + 1]
+
+
+def anchor_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of neighbouring passages with one anchor: anchor, first position, number, text."""
+    none = np.zeros(0, np.int64)
+    if len(data) < PASSAGE:
+        return none.astype(np.uint64), none, none, none
+    least = np.concatenate([_anchors(data[k:k + _BLOCK + PASSAGE - 1])
+                            for k in range(0, len(data) - PASSAGE + 1, _BLOCK)])
     new = np.concatenate(([True], least[1:] != least[:-1]))
     inside = np.zeros(len(least) + 1, np.int32)
     first, last = offsets[:-1], offsets[1:] - PASSAGE + 1
@@ -80,6 +92,12 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]
     return least[start], start, size, np.searchsorted(offsets, start, side="right") - 1
 
 
+def _short(anchors: np.ndarray) -> np.ndarray:
+    """32 bits of each anchor, to find those that repeat with half the bytes. They are other bits than
+    those that choose the bucket. If two anchors share them, their passages are compared in vain."""
+    return (anchors >> np.uint64(20)).astype(np.uint32)
+
+
 def _spread(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     """Positions of all ranges side by side."""
     ends = np.cumsum(size)
@@ -94,10 +112,17 @@ def _digests(data: np.ndarray, start: np.ndarray, size: np.ndarray | int,
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Order of all suffixes, by refining groups of equal beginnings to twice their length.
+    """Order of all suffixes."""
+    return _sort_suffixes(text)[0]
+
+
+def _sort_suffixes(text: np.ndarray, depth: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Order of all suffixes, and for each position where in that order its group starts.
 
-    Groups are sorted by the rank of the suffix that follows the known beginning. Only groups
-    that are still undecided are sorted again.
+    Groups of equal beginnings are refined to twice their length. They are sorted by the rank of the
+    suffix that follows the known beginning. Only groups that are still undecided are sorted again.
+    With a ``depth`` of at least eight, suffixes that agree in so many bytes stay together in a group;
+    those shorter than that may then lie anywhere.
     """
     count = len(text)
     keys = _words(text)
@@ -108,23 +133,25 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     rank = np.zeros(count + 1, np.int64)
     rank[order] = np.maximum.accumulate(np.where(new, np.arange(count), 0)) + 1
     # Texts that end within the first word are told apart by their length.
-    known = 1 if count and not text[-8:].all() else 8
+    known = 1 if depth is None and count and not text[-8:].all() else 8
     while True:
         head = np.flatnonzero(np.concatenate((new, [True])))
         size = np.diff(head)
         open_groups = size > 1
-        if not open_groups.any():
-            return order
+        if known == depth or not open_groups.any():
+            return order, rank[:-1] - 1
         place = _spread(head[:-1][open_groups], size[open_groups])
         suffix = order[place]
-        key = rank[suffix] << 32 | rank[np.minimum(suffix + known, count)]
+        # The two known beginnings overlap where twice their length would go too deep.
+        step = known if depth is None else min(known, depth - known)
+        key = rank[suffix] << 32 | rank[np.minimum(suffix + step, count)]
         sort = np.argsort(key)
         order[place] = suffix[sort]
         key = key[sort]
         fresh = np.concatenate(([True], key[1:] != key[:-1]))
         new[place] = fresh
         rank[order[place]] = np.maximum.accumulate(np.where(fresh, place, 0)) + 1
-        known *= 2
+        known += step
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
@@ -160,15 +187,13 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
 
 def first_holders(text: np.ndarray, place: np.ndarray, holder: np.ndarray) -> np.ndarray:
     """For the passages at ``place`` the least holder of an equal one in the text."""
-    order = suffix_array(text)
-    shared = common_prefixes(text, order, PASSAGE)
-    group = np.cumsum(shared[order] < PASSAGE)
-    number = np.empty(len(text), np.int64)
-    number[order] = group
-    number = number[place]
-    least = np.full(int(group[-1]) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(least, number, holder)
-    return least[number]
+    order, group = _sort_suffixes(text, PASSAGE)
+    holders = np.full(len(text), np.iinfo(np.int64).max)
+    holders[place] = holder
+    head = np.flatnonzero(group[order] == np.arange(len(text)))
+    least = np.empty(len(text), np.int64)
+    least[head] = np.minimum.reduceat(holders[order], head)
+    return least[group[place]]
 
 
 def _merge(text: np.ndarray, parts: list[tuple[np.ndarray, np.ndarray]]) -> None:
@@ -233,11 +258,10 @@ class _Piece:
     def passages(self, hot: list[bytes], parts: int) -> tuple[np.ndarray, ...]:
         """The passages of hot anchors: their places in order of bucket and content, where a new content
         starts, and per content its two digests and bucket. The smallest document comes first."""
-        known = np.sort(np.concatenate([np.frombuffer(x, np.uint64) for x in hot]))
+        known = np.concatenate([np.frombuffer(x, np.uint32) for x in hot])
         if not len(known):
             return (np.zeros(0, np.int64),) * 5
-        at = np.minimum(np.searchsorted(known, self.anchors), len(known) - 1)
-        run = np.flatnonzero(known[at] == self.anchors)
+        run = np.flatnonzero(np.isin(_short(self.anchors), known))
         place = _spread(self.start[run], self.size[run])
         one, two = (_digests(self.data, place, PASSAGE, mix) for mix in (_MIX2, MIX))
         bucket = one % np.uint64(parts)
@@ -253,11 +277,10 @@ class _Piece:
     def contexts(self, repeated: list[bytes], parts: int) -> tuple[np.ndarray, ...]:
         """Of runs with a repeated anchor: their numbers in order of bucket and content, where a new
         content starts, and the bucket of each content. The smallest document comes first."""
-        known = np.sort(np.concatenate([np.frombuffer(x, np.uint64) for x in repeated]))
+        known = np.concatenate([np.frombuffer(x, np.uint32) for x in repeated])
         if not len(known):
             return (np.zeros(0, np.int64),) * 3
-        at = np.minimum(np.searchsorted(known, self.anchors), len(known) - 1)
-        run = np.flatnonzero(known[at] == self.anchors)
+        run = np.flatnonzero(np.isin(_short(self.anchors), known))
         names = _digests(self.data, self.start[run], self.size[run] + PASSAGE - 1) ^ self.anchors[run]
         bucket = self.anchors[run] % np.uint64(parts)
         order = np.lexsort((self.ids[self.text[run]], names, bucket))
@@ -267,7 +290,7 @@ class _Piece:
 
 
 def _pack(data: bytes) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(data)
+    return zstandard.ZstdCompressor(level=LEVEL).compress(data)
 
 
 def _unpack(data: bytes) -> bytes:
@@ -322,7 +345,7 @@ def _see(parts: int):
                 length = np.add.reduceat(length, head)
                 anchors = anchors[head]
                 bucket = anchors % np.uint64(parts)
-                yield _batch([{"bucket": k, "piece": row["piece"], "anchors": anchors[own].tobytes(),
+                yield _batch([{"bucket": k, "piece": row["piece"], "anchors": _short(anchors[own]).tobytes(),
                                "shared": shared[own].tobytes(), "bytes": length[own].tobytes()}
                               for k, own in _by_bucket(bucket)], _SEEN)
         release_memory()
@@ -339,7 +362,7 @@ def _by_bucket(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 def _find_repeated(hot_bytes: int):
     def find(rows: pa.Table) -> pa.Table:
-        anchors = [np.frombuffer(x, np.uint64) for x in rows["anchors"].to_pylist()]
+        anchors = [np.frombuffer(x, np.uint32) for x in rows["anchors"].to_pylist()]
         every = np.concatenate(anchors)
         shared = np.frombuffer(b"".join(rows["shared"].to_pylist()), bool)
         order = np.argsort(every, kind="stable")
@@ -436,8 +459,8 @@ def _remove(parts: int):
                         content = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(place))))
                         names = piece.owners(place)
                         place = place[flags[content] | (names > names[new][content])]
-                        np.add.at(covered, place, 1)
-                        np.add.at(covered, place + PASSAGE, -1)
+                        covered[place] += 1  # a place occurs once
+                        covered[place + PASSAGE] -= 1
                     run, new, bucket = piece.contexts(row["repeated"], parts)
                 if row["repeated"] and len(run):
                     flags = []
@@ -455,8 +478,8 @@ def _remove(parts: int):
                     place = _spread(piece.start[own], piece.size[own])[
                         flags[_spread(flag, piece.size[own])]]
                     place = np.concatenate((place, _spread(piece.start[later], piece.size[later])))
-                    np.add.at(covered, place, 1)
-                    np.add.at(covered, place + PASSAGE, -1)
+                    covered[place] += 1
+                    covered[place + PASSAGE] -= 1
                 gone = np.cumsum(covered[:-1]) > 0
                 edge = np.zeros(len(gone) + 1, bool)
                 edge[piece.offsets] = True

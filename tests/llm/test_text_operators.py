@@ -71,6 +71,19 @@ def test_suffixes_are_in_order_and_share_their_prefixes():
             assert shared[b] == min(50, len(os.path.commonprefix([raw[a:], raw[b:]])))
 
 
+def test_suffixes_sorted_to_a_depth_group_equal_passages():
+    copy = np.random.default_rng(3).integers(0, 256, 400).astype(np.uint8)
+    text = np.concatenate((copy, copy[:70], np.zeros(60, np.uint8), copy[20:], copy))
+    raw, place = text.tobytes(), np.arange(len(text) - 49)
+    order, group = passages._sort_suffixes(text, 50)
+    whole = [k for k in order.tolist() if k in place]
+    assert [raw[k:k + 50] for k in whole] == sorted(raw[k:k + 50] for k in place)
+    for k in place:
+        assert group[k] == group[raw.index(raw[k:k + 50])]
+    assert len({*group[place]}) == len({raw[k:k + 50] for k in place})
+    assert passages.first_holders(text, place, place).tolist() == [raw.index(raw[k:k + 50]) for k in place]
+
+
 def fingerprint(text: str | None) -> int:
     lower = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
     words = re.findall("[^\x20\x09-\x0d]+", lower)
