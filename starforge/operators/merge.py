@@ -75,7 +75,8 @@ def apply_scd2(history: DataFrame, snapshot: DataFrame, code: str, attribute: st
         F.lit(True).alias("_sf_open"))
     snap = snapshot.select(code, F.col(attribute).alias("_sf_new"),
                            F.lit(True).alias("_sf_seen"))
-    joined = open_rows.join(snap, code, "full")
+    # Both sides grow with the members and meet in every batch, so neither is broadcast.
+    joined = open_rows.join(snap.hint("merge"), code, "full")
     differs = ~F.col("_sf_old").eqNullSafe(F.col("_sf_new"))
     has_open = F.col("_sf_open").isNotNull()
     seen = F.col("_sf_seen").isNotNull()
