@@ -27,8 +27,11 @@ def filter_equal_columns(df: DataFrame, a: str, b: str) -> DataFrame:
 def exact_duplicates(df: DataFrame, count_name: str = "copies") -> DataFrame:
     """Distinct full rows occurring more than once, with their number of occurrences.
 
-    Grouping by every column treats NULL as equal to NULL.
+    Grouping by every column treats NULL as equal to NULL. Rows whose hash occurs once can't have a
+    copy and are left out before, as most of a table would otherwise fill the memory of the tasks.
     """
-    return (df.groupBy(*df.columns)
+    hashed = df.withColumn("_sf_hash", F.xxhash64(*df.columns))
+    repeated = hashed.groupBy("_sf_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_sf_hash")
+    return (hashed.join(repeated, "_sf_hash", "left_semi").groupBy(*df.columns)
             .agg(F.count(F.lit(1)).alias(count_name))
             .where(F.col(count_name) > 1))
