@@ -51,8 +51,11 @@ def write_silver_partitioned(landing: DataFrame, path: str,
 
     With ``replace_only_present`` only the loads present in ``landing`` are rewritten
     (dynamic partition overwrite); other stored loads stay untouched.
+
+    Rows are brought together by load in parts of bounded size first, so that no task has to sort
+    a whole input file by load, and a load has few files.
     """
-    sink_parquet(enrich(landing), path, partition_by=["load_id"],
+    sink_parquet(enrich(landing).hint("rebalance", "load_id"), path, partition_by=["load_id"],
                  dynamic=replace_only_present)
 
 
