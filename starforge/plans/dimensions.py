@@ -80,19 +80,22 @@ def merge_dimension(stored: DataFrame | None, cands: DataFrame, spec: DimensionS
     keys. In both modes new members get keys after the largest stored key, in ``order`` (columns of
     the candidates, by default the code). ``given`` holds all keys ever given, if the stored table
     lacks some.
+
+    Both sides grow with the business and meet again in every load, so they are joined where they
+    lie: neither is ever collected to be broadcast.
     """
     if stored is None:
         stored = cands.sparkSession.createDataFrame([], spec.schema)
     if mode == "overwrite":
-        kept = cands.join(stored.select(spec.code, spec.key), spec.code)
+        kept = cands.join(stored.select(spec.code, spec.key).hint("merge"), spec.code)
     elif spec.attribute:
         hits = cands.select(spec.code, F.struct(F.col(spec.attribute).alias("new")).alias("_sf_hit"))
-        kept = stored.join(hits, spec.code, "left").withColumn(
+        kept = stored.join(hits.hint("merge"), spec.code, "left").withColumn(
             spec.attribute, F.when(F.col("_sf_hit").isNotNull(), F.col("_sf_hit.new"))
             .otherwise(F.col(spec.attribute)))
     else:
         kept = stored
-    new = assign_keys(cands.join(stored.select(spec.code), spec.code, "left_anti"),
+    new = assign_keys(cands.join(stored.select(spec.code).hint("merge"), spec.code, "left_anti"),
                       order or spec.code, spec.key, stored if given is None else given, label=spec.table)
     return kept.select(*spec.columns).unionByName(new.select(*spec.columns))
 
