@@ -4,7 +4,8 @@ Keys are resolved with one left join per dimension on the business code, so a sa
 whose code is NULL (or unknown) keeps its row with a NULL key. No join is forced to
 broadcast: the dimensions are read back from storage, Spark knows their size, and it
 broadcasts them only below ``spark.sql.autoBroadcastJoinThreshold``; above that it
-shuffles, and adaptive execution splits the partition of a hot dealer.
+shuffles, and adaptive execution splits the partition of a hot dealer. Loads that follow
+each other shuffle at any size, as each would broadcast the whole dimensions again.
 """
 
 from __future__ import annotations
@@ -27,18 +28,21 @@ _JOIN_ORDER = (DIM_MODEL, DIM_DEALER, DIM_DATE, DIM_BRANCH)
 
 
 def resolve_keys(rows: DataFrame, dims: dict[str, DataFrame],
-                 specs: tuple[DimensionSpec, ...] = _JOIN_ORDER) -> DataFrame:
-    """Attach the surrogate key of each code, NULL when a code has no member."""
+                 specs: tuple[DimensionSpec, ...] = _JOIN_ORDER, one_of_many: bool = False) -> DataFrame:
+    """Attach the surrogate key of each code, NULL when a code has no member.
+
+    ``one_of_many`` tells that the rows are one load in a series: no dimension is broadcast then.
+    """
     out = rows
     for spec in specs:
         dim = dims[spec.table].select(spec.code, spec.key)
-        out = out.join(dim, spec.code, "left")
+        out = out.join(dim.hint("shuffle_hash") if one_of_many else dim, spec.code, "left")
     return out
 
 
-def fact_rows(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def fact_rows(rows: DataFrame, dims: dict[str, DataFrame], one_of_many: bool = False) -> DataFrame:
     """One fact row per sale row (repeats kept): three measures and four keys."""
-    resolved = resolve_keys(rows.select(*SALE_CODES, "revenue", "units_sold"), dims)
+    resolved = resolve_keys(rows.select(*SALE_CODES, "revenue", "units_sold"), dims, one_of_many=one_of_many)
     return resolved.select(
         "revenue", "units_sold", rev_per_unit().alias("rev_per_unit"),
         "branch_key", "dealer_key", "date_key", "model_key")

@@ -164,7 +164,7 @@ def store_codes(store: TableStore, rows: DataFrame, spec: DimensionSpec) -> None
 def _store_totals(store: TableStore, rows: DataFrame, part: str) -> None:
     """Store the totals per load and group, with the keys of the stored dimensions."""
     totals = rows.groupBy("load_id", *SALE_CODES).agg(*[F.sum(m).alias(m) for m in MEASURES])
-    store.write(resolve_keys(totals, read_dimensions(store)).select(*LOAD_TOTALS_SCHEMA.fieldNames()),
+    store.write(resolve_keys(totals, read_dimensions(store), one_of_many=True).select(*LOAD_TOTALS_SCHEMA.fieldNames()),
                 f"{FACT_TOTALS}/{part}")
 
 

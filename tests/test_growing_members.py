@@ -4,7 +4,9 @@ from pyspark.sql import functions as F
 
 from starforge.operators.merge import apply_scd2
 from starforge.operators.quality import exact_duplicates
-from starforge.plans.dimensions import DIM_BRANCH, merge_dimension
+from starforge.plans import star
+from starforge.plans.dimensions import DIM_BRANCH, DIMENSIONS, merge_dimension
+from starforge.plans.facts import fact_rows, resolve_keys
 from starforge.plans.history import history_schema
 from starforge.plans.silver import write_silver_partitioned
 from starforge.sources.schemas import SALES_LANDING
@@ -25,6 +27,33 @@ def test_members_are_merged_without_broadcasts(spark):
     assert "Broadcast" not in plan(dated) and dated.count() == 2
 
 
+def test_a_load_in_a_series_finds_its_keys_without_broadcasts(spark):
+    rows = spark.createDataFrame([("m", "d", None, "d", 6, 2), ("m", "x", "b", "d", 1, 0)], """
+        model_id string, dealer_id string, branch_id string, date_id string, revenue long, units_sold long""")
+    dims = {spec.table: spark.createDataFrame([(spec.code[0], k)], f"{spec.code} string, {spec.key} long")
+            for k, spec in enumerate(DIMENSIONS)}
+    fact = fact_rows(rows, dims, one_of_many=True)
+    assert "Broadcast" not in plan(fact)
+    assert {tuple(row) for row in fact.collect()} == {(6, 2, 3.0, None, 2, 3, 0), (1, 0, None, 1, None, 3, 0)}
+
+
+def test_stored_totals_of_a_load_need_no_broadcast(spark, store, monkeypatch):
+    plans = []
+
+    def seen(*args, **kwargs):
+        plans.append(plan(resolve_keys(*args, **kwargs)))
+        return resolve_keys(*args, **kwargs)
+
+    monkeypatch.setattr(star, "resolve_keys", seen)
+    landed = spark.range(1, 3).select(*[F.col("id").cast(field.dataType).alias(field.name)
+                                        if field.name != "ingested_at"
+                                        else F.lit("2024-01-01").cast(field.dataType).alias(field.name)
+                                        for field in SALES_LANDING.fields])
+    star.incremental_load(landed, store, replay=True)
+    assert len(plans) == 2 and not any("Broadcast" in text for text in plans)
+    assert star.final_fact(store).count() == 2
+
+
 def test_rows_without_copies_are_left_out_first(spark):
     rows = spark.createDataFrame([("a", None), ("a", None), (None, "a"), ("b", "c")], "x string, y string")
     copies = exact_duplicates(rows)
