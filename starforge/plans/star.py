@@ -328,7 +328,7 @@ def overwrite_star(landing: DataFrame, store: TableStore) -> DataFrame:
     for load in load_ids(landing):
         batch = load_batch(rows, load)
         dims = store_dimensions(store, batch, mode="overwrite")
-        store.write(fact_rows(batch, dims).select(*FACT_COLUMNS), FACT)
+        store.write(fact_rows(batch, dims, one_of_many=True).select(*FACT_COLUMNS), FACT)
     return store.read_or_empty(FACT, FACT_SCHEMA).select(*FACT_COLUMNS)
 
 

@@ -67,3 +67,16 @@ def test_a_load_has_one_file_however_many_files_landed(spark, tmp_path):
                                       for field in SALES_LANDING.fields]).repartition(8)
     write_silver_partitioned(landed, str(tmp_path / "silver"))
     assert len(list((tmp_path / "silver").rglob("load_id=1/*.parquet"))) == 1
+
+
+def test_an_overwritten_star_is_written_without_broadcasts(spark, store, monkeypatch):
+    plans = []
+
+    def seen(*args, **kwargs):
+        plans.append(plan(fact_rows(*args, **kwargs)))
+        return fact_rows(*args, **kwargs)
+
+    monkeypatch.setattr(star, "fact_rows", seen)
+    landed = spark.createDataFrame([("m", "d", "n", "b", "n", "t", 6, 2, 1, "f", None)], SALES_LANDING)
+    assert [tuple(row) for row in star.overwrite_star(landed, store).collect()] == [(6, 2, 3.0, 1, 1, 1, 1)]
+    assert len(plans) == 1 and "Broadcast" not in plans[0]
