@@ -84,6 +84,21 @@ def test_files_land_once_however_often_they_come(spark, store):
     assert _rows(landed) == _rows(landing.distinct())
 
 
+def test_only_changed_files_are_compared_row_by_row(spark, store, monkeypatch):
+    compared, land_rows = [], bronze._land_rows
+
+    def seen(store, rows, *args):
+        compared.append(rows.count())
+        land_rows(store, rows, *args)
+
+    monkeypatch.setattr(bronze, "_land_rows", seen)
+    landing = _landing(spark, [GOLDEN[0], GOLDEN[0], GOLDEN[1]])
+    for delivery in (landing, landing.repartition(3), landing.distinct(), landing.unionByName(landing.limit(1))):
+        bronze.land_files(store, delivery, "dms", F.col("source_file"))
+    assert compared == [3, 2, 4]
+    assert _rows(bronze.account_for_files(store)) == [("dms", "file-1", 4, 2)]
+
+
 def test_rows_that_differ_only_in_null_have_other_digests(spark):
     rows = spark.createDataFrame([(None, "a"), ("a", None), (None, None), ("", "a")], "x string, y string")
     assert rows.select(bronze.row_digest(["x", "y"])).distinct().count() == 4
