@@ -7,7 +7,7 @@ of the deliveries of one sale, only those of the latest load stay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.plans.silver import enrich
@@ -32,17 +32,12 @@ def judge_deliveries(landing: DataFrame) -> DataFrame:
     """Each distinct tidied row with ``copies``, how often it landed, and ``is_latest``, whether no
     later load delivered the same sale.
 
-    The latest load of each sale is found by aggregation and joined back, so that a sale with very
-    many deliveries is combined before the shuffle and its join partition can be split.
+    Whole rows are shuffled once, by sale: copies and the sale's latest load are both found there.
     """
-    distinct = tidy(landing).groupBy(*schemas.LANDING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    latest = distinct.groupBy(*SALE).agg(F.max("load_id").alias("latest_load")).select(
-        "latest_load", *[F.col(c).alias(f"sale_{c}") for c in SALE])
-    match = F.lit(True)
-    for c in SALE:
-        match = match & F.col(c).eqNullSafe(F.col(f"sale_{c}"))
-    return distinct.join(latest, match).select(
-        *schemas.LANDING_COLUMNS, "copies", (F.col("load_id") == F.col("latest_load")).alias("is_latest"))
+    distinct = tidy(landing).repartition(*SALE).groupBy(*schemas.LANDING_COLUMNS).agg(
+        F.count(F.lit(1)).alias("copies"))
+    latest_load = F.max("load_id").over(Window.partitionBy(*SALE))
+    return distinct.select(*schemas.LANDING_COLUMNS, "copies", (F.col("load_id") == latest_load).alias("is_latest"))
 
 
 def removed_rows(judged: DataFrame) -> DataFrame:

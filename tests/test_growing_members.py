@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from starforge.operators.merge import apply_scd2
 from starforge.operators.quality import exact_duplicates
 from starforge.plans import star
+from starforge.plans.cleansing import judge_deliveries
 from starforge.plans.dimensions import DIM_BRANCH, DIMENSIONS, merge_dimension
 from starforge.plans.facts import fact_rows, resolve_keys
 from starforge.plans.history import history_schema
@@ -80,3 +81,12 @@ def test_an_overwritten_star_is_written_without_broadcasts(spark, store, monkeyp
     landed = spark.createDataFrame([("m", "d", "n", "b", "n", "t", 6, 2, 1, "f", None)], SALES_LANDING)
     assert [tuple(row) for row in star.overwrite_star(landed, store).collect()] == [(6, 2, 3.0, 1, 1, 1, 1)]
     assert len(plans) == 1 and "Broadcast" not in plans[0]
+
+
+def test_whole_rows_are_shuffled_once_for_cleansing(spark):
+    sale = ("m", "d", "n", "b", "n", "t", 6, 2)
+    landed = spark.createDataFrame([(*sale, load, "f", None) for load in (1, 1, 2)], SALES_LANDING)
+    judged = judge_deliveries(landed)
+    assert sorted((row["load_id"], row["copies"], row["is_latest"]) for row in judged.collect()) == [
+        (1, 2, False), (2, 1, True)]
+    assert plan(judged).split("Initial Plan")[-1].count("Exchange") == 1
