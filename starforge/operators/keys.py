@@ -9,8 +9,7 @@ PARTITION BY it moves every row into a single task. ``number_rows`` instead sort
 rows across the cluster (range partitioning), tags each row with its partition and
 position, and stores that table once. It then counts the rows of each partition (one
 small number per partition and group, the same bookkeeping ``RDD.zipWithIndex`` does)
-and joins the resulting offset, one row per partition, to the rows, which never leave their
-partition. Storing the sorted rows first matters: range boundaries are sampled, so two
+and adds the resulting offset of its partition to each row; no row leaves its partition. Storing the sorted rows first matters: range boundaries are sampled, so two
 evaluations of the sort could split the rows differently.
 """
 
@@ -77,6 +76,11 @@ def number_rows(df: DataFrame, order_by: list[str], key: str,
         offsets.append((*group, r[_PART], first_key + offset - r["first"]))
         running[group] = offset + r["n"]
 
+    if not by:  # one offset per partition: looked up in place, without a join
+        known = dict(offsets)
+        lookup = F.array(*[F.lit(known.get(part, 0)).cast("long") for part in range(max(known, default=0) + 1)])
+        return located.select(*df.columns, (F.get(lookup, F.col(_PART).cast("int")) + F.col(_LOCAL)).alias(key))
+
     schema = T.StructType([T.StructField(f"{c}_of_group", stored.schema[c].dataType) for c in by]
                           + [T.StructField("_sf_in", T.LongType()), T.StructField("_sf_offset", T.LongType())])
     match = F.col(_PART) == F.col("_sf_in")

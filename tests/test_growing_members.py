@@ -22,7 +22,7 @@ def test_members_are_merged_without_broadcasts(spark):
     stored = spark.createDataFrame([("a", "old", 4), ("c", "c", 7)], DIM_BRANCH.schema)
     merged = merge_dimension(stored, found, DIM_BRANCH)
     assert {tuple(row) for row in merged.collect()} == {("a", "new", 4), ("c", "c", 7), ("b", None, 8)}
-    assert "SortMergeJoin" in plan(merged)
+    assert "SortMergeJoin" in plan(merged) and "Broadcast" not in plan(merged)
     history = spark.createDataFrame([], history_schema(DIM_BRANCH))
     dated = apply_scd2(history, found, "branch_id", "branch_name", F.lit("2024-01-01").cast("timestamp_ntz"))
     assert "Broadcast" not in plan(dated) and dated.count() == 2
