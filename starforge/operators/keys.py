@@ -9,8 +9,9 @@ PARTITION BY it moves every row into a single task. ``number_rows`` instead sort
 rows across the cluster (range partitioning), tags each row with its partition and
 position, and stores that table once. It then counts the rows of each partition (one
 small number per partition and group, the same bookkeeping ``RDD.zipWithIndex`` does)
-and adds the resulting offset of its partition to each row; no row leaves its partition. Storing the sorted rows first matters: range boundaries are sampled, so two
-evaluations of the sort could split the rows differently.
+and adds the resulting offset of its partition to each row; no row leaves its partition.
+Storing the sorted rows first matters: range boundaries are sampled, so two evaluations of
+the sort could split the rows differently.
 """
 
 from __future__ import annotations

@@ -346,17 +346,14 @@ def publish_star(store: TableStore, schema: str = "gold") -> dict[str, str]:
 def compare_stars(loadwise: TableStore, one_pass: TableStore) -> DataFrame:
     """Rows of each table in two stars, and the rows that only one of them holds.
 
-    Rows are compared in every column, NULL equal to NULL and repeats counted. Only a digest and a
-    number per row are shuffled.
+    Rows are compared in every column, NULL equal to NULL and repeats counted.
     """
     result = None
     for name in [*[spec.table for spec in DIMENSIONS], FACT]:
         sides = [final_fact(store) if name == FACT else store.read(name) for store in (loadwise, one_pass)]
         columns = sides[0].columns
-        signed = [side.select(F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
-                              .alias("row"), F.lit(sign).alias("sign"))
-                  for side, sign in zip(sides, (1, -1), strict=True)]
-        rows = signed[0].unionByName(signed[1]).groupBy("row").agg(
+        signed = [side.select(*columns, F.lit(sign).alias("sign")) for side, sign in zip(sides, (1, -1), strict=True)]
+        rows = signed[0].unionByName(signed[1]).groupBy(*columns).agg(
             F.count_if(F.col("sign") > 0).alias("left"), F.count_if(F.col("sign") < 0).alias("right"))
         counted = rows.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(alias) for c, alias in (
             (F.col("left"), "loadwise_rows"), (F.col("right"), "one_pass_rows"),

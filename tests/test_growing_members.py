@@ -11,6 +11,7 @@ from starforge.plans.facts import fact_rows, resolve_keys
 from starforge.plans.history import history_schema
 from starforge.plans.silver import write_silver_partitioned
 from starforge.sources.schemas import SALES_LANDING
+from starforge.sources.tables import TableStore
 
 
 def plan(df) -> str:
@@ -90,3 +91,15 @@ def test_whole_rows_are_shuffled_once_for_cleansing(spark):
     assert sorted((row["load_id"], row["copies"], row["is_latest"]) for row in judged.collect()) == [
         (1, 2, False), (2, 1, True)]
     assert plan(judged).split("Initial Plan")[-1].count("Exchange") == 1
+
+
+def test_stars_are_compared_by_value_where_their_rows_lie(spark, tmp_path):
+    stores = [TableStore(spark, str(tmp_path / name)) for name in "ab"]
+    landed = spark.createDataFrame([("m", "d", "n", "b", None, None, 6, 0, 1, "f", None)], SALES_LANDING)
+    for one in stores:
+        star.apply_load(one, landed)
+    compared = star.compare_stars(*stores)
+    assert "sha2" not in plan(compared)
+    assert sorted(tuple(row) for row in compared.collect()) == [
+        ("dim_branch", 1, 1, 0), ("dim_date", 0, 0, 0), ("dim_dealer", 1, 1, 0), ("dim_model", 1, 1, 0),
+        ("fact_sales", 1, 1, 0)]
