@@ -81,7 +81,7 @@ def load_sources(store: TableStore, landing: DataFrame, portal_rows: DataFrame,
             continue
         batch = load_batch(rows, load)
         dims = store_dimensions(store, batch)
-        totals = resolve_keys(grain_totals(batch, ["source", *SALE_CODES]), dims)
+        totals = resolve_keys(grain_totals(batch, ["source", *SALE_CODES]), dims, one_of_many=True)
         store.write(totals.select("source", *FACT_KEYS, *MEASURES, F.lit(load).cast("long").alias("load_id")),
                     f"{LOAD_TOTALS}/load-{load}")
         store.mark_applied(f"sources-{load}")
