@@ -19,20 +19,20 @@ def distinct_members(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def latest_members(df: DataFrame, code: str, attribute: str | None,
-                   recency: str | list[str] = "ingested_at") -> DataFrame:
-    """One row per non-NULL code; its attribute comes from its most recent row.
+                   recency: str | list[str] = "ingested_at", by: list[str] | None = None) -> DataFrame:
+    """One row per non-NULL code (and ``by`` group); its attribute comes from its most recent row.
 
     ``recency`` may list several columns compared in order (for instance a load
     number, then the landing time). Ties go to the greatest attribute value, and the
     attribute is NULL only when every tied value is NULL.
     """
-    rows = df.where(F.col(code).isNotNull())
+    rows, by = df.where(F.col(code).isNotNull()), by or []
     if attribute is None:
-        return rows.select(code).distinct()
+        return rows.select(*by, code).distinct()
     *first, last = [recency] if isinstance(recency, str) else recency
     # One row per name a code ever had: this step hashes, so only its few rows get sorted.
-    names = rows.groupBy(code, attribute, *first).agg(F.max(last).alias(last))
-    return names.groupBy(code).agg(latest_value(attribute, F.struct(*first, last)).alias(attribute))
+    names = rows.groupBy(*by, code, attribute, *first).agg(F.max(last).alias(last))
+    return names.groupBy(*by, code).agg(latest_value(attribute, F.struct(*first, last)).alias(attribute))
 
 
 def lookup_keys(members: DataFrame, dim: DataFrame, code: str, key: str) -> DataFrame:

@@ -14,14 +14,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.functions.columns import model_category
 from starforge.operators.keys import assign_keys
 from starforge.operators.members import latest_members
-from starforge.session import side_by_side
+from starforge.session import scratch_path, side_by_side
 
 
 @dataclass(frozen=True)
@@ -100,6 +100,46 @@ def merge_dimension(stored: DataFrame | None, cands: DataFrame, spec: DimensionS
     return kept.select(*spec.columns).unionByName(new.select(*spec.columns))
 
 
+def merge_loads(stored: DataFrame | None, rows: DataFrame, spec: DimensionSpec,
+                recency: str = "ingested_at") -> DataFrame:
+    """Merge several loads, which follow each other by ``load_id``, into a dimension in one pass.
+
+    Gives each member as it stands from load ``since`` (NULL: as stored before) until, not including,
+    load ``until`` (NULL: the last one). :func:`after_load` picks the table that merging the loads one
+    by one would leave after any of them: stored keys stay, and members new in an earlier load get
+    smaller keys.
+    """
+    spark = rows.sparkSession
+    if stored is None:
+        stored = spark.createDataFrame([], spec.schema)
+    by_code = Window.partitionBy(spec.code).orderBy("since")
+    if spec.rule == "latest":
+        named = latest_members(rows, spec.code, spec.attribute, recency, ["load_id"]).withColumnRenamed("load_id", "since")
+        changes = named.withColumn("_sf_old", F.lag(F.struct(spec.attribute)).over(by_code)).where(
+            F.col("_sf_old").isNull() | ~F.col(f"_sf_old.{spec.attribute}").eqNullSafe(F.col(spec.attribute))).drop("_sf_old")
+    else:
+        changes = rows.where(F.col(spec.code).isNotNull()).groupBy(spec.code).agg(F.min("load_id").alias("since"))
+        if spec.rule == "category":
+            changes = changes.withColumn(spec.attribute, model_category(spec.code))
+    path = scratch_path(spark, f"{spec.table}-changes")
+    changes.withColumn("until", F.lead("since").over(by_code)).write.parquet(path)
+    changes = spark.read.parquet(path)
+
+    firsts = changes.groupBy(spec.code).agg(F.min("since").alias("_sf_first"))
+    new = assign_keys(firsts.join(stored.select(spec.code), spec.code, "left_anti"), ["_sf_first", spec.code],
+                      spec.key, stored, label=spec.table)
+    keys = stored.select(spec.code, spec.key).unionByName(new.select(spec.code, spec.key))
+    before = stored.join(firsts, spec.code, "left").select(
+        *spec.columns, F.lit(None).cast("long").alias("since"), F.col("_sf_first").alias("until"))
+    return before.unionByName(changes.join(keys, spec.code).select(*spec.columns, "since", "until"))
+
+
+def after_load(merged: DataFrame, spec: DimensionSpec, load: int) -> DataFrame:
+    """The dimension after one of the loads that :func:`merge_loads` merged."""
+    return merged.where((F.col("since").isNull() | (F.col("since") <= load))
+                        & (F.col("until").isNull() | (F.col("until") > load))).select(*spec.columns)
+
+
 def overwrite_dimension(stored: DataFrame | None, cands: DataFrame,
                         spec: DimensionSpec) -> DataFrame:
     """Replace the dimension by the batch's members, reusing keys of stored members."""

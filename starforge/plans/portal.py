@@ -192,24 +192,36 @@ def received_after(records: DataFrame, batches: DataFrame) -> DataFrame:
 SAME_SALE = ["model_id", "dealer_id", "branch_id", "date_id", "units_sold", "revenue"]
 
 
-def combine_sources(landing: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Landing rows plus the portal sales the landing does not already hold, in the
-    landing's shape, each in the load that carries it, with its ``source`` ('dms' for the
-    dealer system, 'portal').
+def only_in_portal(landing: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The portal sales the landing does not already hold, in the landing's shape, each in the load
+    that carries it.
 
     A portal sale equal to a landed one of the same or an earlier load on codes, day,
     units and revenue (NULL matching NULL) is the same sale reported twice; the landing's
     row is kept. ``loaded`` are conformed portal records with their ``load_id``.
     """
-    # One row per different sale, so a sale that is landed often doesn't swell the join.
-    landed = landing.groupBy(*SAME_SALE).agg(F.min("load_id").alias("first_load"))
+    # Both systems' sales meet in one grouping, so only those that both report get joined.
+    sales = landing.select(*SAME_SALE, "load_id", F.lit(False).alias("sent")).unionByName(
+        loaded.select(*SAME_SALE, F.lit(None).cast("long").alias("load_id"), F.lit(True).alias("sent")))
+    landed = sales.groupBy(*SAME_SALE).agg(F.min("load_id").alias("first_load"), F.max("sent").alias("sent")).where(
+        F.col("sent") & F.col("first_load").isNotNull())
     cond = F.col("l.first_load") <= F.col("p.load_id")
     for c in SAME_SALE:
         cond = cond & F.col(f"p.{c}").eqNullSafe(F.col(f"l.{c}"))
     fresh = loaded.alias("p").join(landed.alias("l"), cond, "left_anti")
-    portal_rows = fresh.select(
+    return fresh.select(
         *[c for c in schemas.LANDING_COLUMNS if c not in ("source_file", "ingested_at")],
         F.concat(F.lit("portal/"), F.col("record_id").cast("string")).alias("source_file"),
         F.col("received_at").alias("ingested_at")).select(*schemas.LANDING_COLUMNS)
+
+
+def label_sources(landing: DataFrame, portal_rows: DataFrame) -> DataFrame:
+    """Sales of both systems in the landing's shape, with their ``source`` ('dms' for the dealer
+    system, 'portal')."""
     return (landing.select(*schemas.LANDING_COLUMNS, F.lit("dms").alias("source"))
             .unionByName(portal_rows.withColumn("source", F.lit("portal"))))
+
+
+def combine_sources(landing: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Landing rows plus the portal sales that only the portal reports, with their ``source``."""
+    return label_sources(landing, only_in_portal(landing, loaded))

@@ -1,6 +1,7 @@
 """One star from the dealer system and the web portal, with the source of each total.
 
-Every load stores the four dimensions, then its own totals per source and key group, once.
+Every load stores the four dimensions, then its own totals per source and key group, once. What
+they hold is worked out for all waiting loads together, so a load itself only has to be written.
 A group's current totals are those of its source's latest load that holds it, so a load
 writes nothing but its own rows and neither system replaces what the other reported.
 Portal records that came in after the last load are stored and read with the next one, and so
@@ -9,18 +10,27 @@ are records that the portal delivers only after the load they belong to was fini
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.functions.columns import rev_per_unit
 from starforge.plans import portal
+from starforge.plans.dimensions import DIMENSIONS, DimensionSpec, after_load, merge_loads
 from starforge.plans.facts import grain_totals, resolve_keys
-from starforge.plans.star import load_batch, load_ids, store_dimensions
+from starforge.plans.star import load_batch, load_ids
+from starforge.session import side_by_side
 from starforge.sources.schemas import FACT_KEYS, SALE_CODES
 from starforge.sources.tables import TableStore
 
-COMBINED = "combined_landing"
+#: Current versions of the portal's records.
+CURRENT = "portal_current"
+#: Sales that only the portal reports, in the landing's shape.
+PORTAL_SALES = "portal_landed"
+#: Totals of all loads that a run applies, partitioned by load.
+WAITING_TOTALS = "waiting_totals"
 PENDING = "portal_pending"
 QUARANTINE = "portal_quarantine"
 #: The load that each version of a portal record was given to.
@@ -67,35 +77,45 @@ def load_sources(store: TableStore, landing: DataFrame, portal_rows: DataFrame,
     waiting = store.read(PENDING)
     if waiting is not None:
         portal_rows = portal_rows.unionByName(waiting)
-    current = portal.latest_versions(portal_rows)
+    store.write(portal.latest_versions(portal_rows), CURRENT)
+    current = store.read(CURRENT)
     store.write(portal.quarantine(current), QUARANTINE)
     placed = give_loads(store, portal.conform(current), batches)
     late = current.join(placed.where(F.col("load_id").isNull()).select("record_id"), "record_id", "left_semi")
     pending = portal.received_after(current, batches).unionByName(late)
-    combined = portal.combine_sources(landing, placed.where(F.col("load_id").isNotNull()))
-    # Each load is read from its own partition, which few tasks write.
-    store.write(combined.hint("rebalance", "load_id"), COMBINED, partition_by=["load_id"])
-    rows = store.read(COMBINED)
-    for load in load_ids(rows):
-        if store.is_applied(f"sources-{load}"):
-            continue
-        batch = load_batch(rows, load)
-        dims = store_dimensions(store, batch)
-        totals = resolve_keys(grain_totals(batch, ["source", *SALE_CODES]), dims, one_of_many=True)
-        store.write(totals.select("source", *FACT_KEYS, *MEASURES, F.lit(load).cast("long").alias("load_id")),
-                    f"{LOAD_TOTALS}/load-{load}")
-        store.mark_applied(f"sources-{load}")
+    store.write(portal.only_in_portal(landing, placed.where(F.col("load_id").isNotNull())), PORTAL_SALES)
+    rows = portal.label_sources(landing, store.read(PORTAL_SALES))
+    loads = [load for load in load_ids(rows) if not store.is_applied(f"sources-{load}")]
+    if loads:
+        apply_loads(store, rows.where(F.col("load_id").isin(loads)), loads)
     store.write(pending, PENDING)
 
 
+def apply_loads(store: TableStore, rows: DataFrame, loads: list[int]) -> None:
+    """Apply the given loads in order: for each, store the dimensions, then its totals, then its mark."""
+    def merged(spec: DimensionSpec) -> DataFrame:
+        store.write(merge_loads(store.read(spec.table), rows, spec), f"{spec.table}_by_load")
+        return store.read(f"{spec.table}_by_load")
+
+    members = dict(zip(DIMENSIONS, side_by_side([partial(merged, spec) for spec in DIMENSIONS]), strict=True))
+    # A member keeps its key, so the last load's dimensions have the keys of all loads.
+    dims = {spec.table: after_load(table, spec, loads[-1]) for spec, table in members.items()}
+    totals = resolve_keys(grain_totals(rows, ["load_id", "source", *SALE_CODES]), dims)
+    store.write(totals.select("source", *FACT_KEYS, *MEASURES, "load_id"), WAITING_TOTALS, partition_by=["load_id"])
+    waiting = store.read(WAITING_TOTALS).withColumn("load_id", F.col("load_id").cast("long"))
+    for load in loads:
+        side_by_side([partial(store.write, after_load(table, spec, load), spec.table)
+                      for spec, table in members.items()])
+        store.write(load_batch(waiting, load), f"{LOAD_TOTALS}/load-{load}")
+        store.mark_applied(f"sources-{load}")
+
+
 def totals_by_source(store: TableStore, loads: list[int]) -> DataFrame:
     """Current totals per source and key group, from the stored totals of ``loads``."""
     paths = [store.current_path(f"{LOAD_TOTALS}/load-{load}") for load in loads]
     stored = store.spark.read.parquet(*[path for path in paths if path])
-    latest = stored.groupBy("source", *FACT_KEYS).agg(
-        F.max(F.struct("load_id", *MEASURES)).alias("v"))
-    return latest.select("source", *FACT_KEYS, *[F.col(f"v.{m}").alias(m) for m in MEASURES]
-                         ).withColumn("rev_per_unit", rev_per_unit())
+    return (stored.groupBy("source", *FACT_KEYS).agg(*[F.max_by(m, "load_id").alias(m) for m in MEASURES])
+            .withColumn("rev_per_unit", rev_per_unit()))
 
 
 def totals_of_both(by_source: DataFrame) -> DataFrame:

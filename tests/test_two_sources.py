@@ -3,8 +3,10 @@
 import datetime as dt
 import os
 
+import pytest
+
 from starforge import jobs
-from starforge.plans import two_sources
+from starforge.plans import dimensions, star, two_sources
 from starforge.sources import schemas
 
 from sqlcheck import assert_matches_sql
@@ -84,3 +86,44 @@ def test_record_delivered_after_its_load_was_finished_joins_the_next(spark, stor
 def test_totals_by_source_match_sql(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     assert_matches_sql(jobs.star_with_portal_by_source(spark, folder), two_sources.TOTALS_BY_SOURCE_SQL, folder)
+
+
+def test_a_further_load_adds_few_jobs(spark, store, tmp_path):
+    # Made-up sales, one per load: what a load costs beside its rows is waiting for jobs.
+    def jobs_of(count, tables):
+        days = [dt.datetime(2024, m, 1) for m in range(2, 2 + count)]
+        landing = spark.createDataFrame(
+            [_landed(f"AX-M{k}", 100, 1, k, day) for k, day in enumerate(days, 1)], schemas.SALES_LANDING)
+        loads = spark.createDataFrame([_load(k, day) for k, day in enumerate(days, 1)], schemas.LOAD_BATCHES)
+        group = f"{count} loads"
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            two_sources.load_sources(tables, landing, spark.createDataFrame([], schemas.PORTAL_SALES), loads)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    few = jobs_of(2, store)
+    many = jobs_of(6, type(store)(spark, str(tmp_path / "other")))
+    assert few > 0
+    assert many - few <= 4 * 10
+
+
+@pytest.mark.parametrize("spec", dimensions.DIMENSIONS, ids=lambda spec: spec.table)
+def test_loads_merged_together_leave_what_merging_each_leaves(spark, store, spec):
+    # Made-up sales: codes come, go and return, names change, vanish and tie, and the stored
+    # dimension holds one code twice.
+    def sale(code, name, load, hour=0):
+        return (code, code, name, code, name, code, 1, 1, load, "f", dt.datetime(2024, load, 1, hour))
+
+    rows = spark.createDataFrame([
+        sale("C", "c1", 1), sale("B", "b1", 1), sale("B", "b2", 1, 5), sale(None, "x", 1),
+        sale("A", None, 2), sale("C", "c1", 2), sale("TWICE", "t2", 3), sale("B", None, 3), sale("A", "a3", 3),
+        sale("A", "a4", 3), sale("D", "d5", 5), sale("B", "b2", 5), sale("TWICE", "t2", 5)], schemas.SALES_LANDING)
+    stored = [("TWICE", "t0", 3), ("TWICE", "t1", 7), ("KEPT", None, 4)]
+    store.write(spark.createDataFrame([row if spec.attribute else row[::2] for row in stored], spec.schema), spec.table)
+    merged = dimensions.merge_loads(store.read(spec.table), rows, spec).cache()
+    for load in (1, 2, 3, 5):
+        one_by_one = star.store_dimensions(store, star.load_batch(rows, load), (spec,))[spec.table]
+        together = dimensions.after_load(merged, spec, load)
+        assert sorted(map(str, together.collect())) == sorted(map(str, one_by_one.collect()))
